@@ -205,9 +205,17 @@ def fit(base: DataFrame) -> FittedPreparation:
     return FittedPreparation(renda_mean, score_mean, modes)
 
 
-def apply_preparation(base: DataFrame, fitted: FittedPreparation) -> DataFrame:
-    """Model-ready rows: one per kept line, 16 numeric and 32 text inputs."""
-    kept, _ = kept_rows(base, fitted.renda_mean)
+def apply_preparation(base: DataFrame, fitted: FittedPreparation,
+                      filter_rows: bool = True) -> DataFrame:
+    """Model-ready rows: one per kept line, 16 numeric and 32 text inputs.
+
+    With `filter_rows=False` the rows are taken as already chosen (for
+    example a training split) and only the fitted values are applied."""
+    if filter_rows:
+        kept, _ = kept_rows(base, fitted.renda_mean)
+    else:
+        kept = base.withColumn("renda", F.coalesce(income(base),
+                                                   F.lit(fitted.renda_mean).cast("double")))
     df = cleaned(kept)
     score = F.when(missing_double("score_bv"), F.lit(fitted.score_mean).cast("double")) \
         .otherwise(F.col("score_bv"))

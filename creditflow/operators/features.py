@@ -82,12 +82,17 @@ class Scaling:
     indicator_std: list[float]
 
     @staticmethod
-    def fit(train: DataFrame, numeric: list[str], indicators: str) -> "Scaling":
+    def fit_numeric(train: DataFrame, numeric: list[str]) -> dict[str, tuple[float, float]]:
+        """Mean and population deviation of the non-null values of each column."""
         aggs = []
         for c in numeric:
             aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
         row = train.agg(*aggs).first()
-        num = {c: (row[f"m_{c}"] or 0.0, row[f"s_{c}"] or 0.0) for c in numeric}
+        return {c: (row[f"m_{c}"] or 0.0, row[f"s_{c}"] or 0.0) for c in numeric}
+
+    @staticmethod
+    def fit(train: DataFrame, numeric: list[str], indicators: str) -> "Scaling":
+        num = Scaling.fit_numeric(train, numeric)
         summ = train.select(Summarizer.metrics("variance", "count")
                             .summary(F.col(indicators)).alias("s")).first()["s"]
         n = summ["count"]

@@ -18,7 +18,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Li
                                        LogisticRegression, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +41,8 @@ SVM_C = 1.0
 # Random Fourier features approximating the Gaussian kernel of the SVM.
 RFF_COMPONENTS = 512
 TEST_SHARE = 0.3
+# Rows per partition of the cached training tables.
+ROWS_PER_PARTITION = 200_000
 
 
 @dataclass
@@ -126,31 +128,55 @@ def assign_segments(df: DataFrame, km, label_of: list[str]) -> DataFrame:
               .drop("_center")
 
 
+def fit_feature_state(train: DataFrame, fitted_prep: P.FittedPreparation) -> FittedFeatures:
+    """Levels, segments and scaling learned from prepared training rows."""
+    onehot = FT.fit_one_hot(train, P.CATEGORICAL_INPUTS)
+    names = P.NUMERIC_INPUTS + FT.one_hot_names(onehot, P.CATEGORICAL_INPUTS)
+    raw = FT.raw_vectors(train, onehot, P.NUMERIC_INPUTS, P.CATEGORICAL_INPUTS, out="raw")
+    km, label_of = fit_segments(raw)
+    state = FittedFeatures(fitted_prep, onehot, names + [f"CLUSTER_{lab}" for lab in sorted(label_of)],
+                           km, label_of)
+    enc = _indicators(train, state)
+    state.scaling = FT.Scaling.fit(enc, P.NUMERIC_INPUTS, "_ind")
+    return state
+
+
+def _indicators(prepared: DataFrame, state: FittedFeatures) -> DataFrame:
+    """Rows with the raw vector, segment and the indicator vector `_ind`
+    (one-hot levels followed by the three segment indicators)."""
+    raw = FT.raw_vectors(prepared, state.onehot, P.NUMERIC_INPUTS, P.CATEGORICAL_INPUTS, out="raw")
+    seg = assign_segments(raw, state.kmeans, state.segment_of_center)
+    k = len(state.segment_of_center)
+    seg = seg.withColumn("_cluster_vec", _one_hot_index("_cluster_idx", k))
+    enc = state.onehot.transform(seg.fillna(0.0, subset=P.NUMERIC_INPUTS))
+    ind_cols = [FT._vec(c) for c in P.CATEGORICAL_INPUTS]
+    return VectorAssembler(inputCols=ind_cols + ["_cluster_vec"], outputCol="_ind").transform(enc)
+
+
+def _one_hot_index(col: str, size: int):
+    from pyspark.ml.functions import array_to_vector
+    return array_to_vector(F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
+                                       lambda i: F.when(i == F.col(col).cast("int"), 1.0).otherwise(0.0)))
+
+
+def featurize(prepared: DataFrame, state: FittedFeatures) -> DataFrame:
+    """Scaled feature vectors of any prepared rows under a fitted state."""
+    prepared = prepared.select("*", *[F.col(c).alias(f"orig_{c}") for c in P.NUMERIC_INPUTS])
+    enc = _indicators(prepared, state)
+    feats = state.scaling.transform(enc, "_ind", "features")
+    keep = [c for c in (KEY, LABEL, "conjunto") if c in prepared.columns]
+    return feats.select(*keep, "cluster", "features", "raw",
+                        *[f"orig_{c}" for c in P.NUMERIC_INPUTS])
+
+
 def build_features(spark: SparkSession, root: str, spec: ModelSpec | None = None):
     """Split rows with scaled feature vectors and the fitted state."""
     base, split = modelling_rows(spark, root)
     prepared, fitted_prep = prepared_split(spark, root, base, split)
     prepared = prepared.cache()
-    train = prepared.where(F.col("conjunto") == "treino")
-    onehot = FT.fit_one_hot(train, P.CATEGORICAL_INPUTS)
-    names = P.NUMERIC_INPUTS + FT.one_hot_names(onehot, P.CATEGORICAL_INPUTS)
-    # unscaled numeric values, nulls kept, for the segment description
-    prepared = prepared.select("*", *[F.col(c).alias(f"_orig_{c}") for c in P.NUMERIC_INPUTS])
-    raw = FT.raw_vectors(prepared, onehot, P.NUMERIC_INPUTS, P.CATEGORICAL_INPUTS, out="raw")
-    km, label_of = fit_segments(raw.where(F.col("conjunto") == "treino"))
-    seg = assign_segments(raw, km, label_of)
-    seg = OneHotEncoder(inputCol="_cluster_idx", outputCol="_cluster_vec", dropLast=False) \
-        .fit(seg.where(F.col("conjunto") == "treino")).transform(seg)
-    ind_cols = [FT._vec(c) for c in P.CATEGORICAL_INPUTS]
-    enc = onehot.transform(seg.drop("raw").fillna(0.0, subset=P.NUMERIC_INPUTS))
-    enc = VectorAssembler(inputCols=ind_cols + ["_cluster_vec"], outputCol="_ind").transform(enc)
-    scaling = FT.Scaling.fit(enc.where(F.col("conjunto") == "treino"), P.NUMERIC_INPUTS, "_ind")
-    feats = scaling.transform(enc, "_ind", "features")
-    all_names = names + [f"CLUSTER_{lab}" for lab in sorted(label_of)]
-    feats = feats.select(KEY, LABEL, "conjunto", "cluster", "features",
-                         *[F.col(f"_orig_{c}").alias(f"orig_{c}") for c in P.NUMERIC_INPUTS])
-    state = FittedFeatures(fitted_prep, onehot, all_names, km, label_of, scaling)
-    return feats.cache(), state, seg.select(KEY, "conjunto", "cluster", "raw")
+    state = fit_feature_state(prepared.where(F.col("conjunto") == "treino"), fitted_prep)
+    feats = featurize(prepared, state).cache()
+    return feats, state, feats.select(KEY, "conjunto", "cluster", "raw")
 
 
 # ---------------------------------------------------------------- models
@@ -162,6 +188,13 @@ def _prob(df: DataFrame) -> DataFrame:
                          F.col("prediction").cast("int")).alias("previsao"))
 
 
+def training_partitions(n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partitions for a training table: enough to spread large tables over
+    the cluster, few enough that small ones are not dominated by per-task
+    overhead across the many jobs an iterative fit runs."""
+    return max(1, -(-n_rows // rows_per_partition))
+
+
 def fit_forest(train: DataFrame, spec: ModelSpec, features: str = "features"):
     return RandomForestClassifier(featuresCol=features, labelCol=LABEL, numTrees=spec.forest_trees,
                                   maxDepth=spec.forest_depth,
@@ -200,7 +233,8 @@ def train_forest_and_select(spark: SparkSession, root: str, spec: ModelSpec | No
     forest = fit_forest(train, spec)
     imp = importances(forest, state.names)
     selected = [i for i, (_, v) in enumerate(imp) if v >= IMPORTANCE_THRESHOLD]
-    feats = select_features(feats, selected).cache()
+    feats = select_features(feats, selected)
+    feats = feats.repartition(training_partitions(feats.count())).cache()
     return TrainedModels(feats, state, forest, imp, selected)
 
 
@@ -360,3 +394,175 @@ def save_models(spark: SparkSession, out: str, tm: TrainedModels, fitted: dict)
             model[1].save(f"{out}/svm_{model[0]}")
         else:
             model.save(f"{out}/{kind}")
+
+
+# ---------------------------------------------------------------- encodings of the prepared table
+
+def _prepared(spark: SparkSession, root: str) -> DataFrame:
+    prepared, _ = P.prepare(spark, root)
+    return prepared
+
+
+def one_hot_levels_table(prepared: DataFrame) -> DataFrame:
+    """(coluna, valor, feature, indice) of every level, columns in input
+    order and levels in binary order. Its size is the number of distinct
+    levels, which the 4-digit postal prefix bounds to ten thousand."""
+    from creditflow.operators.stats import unpivot
+    from creditflow.sources.tables import bounded_broadcast
+    order = {c: i for i, c in enumerate(P.CATEGORICAL_INPUTS)}
+    pairs = []
+    for c, i in order.items():
+        pairs += [F.lit(c), F.lit(i)]
+    long = unpivot(prepared, P.CATEGORICAL_INPUTS, lambda c: F.col(c))
+    levels = (long.where(F.col("valor").isNotNull()).select("coluna", "valor").distinct()
+              .withColumn("_o", F.element_at(F.create_map(*pairs), F.col("coluna"))))
+    from pyspark.sql import Window
+    w = Window.orderBy("_o", "valor")
+    levels = levels.withColumn("indice", (F.row_number().over(w) - 1).cast("int")) \
+        .withColumn("feature", F.concat_ws("_", "coluna", "valor")).drop("_o")
+    return bounded_broadcast(levels.cache())
+
+
+def one_hot_encoding_job(spark: SparkSession, root: str) -> DataFrame:
+    """The indicator set to 1 for each (row, categorical input) with a value."""
+    from creditflow.operators.stats import unpivot
+    prepared = _prepared(spark, root)
+    levels = one_hot_levels_table(prepared)
+    long = unpivot(prepared, P.CATEGORICAL_INPUTS, lambda c: F.col(c), keep=(KEY,))
+    return (long.where(F.col("valor").isNotNull()).join(levels, ["coluna", "valor"], "inner")
+            .select(KEY, "coluna", "feature", "indice"))
+
+
+def standardize_numeric_job(spark: SparkSession, root: str) -> DataFrame:
+    """z of each numeric input with the mean and population deviation of all prepared rows."""
+    from creditflow.operators.stats import unpivot
+    prepared = _prepared(spark, root)
+    z = FT.Scaling.fit_numeric(prepared, P.NUMERIC_INPUTS)
+    scaled = FT.Scaling(z, []).zscores(prepared.select(KEY, *P.NUMERIC_INPUTS))
+    return unpivot(scaled, P.NUMERIC_INPUTS, lambda c: F.col(c), keep=(KEY,)) \
+        .select(KEY, "coluna", F.col("valor").alias("z"))
+
+
+def feature_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unscaled numeric inputs (null as 0) then the indicators, as a list of doubles."""
+    prepared = _prepared(spark, root)
+    onehot = FT.fit_one_hot(prepared, P.CATEGORICAL_INPUTS)
+    raw = FT.raw_vectors(prepared, onehot, P.NUMERIC_INPUTS, P.CATEGORICAL_INPUTS, out="raw")
+    return raw.select(KEY, LABEL, vector_to_array("raw").alias("features"))
+
+
+# ---------------------------------------------------------------- saved model scoring
+
+def load_state(spark: SparkSession, path: str) -> tuple[FittedFeatures, list[int]]:
+    import json
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.clustering import KMeansModel
+    meta = json.loads(spark.read.text(f"{path}/state").first()[0])
+    prep = P.FittedPreparation(meta["prep"]["renda_mean"], meta["prep"]["score_mean"],
+                               meta["prep"]["modes"])
+    scaling = FT.Scaling({k: tuple(v) for k, v in meta["numeric_scaling"].items()},
+                         meta["indicator_std"])
+    state = FittedFeatures(prep, PipelineModel.load(f"{path}/onehot"), meta["names"],
+                           KMeansModel.load(f"{path}/kmeans"), meta["segments"], scaling)
+    return state, meta["selected"]
+
+
+def score_base_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fit the chosen network, save it, load it back and score every prepared row."""
+    from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+    from creditflow.session import work_dir
+    from creditflow.sources.sinks import write_table
+    out = out or work_dir(spark, "score_base")
+    spec = ModelSpec()
+    tm = train_forest_and_select(spark, root, spec)
+    mlp = fit_model("mlp", tm, spec)
+    save_models(spark, f"{out}/model", tm, {"mlp": mlp})
+    state, selected = load_state(spark, f"{out}/model")
+    model = MultilayerPerceptronClassificationModel.load(f"{out}/model/mlp")
+    base = read_table(spark, root, "base_analitica")
+    rows = base.join(_prepared(spark, root).select(KEY), KEY, "left_semi")
+    prepared = P.apply_preparation(rows, state.prep, filter_rows=False)
+    feats = select_features(featurize(prepared, state), selected)
+    scored = _prob(model.transform(feats)).select(KEY, "prob", "previsao")
+    return write_table(scored, f"{out}/scores")
+
+
+# ---------------------------------------------------------------- grid searches
+
+MLP_GRID = [("camadas=1", {"hidden": (1,)}), ("camadas=5", {"hidden": (5,)}),
+            ("camadas=10", {"hidden": (10,)}), ("camadas=5,5", {"hidden": (5, 5)})]
+GBT_GRID = [(f"arvores={t},profundidade={d},min_divisao={m},taxa={r},amostra={s}",
+             {"rounds": t, "depth": d, "min_node": max(1, m // 2), "rate": r, "subsample": float(s)})
+            for t in (10, 100, 300) for d in (3, 10) for m in (2, 10) for r in (0.001, 0.1)
+            for s in (0.5, 1)]
+SVM_GRID = [(f"kernel={k},C={c}", {"kernel": k, "C": float(c)})
+            for k in ("rbf", "linear") for c in (10, 1000)]
+SEARCHES = {"mlp": ("mlp", MLP_GRID, 3), "gbt": ("gbt", GBT_GRID, 5), "svm": ("svm", SVM_GRID, 5)}
+
+
+def _fold_accuracy(kind, tm, spec, params, train, held) -> float:
+    model = fit_model(kind, tm, spec, train=train, params=params)
+    if kind == "svm":
+        kernel, svm = model
+        d = len(tm.selected)
+        x = random_fourier(held, d, 1.0 / d) if kernel == "rbf" else held
+        pred = svm.setFeaturesCol("rff" if kernel == "rbf" else "selected").transform(x)
+    else:
+        pred = model.transform(held)
+    row = pred.agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).first()
+    return float(row[0])
+
+
+def grid_search(spark: SparkSession, root: str, search: str, parallelism: int = 8,
+                tm: TrainedModels | None = None) -> DataFrame:
+    """Stratified k-fold accuracy of every setting on the training rows, then
+    a refit of the best setting on all of them. Fits run concurrently from a
+    thread pool; each is itself a distributed job."""
+    from concurrent.futures import ThreadPoolExecutor
+    kind, grid, k = SEARCHES[search]
+    spec = ModelSpec()
+    tm = tm or train_forest_and_select(spark, root, spec)
+    train = SM.stratified_folds(tm.feats.where(F.col("conjunto") == "treino"), LABEL, KEY, k,
+                                SEED, "fold").cache()
+    tasks = [(name, params, f) for name, params in grid for f in range(k)]
+
+    def run(task):
+        name, params, f = task
+        return name, f, _fold_accuracy(kind, tm, spec, params, train.where(F.col("fold") != f),
+                                       train.where(F.col("fold") == f))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(run, tasks))
+    rows = []
+    for name, _ in grid:
+        accs = [a for n, _, a in results if n == name]
+        mean = float(np.mean(accs))
+        rows.append((name, mean, float(np.std(accs))))
+    best = max(range(len(rows)), key=lambda i: (rows[i][1], -i))
+    fit_model(kind, tm, spec, params=grid[best][1])
+    return spark.createDataFrame([(n, m, s, i == best) for i, (n, m, s) in enumerate(rows)],
+                                 "parametros string, media double, desvio double, melhor boolean")
+
+
+def grid_search_mlp_job(spark: SparkSession, root: str) -> DataFrame:
+    return grid_search(spark, root, "mlp")
+
+
+def grid_search_gbt_job(spark: SparkSession, root: str) -> DataFrame:
+    return grid_search(spark, root, "gbt")
+
+
+def grid_search_svm_job(spark: SparkSession, root: str) -> DataFrame:
+    return grid_search(spark, root, "svm")
+
+
+def cv_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """All three searches in one report with a two-deviation band."""
+    tm = train_forest_and_select(spark, root)
+    out = None
+    for search in ("mlp", "gbt", "svm"):
+        df = grid_search(spark, root, search, tm=tm).withColumn("busca", F.lit(search))
+        out = df if out is None else out.unionByName(df)
+    return out.select("busca", "parametros", "media",
+                      (F.col("media") - 2 * F.col("desvio")).alias("inferior"),
+                      (F.col("media") + 2 * F.col("desvio")).alias("superior"), "melhor")

@@ -124,18 +124,22 @@ class DailyCounterStore:
         self._commit(self.live_version() + 1, counter, hourly)
 
     def apply(self, hourly_counts: DataFrame, hours: DataFrame | None = None,
-              now: dt.datetime | None = None) -> DataFrame:
+              now: dt.datetime | None = None, days: DataFrame | None = None) -> DataFrame:
         """Apply recomputed counts (hora, id_loja, qtd_cpf) for `hours`.
 
         `hours` (one column, hora) lists the hours whose counts were
         recomputed in full; by default, the hours present in `hourly_counts`.
-        Returns the new live counter.
+        Alternatively `days` (one column, dia) lists whole event days that
+        were recomputed. Returns the new live counter.
         """
         now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         version = self.live_version()
         old_hourly = self._read("hourly", HOURLY_DDL, version)
         old_counter = self._read("counter", COUNTER_DDL, version)
-        if hours is None:
+        if days is not None:
+            in_days = old_hourly.withColumn("dia", F.to_date("hora")).join(days, "dia", "left_semi")
+            hours = (in_days.select("hora").unionByName(hourly_counts.select("hora")).distinct())
+        elif hours is None:
             hours = hourly_counts.select("hora").distinct()
         old_touched = old_hourly.join(hours, "hora", "left_semi")
         delta = (hourly_counts.select("hora", "id_loja", F.col("qtd_cpf").alias("new"))

@@ -13,8 +13,8 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "nullValue": None,
-    "emptyValue": '""',
+    # Nulls are written as \N and empty text as "", so the two stay apart.
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nanValue": "NaN",
@@ -33,8 +33,8 @@ def _options(writer_or_reader, extra=None):
 
 
 def write_delimited(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write `df` as ';' text with a header line; nulls are written as
-    nothing and empty text as "", so the two stay apart on re-read."""
+    """Write `df` as ';' text with a header line; nulls are written as \\N
+    and empty text as "", so the two stay apart on re-read."""
     writer = _options(df.write.mode("errorifexists"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -245,30 +245,136 @@ def hourly_store_intake_job(spark: SparkSession, root: str, store_root: str | No
 
 
 # ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the same tables, used by the tests as an independent
+# statement of what each job returns.
+
+def _responses_sql(table: str) -> str:
+    return f"""(SELECT id_resposta, min(recebido_em) AS recebido_em, arg_min(corpo, recebido_em) AS corpo
+               FROM {table} GROUP BY id_resposta)"""
+
+
+def _ok_sql(table: str) -> str:
+    return f"""(SELECT * FROM {_responses_sql(table)}
+               WHERE json_valid(corpo) AND json_type(corpo) = 'OBJECT'
+                 AND json_extract_string(corpo, '$.errorMessage') IS NULL
+                 AND json_type(corpo, '$.propostas') = 'ARRAY')"""
+
+
+def _items_sql(table: str) -> str:
+    return f"""(SELECT r.id_resposta, r.recebido_em, i.pos,
+                       json_extract(r.corpo, '$.propostas[' || i.pos || ']') AS it
+               FROM {_ok_sql(table)} r,
+                    LATERAL (SELECT unnest(range(CAST(json_array_length(r.corpo, '$.propostas') AS BIGINT))) AS pos) i)"""
+
+
+_TS = "try_strptime(json_extract_string(it, '$.{f}'), '%d/%m/%Y %H:%M:%S.%g')"
+_ORDER = "(recebido_em, id_resposta, pos)"
+
+_LISTING_SQL = f"""
+    (SELECT json_extract_string(it, '$.codigoOperacao') AS codigooperacao,
+            arg_min(json_extract_string(it, '$.codigoProposta'), {_ORDER}) AS codigoproposta,
+            arg_min({_TS.format(f='instante')}, {_ORDER}) AS instante,
+            arg_min({_TS.format(f='instanteFim')}, {_ORDER}) AS instantefim,
+            arg_min(json_extract_string(it, '$.nomePolitica'), {_ORDER}) AS nomepolitica,
+            arg_min(json_extract_string(it, '$.resultado'), {_ORDER}) AS resultado,
+            arg_min(id_resposta, {_ORDER}) AS id_resposta
+     FROM {_items_sql('propostas_cabecalho')}
+     WHERE json_extract_string(it, '$.codigoOperacao') IS NOT NULL
+     GROUP BY 1)
+"""
+
+
+def _last_var(name: str) -> str:
+    entries = "CAST(json_extract(it, '$.proposta.entradas') AS JSON[])"
+    holding = f"list_filter({entries}, lambda x: json_extract(x, '$.{name}') IS NOT NULL)"
+    return f"json_extract_string(list_extract({holding}, -1), '$.{name}')"
+
+
+_VARIABLES_SQL = f"""
+    (SELECT json_extract_string(it, '$.codigoOperacao') AS codigooperacao,
+            arg_min({_last_var('PROP_CPF_TITULAR')}, {_ORDER}) AS cpftitular,
+            arg_min({_last_var('PROP_COD_LOJA')}, {_ORDER}) AS codigoloja
+     FROM {_items_sql('propostas_variaveis')}
+     WHERE json_extract_string(it, '$.codigoOperacao') IS NOT NULL
+     GROUP BY 1)
+"""
+
+_ENRICHED_SQL = f"""
+    (SELECT l.codigooperacao, l.codigoproposta, l.instante, l.instantefim, l.nomepolitica, l.resultado,
+            v.cpftitular, v.codigoloja
+     FROM {_LISTING_SQL} l JOIN {_VARIABLES_SQL} v USING (codigooperacao))
+"""
+
+_FIRST_SQL = f"""
+    (SELECT date_trunc('hour', instante) AS hora, cpftitular,
+            arg_min(codigooperacao, (instante, codigooperacao)) AS codigooperacao,
+            min(instante) AS instante,
+            arg_min(codigoloja, (instante, codigooperacao)) AS codigoloja
+     FROM {_ENRICHED_SQL}
+     WHERE nomepolitica = 'CARTAO_P1' AND cpftitular IS NOT NULL AND hour(instante) BETWEEN 7 AND 22
+     GROUP BY 1, 2)
+"""
+
+_STORE_MAP_SQL = """
+    (SELECT DISTINCT x.codigoloja, x.filial, d.id AS id_loja
+     FROM (SELECT DISTINCT codigoloja, replace(filial, 'Ç', 'C') AS filial FROM de_para_filial) x
+     JOIN (SELECT DISTINCT id, descricao FROM dominio WHERE tabela = 'LOJA') d ON d.descricao = x.filial)
+"""
+
+PROPOSAL_LISTING_FLATTEN_SQL = f"SELECT * FROM {_LISTING_SQL}"
+PROPOSAL_VARIABLES_EXTRACT_SQL = f"SELECT * FROM {_VARIABLES_SQL}"
+PROPOSAL_ENRICHMENT_JOIN_SQL = f"SELECT * FROM {_ENRICHED_SQL}"
+FIRST_PROPOSAL_PER_HOUR_SQL = f"SELECT * FROM {_FIRST_SQL}"
+
+INTAKE_RESPONSE_REJECTS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"""SELECT '{origem}' AS origem, id_resposta, recebido_em,
+               CASE WHEN json_valid(corpo) AND json_type(corpo) = 'OBJECT'
+                    THEN json_extract_string(corpo, '$.errorMessage') END AS errormessage
+        FROM {_responses_sql(table)}
+        WHERE NOT (json_valid(corpo) AND json_type(corpo) = 'OBJECT'
+                   AND json_extract_string(corpo, '$.errorMessage') IS NULL
+                   AND coalesce(json_type(corpo, '$.propostas') = 'ARRAY', false))"""
+    for origem, table in [("cabecalho", "propostas_cabecalho"), ("variaveis", "propostas_variaveis")]) + ")"
+
+STORE_RESOLUTION_SQL = f"""
+SELECT m.codigoloja, m.filial, m.id_loja
+FROM (SELECT DISTINCT codigoloja FROM {_VARIABLES_SQL} WHERE codigoloja IS NOT NULL) c
+JOIN {_STORE_MAP_SQL} m USING (codigoloja)
+"""
+
+HOURLY_STORE_APPLICANTS_SQL = f"""
+SELECT f.hora, m.id_loja, count(*) AS qtd_cpf
+FROM {_FIRST_SQL} f JOIN {_STORE_MAP_SQL} m USING (codigoloja)
+GROUP BY 1, 2
+"""
 
-_RESP_SQL = """
-    (SELECT id_resposta, min(recebido_em) AS recebido_em, min(corpo) AS corpo
-     FROM {table} GROUP BY id_resposta)
+INTAKE_UNMAPPED_CODES_SQL = f"""
+SELECT f.codigoloja,
+       CASE WHEN f.codigoloja IS NULL THEN 'sem_codigo'
+            WHEN f.codigoloja NOT IN (SELECT codigoloja FROM de_para_filial) THEN 'sem_filial'
+            ELSE 'sem_loja' END AS motivo,
+       count(*) AS n_linhas
+FROM {_FIRST_SQL} f
+WHERE f.codigoloja IS NULL OR f.codigoloja NOT IN (SELECT codigoloja FROM {_STORE_MAP_SQL})
+GROUP BY 1, 2
 """
 
-_LISTING_ITEMS_SQL = f"""
-    (SELECT r.id_resposta, r.recebido_em, u.pos, u.it
-     FROM (SELECT *, try_cast(json(corpo) AS VARCHAR) AS js FROM {_RESP_SQL.format(table='propostas_cabecalho')}) r,
-          LATERAL (SELECT generate_subscripts(CAST(r.js -> '$.propostas' AS JSON[]), 1) AS pos,
-                          unnest(CAST(r.js -> '$.propostas' AS JSON[])) AS it) u
-     WHERE r.js IS NOT NULL AND json_type(r.js, '$.errorMessage') IS DISTINCT FROM 'VARCHAR'
-       AND json_type(r.js, '$.propostas') = 'ARRAY')
+_HOURLY_SQL = f"""
+    (SELECT f.hora, m.id_loja, count(*) AS qtd_cpf
+     FROM {_FIRST_SQL} f JOIN {_STORE_MAP_SQL} m USING (codigoloja) GROUP BY 1, 2)
 """
 
-PROPOSAL_LISTING_FLATTEN_SQL = f"""
-SELECT it ->> 'codigoOperacao' AS codigooperacao,
-       arg_min(it ->> 'codigoProposta', (recebido_em, id_resposta, pos)) AS codigoproposta,
-       arg_min(try_strptime(it ->> 'instante', '%d/%m/%Y %H:%M:%S.%g'), (recebido_em, id_resposta, pos)) AS instante,
-       arg_min(try_strptime(it ->> 'instanteFim', '%d/%m/%Y %H:%M:%S.%g'), (recebido_em, id_resposta, pos)) AS instantefim,
-       arg_min(it ->> 'nomePolitica', (recebido_em, id_resposta, pos)) AS nomepolitica,
-       arg_min(it ->> 'resultado', (recebido_em, id_resposta, pos)) AS resultado,
-       arg_min(id_resposta, (recebido_em, id_resposta, pos)) AS id_resposta
-FROM {_LISTING_ITEMS_SQL}
-WHERE it ->> 'codigoOperacao' IS NOT NULL
-GROUP BY 1
+DAILY_COUNTER_MERGE_SQL = f"""
+WITH h AS {_HOURLY_SQL},
+seed AS (SELECT id_loja AS loja_id, CAST(hora AS DATE) AS dt_carga, sum(qtd_cpf) AS q
+         FROM h WHERE hora < TIMESTAMP '2018-09-01 12:00:00' GROUP BY 1, 2),
+seeded AS (SELECT row_number() OVER (ORDER BY dt_carga, loja_id) AS id, * FROM seed),
+inc AS (SELECT id_loja AS loja_id, CAST(hora AS DATE) AS dt_carga, sum(qtd_cpf) AS q
+        FROM h WHERE hora >= TIMESTAMP '2018-09-01 12:00:00' GROUP BY 1, 2),
+fresh AS (SELECT (SELECT coalesce(max(id), 0) FROM seeded) + row_number() OVER (ORDER BY dt_carga, loja_id) AS id,
+                 inc.* FROM inc ANTI JOIN seeded USING (loja_id, dt_carga))
+SELECT s.id, s.loja_id, s.dt_carga, s.q + coalesce(i.q, 0) AS qnd_cpf_consultados
+FROM seeded s LEFT JOIN inc i USING (loja_id, dt_carga)
+UNION ALL
+SELECT id, loja_id, dt_carga, q FROM fresh
 """

@@ -307,3 +307,98 @@ def prepare_features_job(spark: SparkSession, root: str, out: str | None = None)
 
 def load_fitted(spark: SparkSession, path: str) -> FittedPreparation:
     return FittedPreparation.from_json(spark.read.text(path).first()[0])
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the same tables, used by the tests as an independent
+# statement of what each job returns.
+
+def _clean_sql(c: str) -> str:
+    return f"NULLIF(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '')"
+
+
+def _lit(v) -> str:
+    return "'" + str(v).replace("'", "''") + "'"
+
+
+_RENDA_SQL = ("CASE WHEN regexp_full_match(trim(replace(prop_valor_renda_bruta, ',', '.')), "
+              "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
+              "THEN CAST(trim(replace(prop_valor_renda_bruta, ',', '.')) AS DOUBLE) END")
+
+_KEPT_SQL = f"""
+    (WITH s1 AS (SELECT *, {_RENDA_SQL} AS renda0 FROM base_analitica
+                 WHERE tempoempregado IS NOT NULL AND tempoempregado <= 40
+                   AND tempomoradiaanos IS NOT NULL AND tempomoradiaanos < 50)
+     SELECT *, coalesce(renda0, (SELECT avg(renda0) FROM s1)) AS renda FROM s1
+     WHERE coalesce(renda0, (SELECT avg(renda0) FROM s1)) <= 10000)
+"""
+
+TENURE_INCOME_FILTER_SQL = f"SELECT id_linha, tempoempregado, tempomoradiaanos, renda FROM {_KEPT_SQL}"
+
+INCOME_BAND_SQL = f"""
+SELECT id_linha, renda,
+       CASE WHEN renda < 1199.99 THEN 0 WHEN renda < 1999.99 THEN 1 ELSE 2 END AS faixa_renda_bruta
+FROM {_KEPT_SQL}
+"""
+
+POSTAL_PREFIX_SQL = """
+SELECT id_linha,
+       CASE WHEN regexp_full_match(regexp_replace(trim(prop_cep_residencial), '\\.0$', ''), '[0-9]{1,8}')
+            THEN substr(lpad(regexp_replace(trim(prop_cep_residencial), '\\.0$', ''), 8, '0'), 1, 4) END AS cep3
+FROM base_analitica
+"""
+
+BUREAU_REGISTRY_FLAGS_SQL = "SELECT id_linha, " + ", ".join(
+    f"CASE WHEN {s} = 0 THEN 'NAO' WHEN {s} >= 1 THEN 'SIM' END AS {f}" for s, f in BUREAU_FLAGS
+) + " FROM base_analitica"
+
+NAME_MATCH_FLAGS_SQL = "SELECT id_linha, " + ", ".join(
+    f"CASE WHEN {c} = 0 THEN 'NAO' ELSE 'SIM' END AS {c}" for c in NAME_MATCHES
+) + " FROM base_analitica"
+
+CATEGORY_CLEANUP_SQL = "SELECT id_linha, " + ", ".join(
+    f"{_clean_sql(c)} AS {c}" for c in CLEANED) + " FROM base_analitica"
+
+
+def _ordinal_sql(c: str) -> str:
+    null_as, scale = ORDINAL_SCALES[c]
+    v = _clean_sql(c) if null_as is None else f"coalesce({_clean_sql(c)}, {_lit(null_as)})"
+    whens = " ".join(f"WHEN {_lit(k)} THEN {float(r)}" for k, r in scale.items())
+    return f"CAST(CASE {v} {whens} END AS DOUBLE) AS enc_{c}"
+
+
+ORDINAL_ENCODING_SQL = "SELECT id_linha, " + ", ".join(_ordinal_sql(c) for c in ORDINAL_SCALES) \
+    + " FROM base_analitica"
+
+
+def _fill_sql(c: str) -> str:
+    v = FIXED_FILLS[c]
+    if isinstance(v, float):
+        return f"coalesce(CAST({c} AS DOUBLE), {v}) AS {c}"
+    flag = {f: s for s, f in BUREAU_FLAGS}
+    if c in flag:
+        s = flag[c]
+        return f"coalesce(CASE WHEN {s} = 0 THEN 'NAO' WHEN {s} >= 1 THEN 'SIM' END, {_lit(v)}) AS {c}"
+    return f"coalesce({_clean_sql(c)}, {_lit(v)}) AS {c}"
+
+
+FILL_MISSING_SQL = "SELECT id_linha, " + ", ".join(_fill_sql(c) for c in (
+    ["num_dependentes", "num_filhos", "gtwr_0182_qtde_scpc_tot_psgs"] + GTWR_TEXT + RGR_KEPT + FLX
+    + ["case_score_x_loja"] + [f for _, f in BUREAU_FLAGS])) + " FROM base_analitica"
+
+MEAN_FILL_SQL = f"""
+WITH k AS {_KEPT_SQL},
+m AS (SELECT avg(score_bv) AS media FROM k WHERE score_bv IS NOT NULL AND NOT isnan(score_bv))
+SELECT id_linha, CASE WHEN score_bv IS NULL OR isnan(score_bv) THEN m.media ELSE score_bv END AS score_bv,
+       m.media
+FROM k, m
+"""
+
+
+def _mode_sql(c: str) -> str:
+    return (f"coalesce({_clean_sql(c)}, (SELECT v FROM (SELECT {_clean_sql(c)} AS v, count(*) AS n FROM k "
+            f"WHERE {_clean_sql(c)} IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1))) AS {c}")
+
+
+MODE_FILL_SQL = f"WITH k AS {_KEPT_SQL} SELECT id_linha, " + ", ".join(
+    _mode_sql(c) for c in MODE_FILLED) + " FROM k"

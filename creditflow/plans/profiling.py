@@ -250,3 +250,158 @@ def approx_numeric_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     q = S.approx_quantiles(S.numeric_long(df, cols))
     return (S.column_names(df, cols).join(q, "coluna", "left")
             .select("coluna", F.coalesce("n", F.lit(0)).alias("n"), *S.PCT_NAMES))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the same tables, used by the tests as an independent
+# statement of what each job returns. Column lists come from the declared
+# schema of the extract.
+
+def _declared() -> list[tuple[str, str]]:
+    from creditflow.sources.tables import SCHEMA_DDL
+    return [tuple(part.split(" ", 1)) for part in SCHEMA_DDL["base_analitica"].split(", ")]
+
+
+_NUMERIC_KINDS = ("int", "bigint", "double", "decimal(18,2)")
+_COLS = _declared()
+_STRINGS = [c for c, t in _COLS if t == "string" and c not in NOT_CATEGORICAL]
+_NUMERICS = [c for c, t in _COLS if t in _NUMERIC_KINDS and c != "id_linha"]
+_DOUBLES = {c for c, t in _COLS if t == "double"}
+
+
+def _present(c: str) -> str:
+    v = f"CAST({c} AS DOUBLE)"
+    return f"CASE WHEN NOT isnan({v}) THEN {v} END"
+
+
+def _lit(s: str) -> str:
+    return "'" + s + "'"
+
+
+def _long_strings(cols, extra="") -> str:
+    return " UNION ALL ".join(f"SELECT {_lit(c)} AS coluna, CAST({c} AS VARCHAR) AS valor{extra} "
+                              f"FROM base_analitica" for c in cols)
+
+
+def _long_numeric(cols, source="base_analitica", keep="") -> str:
+    return " UNION ALL ".join(f"SELECT {_lit(c)} AS coluna, {_present(c)} AS valor{keep} FROM {source}"
+                              for c in cols)
+
+
+MISSING_VALUE_REPORT_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT {_lit(c)} AS coluna, {_lit(t)} AS tipo, "
+    f"count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if t == 'double' else ''}) AS nulos, "
+    f"count(*) AS linhas, 100.0 * count(*) FILTER (WHERE {c} IS NULL"
+    f"{' OR isnan(' + c + ')' if t == 'double' else ''}) / count(*) AS pct FROM base_analitica"
+    for c, t in _COLS) + ") WHERE nulos > 0"
+
+FREQUENCY_TABLE_SQL = f"""
+SELECT coluna, valor, count(*) AS n, 100.0 * count(*) / (SELECT count(*) FROM base_analitica) AS pct
+FROM ({_long_strings(_STRINGS)}) WHERE valor IS NOT NULL GROUP BY 1, 2
+"""
+
+DESCRIBE_NUMERIC_SQL = f"""
+WITH l AS ({_long_numeric(_NUMERICS)}),
+names AS (SELECT * FROM (VALUES {", ".join(f"({_lit(c)})" for c in _NUMERICS)}) t(coluna))
+SELECT names.coluna, count(valor) AS n, avg(valor) AS media,
+       CASE WHEN count(valor) >= 2 THEN stddev_samp(valor) END AS desvio, min(valor) AS minimo,
+       quantile_cont(valor, 0.25) AS p25, quantile_cont(valor, 0.5) AS p50,
+       quantile_cont(valor, 0.75) AS p75, quantile_cont(valor, 0.9) AS p90,
+       quantile_cont(valor, 0.95) AS p95, quantile_cont(valor, 0.99) AS p99, max(valor) AS maximo
+FROM names LEFT JOIN (SELECT * FROM l WHERE valor IS NOT NULL) l USING (coluna)
+GROUP BY names.coluna
+"""
+
+DESCRIBE_CATEGORICAL_SQL = f"""
+WITH c AS (SELECT coluna, valor, count(*) AS n FROM ({_long_strings(_STRINGS)})
+           WHERE valor IS NOT NULL GROUP BY 1, 2),
+names AS (SELECT * FROM (VALUES {", ".join(f"({_lit(c)})" for c in _STRINGS)}) t(coluna))
+SELECT names.coluna, coalesce(sum(c.n), 0) AS n, count(c.valor) AS niveis,
+       arg_min(c.valor, (-c.n, c.valor)) AS topo, max(c.n) AS freq
+FROM names LEFT JOIN c USING (coluna) GROUP BY names.coluna
+"""
+
+_INTS = [c for c, t in _COLS if t == "int"]
+
+COLUMN_MODE_SQL = f"""
+WITH c AS (SELECT coluna, valor, count(*) AS n FROM ({_long_strings(_STRINGS + _INTS)})
+           WHERE valor IS NOT NULL GROUP BY 1, 2)
+SELECT coluna, valor, n FROM c WHERE n = (SELECT max(n) FROM c c2 WHERE c2.coluna = c.coluna)
+"""
+
+def _renda_sql() -> str:
+    return ("CASE WHEN regexp_full_match(trim(replace(prop_valor_renda_bruta, ',', '.')), "
+            "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
+            "THEN CAST(trim(replace(prop_valor_renda_bruta, ',', '.')) AS DOUBLE) END")
+
+
+_WITH_RENDA = f"(SELECT *, {_renda_sql()} AS renda FROM base_analitica)"
+_OUTLIER_LONG = _long_numeric(OUTLIER_COLUMNS, _WITH_RENDA, ", id_linha, flg_naopagou")
+_FENCES = f"""
+    l AS (SELECT * FROM ({_OUTLIER_LONG}) WHERE valor IS NOT NULL),
+    q AS (SELECT coluna, count(*) AS n, quantile_cont(valor, 0.25) AS q1, quantile_cont(valor, 0.5) AS mediana,
+                 quantile_cont(valor, 0.75) AS q3 FROM l GROUP BY 1),
+    f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS inferior, q3 + 1.5 * (q3 - q1) AS superior FROM q)
+"""
+
+IQR_OUTLIERS_SQL = f"""
+WITH {_FENCES}
+SELECT l.id_linha, l.coluna, l.valor, f.inferior, f.superior
+FROM l JOIN f USING (coluna) WHERE l.valor < f.inferior OR l.valor > f.superior
+"""
+
+OUTLIERS_BY_LABEL_SQL = f"""
+WITH {_FENCES},
+grid AS (SELECT DISTINCT b.flg_naopagou, c.coluna FROM base_analitica b,
+         (VALUES {", ".join(f"({_lit(c)})" for c in OUTLIER_COLUMNS)}) c(coluna))
+SELECT grid.coluna, grid.flg_naopagou, count(l.valor) AS n,
+       count(*) FILTER (WHERE l.valor < f.inferior OR l.valor > f.superior) AS outliers,
+       CASE WHEN count(l.valor) > 0 THEN 100.0 * count(*) FILTER (WHERE l.valor < f.inferior OR l.valor > f.superior)
+            / count(l.valor) END AS pct
+FROM grid LEFT JOIN l ON l.coluna = grid.coluna AND l.flg_naopagou = grid.flg_naopagou
+LEFT JOIN f ON f.coluna = grid.coluna
+GROUP BY 1, 2
+"""
+
+BOX_STATS_SQL = f"""
+WITH {_FENCES},
+names AS (SELECT * FROM (VALUES {", ".join(f"({_lit(c)})" for c in OUTLIER_COLUMNS)}) t(coluna))
+SELECT names.coluna, coalesce(f.n, 0) AS n, f.q1, f.mediana, f.q3,
+       (SELECT min(valor) FROM l WHERE l.coluna = names.coluna AND valor >= f.inferior AND valor <= f.superior) AS bigode_inf,
+       (SELECT max(valor) FROM l WHERE l.coluna = names.coluna AND valor >= f.inferior AND valor <= f.superior) AS bigode_sup,
+       (SELECT count(*) FROM l WHERE l.coluna = names.coluna AND (valor < f.inferior OR valor > f.superior)) AS n_outliers
+FROM names LEFT JOIN f USING (coluna)
+"""
+
+HISTOGRAM_SQL = f"""
+WITH l AS (SELECT * FROM ({_OUTLIER_LONG}) WHERE valor IS NOT NULL),
+s AS (SELECT coluna, count(*) AS n, min(valor) AS a, max(valor) AS b,
+             2.0 * (quantile_cont(valor, 0.75) - quantile_cont(valor, 0.25)) / pow(count(*), 1.0 / 3) AS w
+      FROM l GROUP BY 1),
+m AS (SELECT coluna, a, b, CASE WHEN w <= 0 OR a = b THEN 1
+                                ELSE least(50, greatest(1, CAST(ceil((b - a) / w) AS INTEGER))) END AS m FROM s),
+bins AS (SELECT coluna, a, b, m, unnest(range(1, m + 1)) AS bin FROM m),
+c AS (SELECT l.coluna, CASE WHEN m.b = m.a THEN 1
+                            ELSE least(m.m, CAST(floor((l.valor - m.a) * m.m / (m.b - m.a)) + 1 AS INTEGER)) END AS bin,
+             count(*) AS n
+      FROM l JOIN m USING (coluna) GROUP BY 1, 2)
+SELECT bins.coluna, CAST(bins.bin AS INTEGER) AS bin, a + (b - a) * (bins.bin - 1) / m AS inicio,
+       a + (b - a) * bins.bin / m AS fim, coalesce(c.n, 0) AS n
+FROM bins LEFT JOIN c ON c.coluna = bins.coluna AND c.bin = bins.bin
+"""
+
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(
+    f"SELECT {_lit(a)} AS coluna_a, {_lit(b)} AS coluna_b, "
+    f"count(*) FILTER (WHERE {_present(a)} IS NOT NULL AND {_present(b)} IS NOT NULL) AS n, "
+    f"CASE WHEN count(*) FILTER (WHERE {_present(a)} IS NOT NULL AND {_present(b)} IS NOT NULL) >= 2 "
+    f"AND regr_sxx({_present(b)}, {_present(a)}) > 0 AND regr_syy({_present(b)}, {_present(a)}) > 0 "
+    f"THEN greatest(-1.0, least(1.0, regr_sxy({_present(b)}, {_present(a)}) / "
+    f"sqrt(regr_sxx({_present(b)}, {_present(a)}) * regr_syy({_present(b)}, {_present(a)})))) END AS r "
+    f"FROM base_analitica"
+    for i, a in enumerate(_NUMERICS) for b in _NUMERICS[i + 1:])
+
+LABEL_COUNTS_BY_LEVEL_SQL = f"""
+SELECT coluna, valor, count(*) AS n, count(*) FILTER (WHERE flg_naopagou = 1) AS n_inadimplente,
+       (count(*) FILTER (WHERE flg_naopagou = 1)) / count(*) AS taxa
+FROM ({_long_strings(_STRINGS, ", flg_naopagou")}) WHERE valor IS NOT NULL GROUP BY 1, 2
+"""

@@ -68,3 +68,9 @@ def assert_same(df, con, sql):
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
     for a, b in zip(got, want):
         assert a == b, f"\nspark: {a}\nsql:   {b}"
+
+
+def check_against_sql(spark, root, module, name):
+    """Run `<name>_job` of `module` on `root` and compare with `<NAME>_SQL`."""
+    df = getattr(module, f"{name}_job")(spark, root)
+    assert_same(df, duck(root), getattr(module, f"{name.upper()}_SQL"))

@@ -43,7 +43,7 @@ def fit_one_hot(train: DataFrame, categorical: list[str]) -> PipelineModel:
                             stringOrderType="alphabetAsc", handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[_idx(c) for c in categorical],
                             outputCols=[_vec(c) for c in categorical], dropLast=True,
-                            handleInvalid="keep")
+                            handleInvalid="error")
     return Pipeline(stages=[indexer, encoder]).fit(train)
 
 

@@ -4,10 +4,10 @@ collection cases and their entries, and the payment history checks.
 Join layout: every large table is keyed by holder id or case id, so the
 joins are sort-merge joins on those keys and consecutive joins on the same
 key reuse one partitioning. Lookups (`dominio`) are fixed-size and are
-broadcast behind a row-count check. Entries are aggregated per case before
-any join, so the largest table never meets the holder tables unreduced; the
-case holding a tenth of all entries collapses to one row per map task in the
-partial aggregate.
+broadcast behind a row-count check. Entries are cut to the qualifying cases
+by a semi-join and aggregated per case before any join, so the largest table
+never meets the holder tables unreduced; the case holding a tenth of all
+entries collapses to one row per map task in the partial aggregate.
 """
 
 from __future__ import annotations
@@ -39,10 +39,11 @@ PROFILE_COLUMNS = [
 
 
 def _dominio_table(dominio: DataFrame, tabela: str, id_col: str, desc_col: str) -> DataFrame:
+    # Repeated lookup rows are exact copies, so a plain distinct suffices.
     return bounded_broadcast(
         dominio.where(F.col("tabela") == tabela)
         .select(F.col("id").alias(id_col), F.col("descricao").alias(desc_col))
-        .dropDuplicates([id_col]))
+        .distinct())
 
 
 def distinct_limits(limite_credito: DataFrame) -> DataFrame:
@@ -96,16 +97,22 @@ def entry_totals(lancamento_cobranca: DataFrame) -> DataFrame:
                  F.max("datalancamento").alias("ultimo_lancamento")))
 
 
-def open_cases(cobranca: DataFrame, totals: DataFrame, as_of: dt.date | None = None,
+def open_cases(cobranca: DataFrame, entries: DataFrame, as_of: dt.date | None = None,
                min_days: int | None = None) -> DataFrame:
     """Cases with a non-null status other than exactly 'I' and at least one
-    entry; with `min_days`, only those more than `min_days` days overdue at
-    `as_of`. The overdue rule is written on the raw date so it can be pushed
-    to the scan."""
+    entry, with the summed amount of their entries; with `min_days`, only
+    those more than `min_days` days overdue at `as_of`.
+
+    The overdue rule is written on the raw date so it reaches the scan, and
+    entries are first cut to the qualifying cases (a semi-join, broadcast
+    when the cases are few) so only their entries are deduplicated and
+    summed."""
     cases = cobranca.where(F.col("status").isNotNull() & (F.col("status") != "I"))
     if min_days is not None:
         cases = cases.where(F.col("datainicioatraso") < F.date_sub(F.lit(as_of), min_days))
-    return cases.join(totals.select("idclientecobranca", "valor_total"), "idclientecobranca", "inner")
+    relevant = entries.join(cases.select("idclientecobranca"), "idclientecobranca", "left_semi")
+    totals = entry_totals(relevant).select("idclientecobranca", "valor_total")
+    return cases.join(totals, "idclientecobranca", "inner")
 
 
 def holder_case_amounts(cases: DataFrame) -> DataFrame:

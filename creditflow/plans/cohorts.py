@@ -48,7 +48,7 @@ def build_customer_master(t: dict[str, DataFrame]) -> DataFrame:
 
 def build_fpd_cohort(t: dict[str, DataFrame], as_of: dt.date = AS_OF, since: dt.date = FPD_SINCE,
                      min_days: int = MIN_DAYS_OVERDUE) -> DataFrame:
-    cases = open_cases(t["cobranca"], entry_totals(t["lancamento_cobranca"]), as_of, min_days)
+    cases = open_cases(t["cobranca"], t["lancamento_cobranca"], as_of, min_days)
     amounts = holder_case_amounts(cases)
     master = customer_master(t["pessoa_fisica"], t["titular"], t["limite_credito"], t["dominio"],
                              since)
@@ -69,7 +69,7 @@ def build_good_standing_cohort(t: dict[str, DataFrame], since: dt.date = FPD_SIN
 
 def build_never_paid_report(t: dict[str, DataFrame], as_of: dt.date = AS_OF,
                             since: dt.date = REPORT_SINCE) -> DataFrame:
-    cases = open_cases(t["cobranca"], entry_totals(t["lancamento_cobranca"]))
+    cases = open_cases(t["cobranca"], t["lancamento_cobranca"])
     amounts = holder_case_amounts(cases)
     holders = registered_holders(t["pessoa_fisica"], t["titular"], t["dominio"], since,
                                  decode_person=False)

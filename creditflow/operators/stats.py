@@ -11,6 +11,8 @@ high-cardinality continuous columns.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegerType, LongType
@@ -102,28 +104,72 @@ def top_value(counts: DataFrame) -> DataFrame:
 
 def pair_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r and pair count for every (a, b), a before b, on the rows
-    where both are present. A constant side gives null, never an error.
-
-    One aggregate pass computes count and co-moments of all pairs."""
-    vals = {c: present_double(c) for c in columns}
-    aggs, pairs = [], []
-    for i, a in enumerate(columns):
-        for b in columns[i + 1:]:
-            both = vals[a].isNotNull() & vals[b].isNotNull()
-            tag = f"{i}_{columns.index(b)}"
-            aggs += [F.count(F.when(both, F.lit(1))).alias(f"n_{tag}"),
-                     F.regr_sxy(vals[b], vals[a]).alias(f"sxy_{tag}"),
-                     F.regr_sxx(vals[b], vals[a]).alias(f"sxx_{tag}"),
-                     F.regr_syy(vals[b], vals[a]).alias(f"syy_{tag}")]
-            pairs.append((a, b, tag))
-    wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(a).alias("coluna_a"), F.lit(b).alias("coluna_b"),
-                              F.col(f"n_{t}").alias("n"),
-                              F.when((F.col(f"n_{t}") >= 2) & (F.col(f"sxx_{t}") > 0)
-                                     & (F.col(f"syy_{t}") > 0),
-                                     F.least(F.lit(1.0), F.greatest(F.lit(-1.0),
-                                             F.col(f"sxy_{t}") / F.sqrt(F.col(f"sxx_{t}")
-                                                                        * F.col(f"syy_{t}")))))
-                              .alias("r"))
-                     for a, b, t in pairs])
-    return wide.select(F.inline(rows))
+    where both are present. A side that is constant on those rows gives
+    null, never an error.
+
+    A wide aggregate of count and co-moments for every pair grows with the
+    square of the column count and outgrows whole-stage codegen. Instead
+    each partition reduces its rows to Gram matrices with numpy (pair counts,
+    per-pair sums, sums of squares and cross products, all matrix products
+    of the value and presence matrices) plus per-pair minima and maxima, and
+    emits one row per pair; a grouped sum merges the partitions. Values are
+    shifted by their column mean (one cheap aggregate first) so the sums do
+    not cancel, and a side is constant exactly when its minimum equals its
+    maximum on the pair's rows.
+    """
+    k = len(columns)
+    if k < 2:
+        return df.sparkSession.createDataFrame([], "coluna_a string, coluna_b string, n long, r double")
+    vals = df.select(*[present_double(c).alias(f"v{i}") for i, c in enumerate(columns)])
+    means = vals.agg(*[F.avg(f"v{i}") for i in range(k)]).first()
+    shift = np.array([0.0 if m is None else float(m) for m in means])
+    upper = np.triu_indices(k, 1)
+
+    def gram(batches):
+        n = np.zeros((k, k)); sa = np.zeros((k, k)); saa = np.zeros((k, k)); sab = np.zeros((k, k))
+        lo = np.full((k, k), np.inf); hi = np.full((k, k), -np.inf)
+        seen = False
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            seen = True
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan)
+            m = ~np.isnan(x)
+            mf = m.astype("float64")
+            z = np.where(m, x - shift, 0.0)
+            n += mf.T @ mf
+            sa += z.T @ mf
+            saa += (z * z).T @ mf
+            sab += z.T @ z
+            for p in range(k):
+                both = m[:, [p]] & m
+                lo[p] = np.minimum(lo[p], np.where(both, x, np.inf).min(axis=0))
+                hi[p] = np.maximum(hi[p], np.where(both, x, -np.inf).max(axis=0))
+        if not seen:
+            return
+        a, b = upper
+        yield pd.DataFrame({
+            "i": a.astype("int32"), "j": b.astype("int32"), "n": n[a, b].astype("int64"),
+            "sa": sa[a, b], "sb": sa[b, a], "saa": saa[a, b], "sbb": saa[b, a], "sab": sab[a, b],
+            "lo_a": lo[b, a], "hi_a": hi[b, a], "lo_b": lo[a, b], "hi_b": hi[a, b]})
+
+    schema = ("i int, j int, n long, sa double, sb double, saa double, sbb double, sab double, "
+              "lo_a double, hi_a double, lo_b double, hi_b double")
+    parts = vals.mapInPandas(gram, schema)
+    merged = parts.groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")],
+        F.min("lo_a").alias("lo_a"), F.max("hi_a").alias("hi_a"),
+        F.min("lo_b").alias("lo_b"), F.max("hi_b").alias("hi_b"))
+    n = F.col("n")
+    sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
+    syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
+    varies = (F.col("lo_a") < F.col("hi_a")) & (F.col("lo_b") < F.col("hi_b")) & (sxx > 0) & (syy > 0)
+    r = F.when((n >= 2) & varies, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy))))
+    names = column_names(df, columns)
+    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
+    grid = df.sparkSession.createDataFrame(pairs, "i int, j int")
+    out = F.broadcast(grid).join(merged, ["i", "j"], "left")
+    return (out.join(names.select(F.col("ordem").alias("i"), F.col("coluna").alias("coluna_a")), "i")
+            .join(names.select(F.col("ordem").alias("j"), F.col("coluna").alias("coluna_b")), "j")
+            .select("coluna_a", "coluna_b", F.coalesce(n, F.lit(0)).alias("n"), r.alias("r")))

@@ -79,3 +79,36 @@ def test_integer_downcast(spark, sf_small):
 def test_low_information_columns_are_nearly_constant(spark, sf_mid):
     for r in PR.low_information_columns_job(spark, sf_mid).collect():
         assert r["n"] == 0 or r["share"] >= PR.LOW_INFO_MAX_SHARE
+
+
+def test_correlation_matches_brute_force_with_gaps(spark):
+    # Made-up rows: gaps, a NaN, a side constant only where the other is present.
+    rows = [(1.0, 2.0, 5.0), (2.0, None, 5.0), (3.0, 7.0, None), (4.0, 1.0, 5.0),
+            (float("nan"), 3.0, 9.0), (6.0, 8.0, 5.0)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(3)
+    got = {(r["coluna_a"], r["coluna_b"]): (r["n"], r["r"])
+           for r in S.pair_correlations(df, ["a", "b", "c"]).collect()}
+    import math
+
+    def pearson(x, y):
+        both = [(u, v) for u, v in zip(x, y)
+                if u is not None and v is not None and not math.isnan(u) and not math.isnan(v)]
+        n = len(both)
+        if n < 2:
+            return n, None
+        mu = sum(u for u, _ in both) / n
+        mv = sum(v for _, v in both) / n
+        sxx = sum((u - mu) ** 2 for u, _ in both)
+        syy = sum((v - mv) ** 2 for _, v in both)
+        sxy = sum((u - mu) * (v - mv) for u, v in both)
+        return n, (sxy / math.sqrt(sxx * syy) if sxx > 0 and syy > 0 else None)
+
+    cols = list(zip(*rows))
+    for i, a in enumerate("abc"):
+        for j in range(i + 1, 3):
+            n, r = pearson(cols[i], cols[j])
+            gn, gr = got[(a, "abc"[j])]
+            assert gn == n
+            assert (gr is None) == (r is None)
+            if r is not None:
+                assert abs(gr - r) < 1e-12

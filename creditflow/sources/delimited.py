@@ -57,23 +57,26 @@ def write_hourly_files(rows: DataFrame, out: str) -> DataFrame:
 
     Rows are shuffled by file name so each file is written by one task; the
     part file of each partition folder is then renamed to `out/<arquivo>`.
+    The shuffle has an explicit partition count (the session's shuffle
+    partitions): left to adaptive execution, the small archive would be
+    coalesced into one task that opens every file in turn.
     Returns one row per file: hora, arquivo, n_linhas (data lines).
     """
     spark = rows.sparkSession
     staging = f"{out}/_staging"
-    write_delimited(rows.repartition("arquivo"), staging, partition_by=["arquivo"])
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_delimited(rows.repartition(tasks, "arquivo"), staging, partition_by=["arquivo"])
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path
     fs = hpath(staging).getFileSystem(conf)
-    for status in fs.listStatus(hpath(staging)):
-        name = status.getPath().getName()
-        if not name.startswith("arquivo="):
-            continue
-        parts = [s.getPath() for s in fs.listStatus(status.getPath())
-                 if s.getPath().getName().startswith("part-")]
+    by_file: dict[str, list] = {}
+    for status in fs.globStatus(hpath(f"{staging}/arquivo=*/part-*")) or []:
+        part = status.getPath()
+        by_file.setdefault(part.getParent().getName()[len("arquivo="):], []).append(part)
+    for name, parts in by_file.items():
         if len(parts) == 1:
-            fs.rename(parts[0], hpath(f"{out}/{name[len('arquivo='):]}"))
+            fs.rename(parts[0], hpath(f"{out}/{name}"))
     counts = rows.groupBy("arquivo").agg(F.count(F.lit(1)).alias("n_linhas"))
     hour_text = F.regexp_extract("arquivo", r"(\d{8}_\d{2})", 1)
     return counts.select(F.to_timestamp(hour_text, "yyyyMMdd_HH").alias("hora"), "arquivo", "n_linhas")

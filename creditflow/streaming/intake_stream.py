@@ -123,8 +123,12 @@ class IntakeStream:
         days = (listing.join(codes, "codigooperacao", "left_semi").select("dia")
                 .where(F.col("dia").isNotNull()).distinct().cache())
         if days.count() > 0:
-            self.counter.apply(self.recompute(days), days=days,
+            # The recomputed counts feed both the staged increments and the new
+            # hourly table; cached, the state is scanned once per batch.
+            counts = self.recompute(days).cache()
+            self.counter.apply(counts, days=days,
                                now=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+            counts.unpersist()
         days.unpersist()
         batch.unpersist()
         spark.createDataFrame([(epoch,)], "epoch bigint").write.mode("append") \

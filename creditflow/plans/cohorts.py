@@ -27,6 +27,8 @@ AS_OF = dt.date(2018, 11, 24)
 FPD_SINCE = dt.date(2017, 1, 1)
 REPORT_SINCE = dt.date(2018, 1, 1)
 MIN_DAYS_OVERDUE = 90
+# Card payment channels as recorded in the payment table.
+PAYMENT_CHANNELS = ["D", "C", "P", "T"]
 
 COHORT_COLUMNS = [HOLDER] + PROFILE_COLUMNS + [
     "vlr_entrada", "datacadastro", "datainicioatraso", "limite", "dias_atraso"]
@@ -47,24 +49,25 @@ def build_customer_master(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def build_fpd_cohort(t: dict[str, DataFrame], as_of: dt.date = AS_OF, since: dt.date = FPD_SINCE,
-                     min_days: int = MIN_DAYS_OVERDUE) -> DataFrame:
+                     min_days: int = MIN_DAYS_OVERDUE, extra=()) -> DataFrame:
     cases = open_cases(t["cobranca"], t["lancamento_cobranca"], as_of, min_days)
     amounts = holder_case_amounts(cases)
     master = customer_master(t["pessoa_fisica"], t["titular"], t["limite_credito"], t["dominio"],
                              since)
     df = never_paid(master.join(amounts, HOLDER, "inner"), t["pagamento"], t["pagamento_boleto"])
     df = df.withColumn("dias_atraso", F.datediff(F.lit(as_of), "datainicioatraso"))
-    return df.select(*COHORT_COLUMNS)
+    return df.select(*COHORT_COLUMNS, *extra)
 
 
-def build_good_standing_cohort(t: dict[str, DataFrame], since: dt.date = FPD_SINCE) -> DataFrame:
+def build_good_standing_cohort(t: dict[str, DataFrame], since: dt.date = FPD_SINCE,
+                               extra=()) -> DataFrame:
     master = customer_master(t["pessoa_fisica"], t["titular"], t["limite_credito"], t["dominio"],
                              since)
     df = without_collections(master, t["cobranca"])
     df = (df.withColumn("vlr_entrada", F.lit(None).cast("decimal(18,2)"))
           .withColumn("datainicioatraso", F.lit(None).cast("date"))
           .withColumn("dias_atraso", F.lit(None).cast("int")))
-    return df.select(*COHORT_COLUMNS)
+    return df.select(*COHORT_COLUMNS, *extra)
 
 
 def build_never_paid_report(t: dict[str, DataFrame], as_of: dt.date = AS_OF,
@@ -118,6 +121,69 @@ def build_limit_duplicates_audit(t: dict[str, DataFrame]) -> DataFrame:
             .where(F.col("n_linhas") >= 2))
 
 
+def build_cohort_size_by_month(t: dict[str, DataFrame]) -> DataFrame:
+    """Defaulter and good-standing holders per registration month and store,
+    with the share of defaulters, to follow the default rate of each intake
+    month. A holder counts once per (month, store) however many limit rows
+    it has; the rows are made distinct on the holder key first, so the
+    grouped counts never hold a store's holders in one task."""
+    extra = ["idlojacadastro", "loja"]
+    keys = [HOLDER, F.trunc("datacadastro", "month").alias("mes_cadastro"), *extra]
+    rows = (build_fpd_cohort(t, extra=extra).select(*keys, F.lit(1).alias("inadimplente"))
+            .unionByName(build_good_standing_cohort(t, extra=extra)
+                         .select(*keys, F.lit(0).alias("inadimplente")))
+            .distinct())
+    counts = rows.groupBy("mes_cadastro", *extra).agg(
+        F.sum("inadimplente").cast("bigint").alias("n_inadimplentes"),
+        F.sum(1 - F.col("inadimplente")).cast("bigint").alias("n_em_dia"))
+    total = F.col("n_inadimplentes") + F.col("n_em_dia")
+    return counts.select("mes_cadastro", *extra, "n_inadimplentes", "n_em_dia",
+                         (F.col("n_inadimplentes") / total).alias("taxa_inadimplencia"))
+
+
+def build_holder_payment_profile(t: dict[str, DataFrame]) -> DataFrame:
+    """Per card holder: counts and sums of card payments and payment slips by
+    status, settled card payments by channel, the latest settled dates, and
+    whether the holder never paid under the cohort rule (no settled card
+    payment on a known channel other than C, no settled slip).
+
+    Both payment tables are aggregated per holder before they meet the
+    holders, so the joins are one row per holder on each side and share the
+    holder partitioning. Holders without payments get zero counts."""
+    pg, pb = t["pagamento"], t["pagamento_boleto"]
+    status, channel = F.col("status"), F.col("meiotransacao")
+    settled = status == "N"
+
+    def n(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    cards = pg.groupBy(HOLDER).agg(
+        F.count(F.lit(1)).alias("pagamentos"),
+        n(settled).alias("pagamentos_liquidados"),
+        n(status == "E").alias("pagamentos_estornados"),
+        n(status == "C").alias("pagamentos_cancelados"),
+        *[n(settled & (channel == c)).alias(f"liquidados_canal_{c.lower()}") for c in PAYMENT_CHANNELS],
+        n(settled & channel.isNotNull() & (channel != "C")).alias("pagamentos_validos"),
+        F.sum(F.when(settled, F.col("valor"))).alias("valor_pago"),
+        F.max(F.when(settled, F.col("datapagamento"))).alias("ultimo_pagamento"))
+    slips = pb.groupBy(HOLDER).agg(
+        F.count(F.lit(1)).alias("boletos"),
+        n(settled).alias("boletos_liquidados"),
+        n(status == "P").alias("boletos_pendentes"),
+        n(status == "E").alias("boletos_estornados"),
+        F.sum(F.when(settled, F.col("valor"))).alias("valor_boletos_pago"),
+        F.max(F.when(settled, F.col("datavencimento"))).alias("ultimo_boleto_liquidado"))
+    holders = t["titular"].select(HOLDER).where(F.col(HOLDER).isNotNull()).distinct()
+    out = holders.join(cards, HOLDER, "left").join(slips, HOLDER, "left")
+    counts = ["pagamentos", "pagamentos_liquidados", "pagamentos_estornados", "pagamentos_cancelados",
+              *[f"liquidados_canal_{c.lower()}" for c in PAYMENT_CHANNELS], "pagamentos_validos",
+              "boletos", "boletos_liquidados", "boletos_pendentes", "boletos_estornados"]
+    out = out.select(HOLDER, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+                     "valor_pago", "valor_boletos_pago", "ultimo_pagamento", "ultimo_boleto_liquidado")
+    return out.withColumn("nunca_pagou",
+                          (F.col("pagamentos_validos") == 0) & (F.col("boletos_liquidados") == 0))
+
+
 def one_row_per_holder(fpd: DataFrame, good: DataFrame) -> DataFrame:
     """Defaulters keep their earliest overdue date then lowest limit; the
     others their lowest limit (nulls last in both)."""
@@ -191,6 +257,15 @@ def limit_duplicates_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return build_limit_duplicates_audit(load_tables(spark, root, ["limite_credito"]))
 
 
+def cohort_size_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    return build_cohort_size_by_month(load_tables(spark, root))
+
+
+def holder_payment_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return build_holder_payment_profile(load_tables(spark, root, ["titular", "pagamento",
+                                                                  "pagamento_boleto"]))
+
+
 def labelled_base_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Labelled cohort holders with their first intake proposal, written as a table."""
     from creditflow.plans.intake import build_enriched_proposals, load_intake_tables
@@ -310,3 +385,51 @@ FROM limite_credito
 GROUP BY idclientetitularpessoafisica
 HAVING count(*) >= 2
 """
+
+COHORT_SIZE_BY_MONTH_SQL = f"""
+WITH c AS (SELECT DISTINCT idclientetitularpessoafisica, date_trunc('month', datacadastro) AS mes_cadastro,
+                  idlojacadastro, loja, inadimplente
+           FROM (SELECT f.*, 1 AS inadimplente FROM ({FPD_COHORT_SQL.replace("t.datacadastro,", "t.datacadastro, t.idlojacadastro, lj.descricao AS loja,", 1)}) f
+                 UNION ALL
+                 SELECT g.*, 0 AS inadimplente FROM ({GOOD_STANDING_COHORT_SQL.replace("t.datacadastro,", "t.datacadastro, t.idlojacadastro, lj.descricao AS loja,", 1)}) g))
+SELECT CAST(mes_cadastro AS DATE) AS mes_cadastro, idlojacadastro, loja,
+       CAST(sum(inadimplente) AS BIGINT) AS n_inadimplentes, CAST(sum(1 - inadimplente) AS BIGINT) AS n_em_dia,
+       sum(inadimplente) / count(*) AS taxa_inadimplencia
+FROM c GROUP BY 1, 2, 3
+"""
+
+HOLDER_PAYMENT_PROFILE_SQL = """
+WITH p AS (SELECT idclientetitularpessoafisica AS h, count(*) AS pagamentos,
+                  count(*) FILTER (WHERE status = 'N') AS pagamentos_liquidados,
+                  count(*) FILTER (WHERE status = 'E') AS pagamentos_estornados,
+                  count(*) FILTER (WHERE status = 'C') AS pagamentos_cancelados,
+                  count(*) FILTER (WHERE status = 'N' AND meiotransacao = 'D') AS liquidados_canal_d,
+                  count(*) FILTER (WHERE status = 'N' AND meiotransacao = 'C') AS liquidados_canal_c,
+                  count(*) FILTER (WHERE status = 'N' AND meiotransacao = 'P') AS liquidados_canal_p,
+                  count(*) FILTER (WHERE status = 'N' AND meiotransacao = 'T') AS liquidados_canal_t,
+                  count(*) FILTER (WHERE status = 'N' AND meiotransacao <> 'C') AS pagamentos_validos,
+                  sum(valor) FILTER (WHERE status = 'N') AS valor_pago,
+                  max(datapagamento) FILTER (WHERE status = 'N') AS ultimo_pagamento
+           FROM pagamento GROUP BY 1),
+     b AS (SELECT idclientetitularpessoafisica AS h, count(*) AS boletos,
+                  count(*) FILTER (WHERE status = 'N') AS boletos_liquidados,
+                  count(*) FILTER (WHERE status = 'P') AS boletos_pendentes,
+                  count(*) FILTER (WHERE status = 'E') AS boletos_estornados,
+                  sum(valor) FILTER (WHERE status = 'N') AS valor_boletos_pago,
+                  max(datavencimento) FILTER (WHERE status = 'N') AS ultimo_boleto_liquidado
+           FROM pagamento_boleto GROUP BY 1)
+SELECT t.idclientetitularpessoafisica,
+       coalesce(pagamentos, 0) AS pagamentos, coalesce(pagamentos_liquidados, 0) AS pagamentos_liquidados,
+       coalesce(pagamentos_estornados, 0) AS pagamentos_estornados,
+       coalesce(pagamentos_cancelados, 0) AS pagamentos_cancelados,
+       coalesce(liquidados_canal_d, 0) AS liquidados_canal_d, coalesce(liquidados_canal_c, 0) AS liquidados_canal_c,
+       coalesce(liquidados_canal_p, 0) AS liquidados_canal_p, coalesce(liquidados_canal_t, 0) AS liquidados_canal_t,
+       coalesce(pagamentos_validos, 0) AS pagamentos_validos, coalesce(boletos, 0) AS boletos,
+       coalesce(boletos_liquidados, 0) AS boletos_liquidados, coalesce(boletos_pendentes, 0) AS boletos_pendentes,
+       coalesce(boletos_estornados, 0) AS boletos_estornados, valor_pago, valor_boletos_pago,
+       ultimo_pagamento, ultimo_boleto_liquidado,
+       coalesce(pagamentos_validos, 0) = 0 AND coalesce(boletos_liquidados, 0) = 0 AS nunca_pagou
+FROM (SELECT DISTINCT idclientetitularpessoafisica FROM titular WHERE idclientetitularpessoafisica IS NOT NULL) t
+LEFT JOIN p ON p.h = t.idclientetitularpessoafisica
+LEFT JOIN b ON b.h = t.idclientetitularpessoafisica
+"""

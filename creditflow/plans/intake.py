@@ -119,6 +119,43 @@ def build_hourly_store_applicants(t) -> DataFrame:
     return hourly_store_counts(first_proposal_per_hour(build_enriched_proposals(t)), store_map(t))
 
 
+def daily_store_totals(hourly: DataFrame) -> DataFrame:
+    """(id_loja, dt_carga, qnd_cpf_consultados): the daily counter's content,
+    the sum over each day's hours of the hourly distinct counts."""
+    return (hourly.groupBy("id_loja", F.to_date("hora").alias("dt_carga"))
+            .agg(F.sum("qtd_cpf").alias("qnd_cpf_consultados")))
+
+
+def store_daily_report(daily: DataFrame, stores: DataFrame, dominio: DataFrame) -> DataFrame:
+    """Daily applicant totals per store with the store name, the intake codes
+    that resolve to it, and the change against the previous calendar day
+    (a day without a row counts as zero).
+
+    The previous day is found by joining the totals to themselves shifted by
+    one day on (store, day), so no window gathers a store's whole history;
+    the store lookups are bounded by the crosswalk and broadcast.
+    """
+    names = bounded_broadcast(dominio.where(F.col("tabela") == "LOJA")
+                              .select(F.col("id").alias("id_loja"), F.col("descricao").alias("loja"))
+                              .distinct())
+    codes = bounded_broadcast(stores.groupBy("id_loja").agg(
+        F.concat_ws(",", F.array_sort(F.collect_set("codigoloja"))).alias("codigos")))
+    prev = daily.select("id_loja", F.date_add("dt_carga", 1).alias("dt_carga"),
+                        F.col("qnd_cpf_consultados").alias("qnd_dia_anterior"))
+    out = daily.join(prev, ["id_loja", "dt_carga"], "left")
+    anterior = F.coalesce("qnd_dia_anterior", F.lit(0)).cast("bigint")
+    return (out.join(names, "id_loja", "left").join(codes, "id_loja", "left")
+            .select(F.col("id_loja").alias("loja_id"), "loja", "codigos", "dt_carga",
+                    F.col("qnd_cpf_consultados").cast("bigint").alias("qnd_cpf_consultados"),
+                    anterior.alias("qnd_dia_anterior"),
+                    (F.col("qnd_cpf_consultados") - anterior).cast("bigint").alias("variacao")))
+
+
+def build_store_daily_intake_report(t) -> DataFrame:
+    return store_daily_report(daily_store_totals(build_hourly_store_applicants(t)), store_map(t),
+                              t["dominio"])
+
+
 def build_unmapped_codes(t) -> DataFrame:
     first = first_proposal_per_hour(build_enriched_proposals(t))
     lost = first.join(store_map(t).select("codigoloja"), "codigoloja", "left_anti")
@@ -207,6 +244,11 @@ def intake_unmapped_codes_job(spark: SparkSession, root: str) -> DataFrame:
     return build_unmapped_codes(load_intake_tables(spark, root))
 
 
+def store_daily_intake_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily applicants per store, named, with the day-over-day change."""
+    return build_store_daily_intake_report(load_intake_tables(spark, root))
+
+
 def daily_counter_merge_job(spark: SparkSession, root: str) -> DataFrame:
     return build_daily_counter_merge(load_intake_tables(spark, root))
 
@@ -378,3 +420,17 @@ FROM seeded s LEFT JOIN inc i USING (loja_id, dt_carga)
 UNION ALL
 SELECT id, loja_id, dt_carga, q FROM fresh
 """
+
+STORE_DAILY_INTAKE_REPORT_SQL = f"""
+WITH d AS (SELECT id_loja, CAST(hora AS DATE) AS dt_carga, sum(qtd_cpf) AS qnd
+           FROM ({HOURLY_STORE_APPLICANTS_SQL}) GROUP BY 1, 2)
+SELECT d.id_loja AS loja_id, n.descricao AS loja,
+       (SELECT string_agg(codigoloja, ',' ORDER BY codigoloja)
+        FROM (SELECT DISTINCT codigoloja, id_loja FROM {_STORE_MAP_SQL}) m WHERE m.id_loja = d.id_loja) AS codigos,
+       d.dt_carga, CAST(d.qnd AS BIGINT) AS qnd_cpf_consultados,
+       CAST(coalesce(p.qnd, 0) AS BIGINT) AS qnd_dia_anterior,
+       CAST(d.qnd - coalesce(p.qnd, 0) AS BIGINT) AS variacao
+FROM d
+LEFT JOIN d p ON p.id_loja = d.id_loja AND p.dt_carga = d.dt_carga - INTERVAL 1 DAY
+LEFT JOIN (SELECT DISTINCT id, descricao FROM dominio WHERE tabela = 'LOJA') n ON n.id = d.id_loja
+"""

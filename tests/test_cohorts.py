@@ -8,7 +8,7 @@ from oracle import check_against_sql
 
 SQL_CHECKED = ["customer_master", "fpd_cohort", "good_standing_cohort", "never_paid_report",
                "never_paid_holders", "holders_without_collections", "case_entry_totals",
-               "limit_duplicates_audit"]
+               "limit_duplicates_audit", "holder_payment_profile", "cohort_size_by_month"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
@@ -16,7 +16,8 @@ def test_matches_sql_on_odd_tables(spark, odd_root, name):
     check_against_sql(spark, odd_root, C, name)
 
 
-@pytest.mark.parametrize("name", ["fpd_cohort", "good_standing_cohort"])
+@pytest.mark.parametrize("name", ["fpd_cohort", "good_standing_cohort", "holder_payment_profile",
+                                  "cohort_size_by_month"])
 def test_matches_sql_at_sf001(spark, sf_mid, name):
     check_against_sql(spark, sf_mid, C, name)
 
@@ -104,3 +105,12 @@ def test_fpd_job_writes_ordered_table(spark, sf_small):
     dates = [r[0] for r in df.select("datacadastro").collect()]
     assert df.count() > 0
     assert dates == sorted(dates)
+
+
+def test_payment_profile_flag_matches_never_paid_holders(spark, sf_mid):
+    profile = C.holder_payment_profile_job(spark, sf_mid)
+    flagged = profile.where("nunca_pagou").select(C.HOLDER)
+    never = (C.never_paid_holders_job(spark, sf_mid).select(C.HOLDER)
+             .where(F.col(C.HOLDER).isNotNull()).distinct())
+    assert flagged.exceptAll(never).count() == 0 and never.exceptAll(flagged).count() == 0
+    assert profile.count() == profile.select(C.HOLDER).distinct().count()

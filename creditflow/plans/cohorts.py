@@ -21,7 +21,7 @@ from creditflow.operators.collections import (
 from creditflow.functions.text import normalise_tax_id
 from creditflow.session import work_dir
 from creditflow.sources.sinks import write_table
-from creditflow.sources.tables import read_table
+from creditflow.sources.tables import bounded_broadcast, read_table
 
 AS_OF = dt.date(2018, 11, 24)
 FPD_SINCE = dt.date(2017, 1, 1)
@@ -184,6 +184,35 @@ def build_holder_payment_profile(t: dict[str, DataFrame]) -> DataFrame:
                           (F.col("pagamentos_validos") == 0) & (F.col("boletos_liquidados") == 0))
 
 
+def overdue_band(days: F.Column) -> F.Column:
+    """Aging band of a case from its days overdue; a case without an overdue
+    date gets its own band."""
+    return (F.when(days.isNull(), "sem_data").when(days <= 30, "ate_30").when(days <= 60, "31_60")
+            .when(days <= 90, "61_90").otherwise("mais_90"))
+
+
+def build_collection_aging_report(t: dict[str, DataFrame], as_of: dt.date = AS_OF) -> DataFrame:
+    """Open collection cases (status other than I, at least one entry) per
+    registration store and aging band at `as_of`: case count, distinct
+    holders and summed entry amounts. The last band is the one the defaulter
+    cohort draws from.
+
+    Entries are summed per case before the join, and a case whose holder is
+    unknown stays in the report under a null store, so the bands add up to
+    every open case."""
+    cases = open_cases(t["cobranca"], t["lancamento_cobranca"])
+    band = overdue_band(F.datediff(F.lit(as_of), "datainicioatraso"))
+    stores = t["titular"].select(HOLDER, "idlojacadastro").distinct()
+    names = bounded_broadcast(t["dominio"].where(F.col("tabela") == "LOJA")
+                              .select(F.col("id").alias("idlojacadastro"),
+                                      F.col("descricao").alias("loja")).distinct())
+    rows = (cases.select(HOLDER, "valor_total", band.alias("faixa"))
+            .join(stores, HOLDER, "left").join(names, "idlojacadastro", "left"))
+    return rows.groupBy("idlojacadastro", "loja", "faixa").agg(
+        F.count(F.lit(1)).alias("n_casos"), F.count_distinct(HOLDER).alias("n_titulares"),
+        F.sum("valor_total").alias("valor_total"))
+
+
 def one_row_per_holder(fpd: DataFrame, good: DataFrame) -> DataFrame:
     """Defaulters keep their earliest overdue date then lowest limit; the
     others their lowest limit (nulls last in both)."""
@@ -266,6 +295,11 @@ def holder_payment_profile_job(spark: SparkSession, root: str) -> DataFrame:
                                                                   "pagamento_boleto"]))
 
 
+def collection_aging_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return build_collection_aging_report(load_tables(spark, root, ["cobranca", "lancamento_cobranca",
+                                                                   "titular", "dominio"]))
+
+
 def labelled_base_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Labelled cohort holders with their first intake proposal, written as a table."""
     from creditflow.plans.intake import build_enriched_proposals, load_intake_tables
@@ -433,3 +467,19 @@ FROM (SELECT DISTINCT idclientetitularpessoafisica FROM titular WHERE idclientet
 LEFT JOIN p ON p.h = t.idclientetitularpessoafisica
 LEFT JOIN b ON b.h = t.idclientetitularpessoafisica
 """
+
+COLLECTION_AGING_REPORT_SQL = f"""
+WITH c AS (SELECT c.idclientetitularpessoafisica, ct.valor_total,
+                  DATE '2018-11-24' - c.datainicioatraso AS dias
+           FROM cobranca c JOIN {_CASE_TOTALS_SQL} ct USING (idclientecobranca)
+           WHERE c.status <> 'I'),
+     s AS (SELECT DISTINCT idclientetitularpessoafisica, idlojacadastro FROM titular)
+SELECT s.idlojacadastro, n.descricao AS loja,
+       CASE WHEN dias IS NULL THEN 'sem_data' WHEN dias <= 30 THEN 'ate_30' WHEN dias <= 60 THEN '31_60'
+            WHEN dias <= 90 THEN '61_90' ELSE 'mais_90' END AS faixa,
+       count(*) AS n_casos, count(DISTINCT c.idclientetitularpessoafisica) AS n_titulares,
+       sum(valor_total) AS valor_total
+FROM c LEFT JOIN s ON s.idclientetitularpessoafisica = c.idclientetitularpessoafisica
+LEFT JOIN (SELECT DISTINCT id, descricao FROM dominio WHERE tabela = 'LOJA') n ON n.id = s.idlojacadastro
+GROUP BY 1, 2, 3
+"""

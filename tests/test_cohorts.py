@@ -8,7 +8,8 @@ from oracle import check_against_sql
 
 SQL_CHECKED = ["customer_master", "fpd_cohort", "good_standing_cohort", "never_paid_report",
                "never_paid_holders", "holders_without_collections", "case_entry_totals",
-               "limit_duplicates_audit", "holder_payment_profile", "cohort_size_by_month"]
+               "limit_duplicates_audit", "holder_payment_profile", "cohort_size_by_month",
+               "collection_aging_report"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
@@ -17,7 +18,7 @@ def test_matches_sql_on_odd_tables(spark, odd_root, name):
 
 
 @pytest.mark.parametrize("name", ["fpd_cohort", "good_standing_cohort", "holder_payment_profile",
-                                  "cohort_size_by_month"])
+                                  "cohort_size_by_month", "collection_aging_report"])
 def test_matches_sql_at_sf001(spark, sf_mid, name):
     check_against_sql(spark, sf_mid, C, name)
 
@@ -114,3 +115,16 @@ def test_payment_profile_flag_matches_never_paid_holders(spark, sf_mid):
              .where(F.col(C.HOLDER).isNotNull()).distinct())
     assert flagged.exceptAll(never).count() == 0 and never.exceptAll(flagged).count() == 0
     assert profile.count() == profile.select(C.HOLDER).distinct().count()
+
+
+def test_aging_bands_cover_every_open_case(spark, odd_root):
+    t = C.load_tables(spark, odd_root)
+    report = C.build_collection_aging_report(t)
+    open_cases = (t["cobranca"].where(F.col("status") != "I")
+                  .join(t["lancamento_cobranca"].select("idclientecobranca").distinct(),
+                        "idclientecobranca", "left_semi"))
+    stores_per_holder = t["titular"].select(C.HOLDER, "idlojacadastro").distinct() \
+        .groupBy(C.HOLDER).count()
+    expected = (open_cases.join(stores_per_holder, C.HOLDER, "left")
+                .select(F.sum(F.coalesce("count", F.lit(1)))).first()[0])
+    assert report.select(F.sum("n_casos")).first()[0] == expected

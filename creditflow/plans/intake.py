@@ -156,6 +156,21 @@ def build_store_daily_intake_report(t) -> DataFrame:
                               t["dominio"])
 
 
+def build_intake_policy_mix(t) -> DataFrame:
+    """Listed proposals per event hour, policy and decision result, each
+    proposal once (its first listing), with its share of the hour's listed
+    proposals: how much of the flow the counted policy is and how often each
+    policy approves. Proposals without an event time form a null hour."""
+    listing = build_listing(t)
+    counts = (listing.groupBy(event_hour("instante").alias("hora"), "nomepolitica", "resultado")
+              .agg(F.count(F.lit(1)).alias("n_propostas")))
+    per_hour = (counts.groupBy(F.col("hora").alias("_hora"))
+                .agg(F.sum("n_propostas").alias("_total")))
+    return (counts.join(per_hour, F.col("hora").eqNullSafe(F.col("_hora")))
+            .select("hora", "nomepolitica", "resultado", "n_propostas",
+                    (F.col("n_propostas") / F.col("_total")).alias("participacao")))
+
+
 def build_unmapped_codes(t) -> DataFrame:
     first = first_proposal_per_hour(build_enriched_proposals(t))
     lost = first.join(store_map(t).select("codigoloja"), "codigoloja", "left_anti")
@@ -249,6 +264,11 @@ def store_daily_intake_report_job(spark: SparkSession, root: str) -> DataFrame:
     return build_store_daily_intake_report(load_intake_tables(spark, root))
 
 
+def intake_policy_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Listed proposals per hour by policy and decision result."""
+    return build_intake_policy_mix(load_intake_tables(spark, root))
+
+
 def daily_counter_merge_job(spark: SparkSession, root: str) -> DataFrame:
     return build_daily_counter_merge(load_intake_tables(spark, root))
 
@@ -434,3 +454,11 @@ FROM d
 LEFT JOIN d p ON p.id_loja = d.id_loja AND p.dt_carga = d.dt_carga - INTERVAL 1 DAY
 LEFT JOIN (SELECT DISTINCT id, descricao FROM dominio WHERE tabela = 'LOJA') n ON n.id = d.id_loja
 """
+
+INTAKE_POLICY_MIX_SQL = f"""
+WITH c AS (SELECT date_trunc('hour', instante) AS hora, nomepolitica, resultado, count(*) AS n_propostas
+           FROM {_LISTING_SQL} GROUP BY 1, 2, 3)
+SELECT hora, nomepolitica, resultado, n_propostas,
+       n_propostas / sum(n_propostas) OVER (PARTITION BY hora) AS participacao
+FROM c
+"""

@@ -13,7 +13,7 @@ from oracle import check_against_sql
 SQL_CHECKED = ["proposal_listing_flatten", "proposal_variables_extract", "proposal_enrichment_join",
                "intake_response_rejects", "first_proposal_per_hour", "store_resolution",
                "hourly_store_applicants", "intake_unmapped_codes", "daily_counter_merge",
-               "store_daily_intake_report"]
+               "store_daily_intake_report", "intake_policy_mix"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)

@@ -311,7 +311,7 @@ def hourly_store_intake_job(spark: SparkSession, root: str, store_root: str | No
 # statement of what each job returns.
 
 def _responses_sql(table: str) -> str:
-    return f"""(SELECT id_resposta, min(recebido_em) AS recebido_em, arg_min(corpo, recebido_em) AS corpo
+    return f"""(SELECT id_resposta, min(recebido_em) AS recebido_em, arg_min_null(corpo, recebido_em) AS corpo
                FROM {table} GROUP BY id_resposta)"""
 
 
@@ -334,12 +334,12 @@ _ORDER = "(recebido_em, id_resposta, pos)"
 
 _LISTING_SQL = f"""
     (SELECT json_extract_string(it, '$.codigoOperacao') AS codigooperacao,
-            arg_min(json_extract_string(it, '$.codigoProposta'), {_ORDER}) AS codigoproposta,
-            arg_min({_TS.format(f='instante')}, {_ORDER}) AS instante,
-            arg_min({_TS.format(f='instanteFim')}, {_ORDER}) AS instantefim,
-            arg_min(json_extract_string(it, '$.nomePolitica'), {_ORDER}) AS nomepolitica,
-            arg_min(json_extract_string(it, '$.resultado'), {_ORDER}) AS resultado,
-            arg_min(id_resposta, {_ORDER}) AS id_resposta
+            arg_min_null(json_extract_string(it, '$.codigoProposta'), {_ORDER}) AS codigoproposta,
+            arg_min_null({_TS.format(f='instante')}, {_ORDER}) AS instante,
+            arg_min_null({_TS.format(f='instanteFim')}, {_ORDER}) AS instantefim,
+            arg_min_null(json_extract_string(it, '$.nomePolitica'), {_ORDER}) AS nomepolitica,
+            arg_min_null(json_extract_string(it, '$.resultado'), {_ORDER}) AS resultado,
+            arg_min_null(id_resposta, {_ORDER}) AS id_resposta
      FROM {_items_sql('propostas_cabecalho')}
      WHERE json_extract_string(it, '$.codigoOperacao') IS NOT NULL
      GROUP BY 1)
@@ -354,8 +354,8 @@ def _last_var(name: str) -> str:
 
 _VARIABLES_SQL = f"""
     (SELECT json_extract_string(it, '$.codigoOperacao') AS codigooperacao,
-            arg_min({_last_var('PROP_CPF_TITULAR')}, {_ORDER}) AS cpftitular,
-            arg_min({_last_var('PROP_COD_LOJA')}, {_ORDER}) AS codigoloja
+            arg_min_null({_last_var('PROP_CPF_TITULAR')}, {_ORDER}) AS cpftitular,
+            arg_min_null({_last_var('PROP_COD_LOJA')}, {_ORDER}) AS codigoloja
      FROM {_items_sql('propostas_variaveis')}
      WHERE json_extract_string(it, '$.codigoOperacao') IS NOT NULL
      GROUP BY 1)
@@ -369,9 +369,9 @@ _ENRICHED_SQL = f"""
 
 _FIRST_SQL = f"""
     (SELECT date_trunc('hour', instante) AS hora, cpftitular,
-            arg_min(codigooperacao, (instante, codigooperacao)) AS codigooperacao,
+            arg_min_null(codigooperacao, (instante, codigooperacao)) AS codigooperacao,
             min(instante) AS instante,
-            arg_min(codigoloja, (instante, codigooperacao)) AS codigoloja
+            arg_min_null(codigoloja, (instante, codigooperacao)) AS codigoloja
      FROM {_ENRICHED_SQL}
      WHERE nomepolitica = 'CARTAO_P1' AND cpftitular IS NOT NULL AND hour(instante) BETWEEN 7 AND 22
      GROUP BY 1, 2)

@@ -120,3 +120,20 @@ def test_hourly_files_round_trip(spark, sf_small):
     assert want == one["n_linhas"]
     header = spark.read.text(f"{out}/{one['arquivo']}").first()[0]
     assert header == "codigoOperacao;codigoProposta;instante;instanteFim;nomePolitica;resultado;CPFTitular;codigoLoja"
+
+
+def test_first_proposal_keeps_its_null_store(spark):
+    # Made-up proposals: the applicant's first proposal of the hour has no store code.
+    ts = dt.datetime
+    rows = [("op2", ts(2018, 6, 20, 17, 11), "CARTAO_P1", "111", None),
+            ("op1", ts(2018, 6, 20, 17, 15), "CARTAO_P1", "111", "031"),
+            ("op3", ts(2018, 6, 20, 18, 5), "CARTAO_P1", "111", "031")]
+    enriched = spark.createDataFrame(
+        rows, "codigooperacao string, instante timestamp, nomepolitica string, cpftitular string, "
+              "codigoloja string")
+    first = {r["hora"].hour: r for r in I.first_proposal_per_hour(enriched).collect()}
+    assert first[17]["codigooperacao"] == "op2" and first[17]["codigoloja"] is None
+    stores = spark.createDataFrame([("031", "X", 31)], "codigoloja string, filial string, id_loja bigint")
+    counts = {r["hora"].hour: r["qtd_cpf"]
+              for r in I.hourly_store_counts(I.first_proposal_per_hour(enriched), stores).collect()}
+    assert counts == {18: 1}

@@ -137,3 +137,27 @@ def test_first_proposal_keeps_its_null_store(spark):
     counts = {r["hora"].hour: r["qtd_cpf"]
               for r in I.hourly_store_counts(I.first_proposal_per_hour(enriched), stores).collect()}
     assert counts == {18: 1}
+
+
+def test_daily_report_change_counts_a_missing_day_as_zero(spark):
+    # Made-up hourly counts: store 1 has a gap on the 3rd; store 2 has no name.
+    ts = dt.datetime
+    hourly = spark.createDataFrame(
+        [(ts(2018, 6, 1, 9), 1, 2), (ts(2018, 6, 1, 15), 1, 3), (ts(2018, 6, 2, 10), 1, 4),
+         (ts(2018, 6, 4, 8), 1, 1), (ts(2018, 6, 2, 12), 2, 7)],
+        "hora timestamp, id_loja bigint, qtd_cpf bigint")
+    stores = spark.createDataFrame([("001", "A", 1), ("101", "A", 1), ("002", "B", 2)],
+                                   "codigoloja string, filial string, id_loja bigint")
+    dominio = spark.createDataFrame([("LOJA", 1, "LOJA UM")], "tabela string, id bigint, descricao string")
+    got = {(r["loja_id"], r["dt_carga"].day): r for r in
+           I.store_daily_report(I.daily_store_totals(hourly), stores, dominio).collect()}
+    totals = {}
+    for h, s, n in [(1, 1, 2), (1, 1, 3), (2, 1, 4), (4, 1, 1), (2, 2, 7)]:
+        totals[(s, h)] = totals.get((s, h), 0) + n
+    assert set(got) == set(totals)
+    for (s, d), n in totals.items():
+        r = got[(s, d)]
+        assert r["qnd_cpf_consultados"] == n
+        assert r["variacao"] == n - totals.get((s, d - 1), 0)
+    assert got[(1, 1)]["codigos"] == "001,101" and got[(1, 1)]["loja"] == "LOJA UM"
+    assert got[(2, 2)]["loja"] is None and got[(2, 2)]["codigos"] == "002"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import decontamination, languages, near_duplicates, pieces, quality_rules, secrets, sharding
+from creditflow.llm import (decontamination, languages, near_duplicates, pieces, quality_rules,
+                            repeated_passages, secrets, sharding)
 from creditflow.llm.grouped import stored
 from creditflow.sources.tables import table_path
 
@@ -81,3 +82,10 @@ def quality_rules_job(spark: SparkSession, root: str) -> DataFrame:
     return (measured.withColumn("base_failed", failed).withColumn("rule", quality_rules.rule_number(rules))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"), "rule"))
+
+
+def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that repeat a passage found elsewhere, and a digest of the rest."""
+    cut, whole = repeated_passages.repeated_passages(read_documents(spark, root))
+    return (cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+            .union(whole.select("doc_id", "n_words", F.lit(0).cast("long"), "kept_sha256")))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.llm import (decontamination, languages, near_duplicates, pieces, quality_rules,
-                            repeated_passages, secrets, sharding)
+                            repeated_passages, secrets, sharding, warc)
 from creditflow.llm.grouped import stored
 from creditflow.sources.tables import table_path
 
@@ -89,3 +89,10 @@ def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
     cut, whole = repeated_passages.repeated_passages(read_documents(spark, root))
     return (cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
             .union(whole.select("doc_id", "n_words", F.lit(0).cast("long"), "kept_sha256")))
+
+
+def archive_round_trip_job(spark: SparkSession, root: str, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
+    """Write every page to web archives and report what the archives hold."""
+    archive = warc.write_archive(spark.read.parquet(table_path(root, "pages")), date)
+    return warc.read_archive(spark, archive).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

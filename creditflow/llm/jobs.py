@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import (decontamination, languages, near_duplicates, pieces, quality_rules,
+from creditflow.llm import (decontamination, fluency, languages, near_duplicates, pieces, quality_rules,
                             repeated_passages, secrets, sharding, warc)
 from creditflow.llm.grouped import stored
 from creditflow.sources.tables import table_path
@@ -96,3 +96,9 @@ def archive_round_trip_job(spark: SparkSession, root: str, date: str = "2024-01-
     archive = warc.write_archive(spark.read.parquet(table_path(root, "pages")), date)
     return warc.read_archive(spark, archive).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def fluency_job(spark: SparkSession, root: str) -> DataFrame:
+    """Perplexity of every document under a model of the good, harmless ones, and the limit of its language."""
+    trusted = spark.read.parquet(table_path(root, "labels")).where("quality = 1 and toxic = 0")
+    return fluency.judge_fluency(read_documents(spark, root), trusted)

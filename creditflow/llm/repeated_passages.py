@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from creditflow.llm.grouped import stored, whole_groups
 from creditflow.llm.pieces import spans
-from creditflow.llm.shingles import hash_words, rolling, scramble
+from creditflow.llm.shingles import MIX, hash_words, rolling, scramble
 
 WINDOW_WORDS = 35
 MINIMISER_WORDS = 8
@@ -35,11 +36,25 @@ PLACES = pa.list_(pa.struct([("minimiser", pa.int64()), ("content", pa.int64()),
 def strings_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Minimiser, first window and number of windows of each packed string of a text."""
     runs = rolling(hashes, MINIMISER_WORDS)
-    view = np.lib.stride_tricks.sliding_window_view(runs, WINDOW_WORDS - MINIMISER_WORDS + 1)
-    least = np.concatenate([part.argmin(axis=1) for part in np.array_split(view, len(view) // 50_000 + 1)])
-    least += np.arange(len(view))
+    # The low bits hold the place, so equal runs in a window leave the first one.
+    low = np.uint64((1 << len(runs).bit_length()) - 1)
+    least = (runs & ~low) | np.arange(len(runs), dtype=np.uint64)
+    size, wanted = 1, WINDOW_WORDS - MINIMISER_WORDS + 1
+    while size < wanted:
+        step = min(size, wanted - size)
+        least = np.minimum(least[:-step], least[step:])
+        size += step
+    least = (least & low).astype(np.int64)
     starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
-    return runs[least[starts]], starts, np.diff(np.append(starts, len(view)))
+    return runs[least[starts]], starts, np.diff(np.append(starts, len(least)))
+
+
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2 ** 64."""
+    up = np.full(count, MIX)
+    down = np.full(count, np.uint64(pow(int(MIX), -1, 1 << 64)))
+    up[:1] = down[:1] = 1
+    return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
 def _digest(words: list[bytes]) -> str:
@@ -48,6 +63,7 @@ def _digest(words: list[bytes]) -> str:
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word count, digest of all words, and packed strings of each text."""
+    up, down = _powers(10_000)
     for batch in batches:
         for begin in range(0, len(batch), 1000):
             part = batch.slice(begin, 1000)
@@ -60,11 +76,11 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(words) >= WINDOW_WORDS:
                     hashes = hash_words(words)
                     minimiser, start, windows = strings_of(hashes)
-                    # Sums of scrambled (word, place in the string) tell the strings apart.
-                    length = windows + WINDOW_WORDS - 1
-                    place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-                    each = scramble(hashes[spans(start, length)] + place.astype(np.uint64) * SECOND)
-                    content = np.add.reduceat(each, np.cumsum(length) - length)
+                    if len(words) >= len(up):
+                        up, down = _powers(2 * len(words))
+                    # The words of a string are the digits of a number, cut out of that of the text.
+                    sums = np.append(np.uint64(0), np.cumsum(hashes * up[:len(hashes)]))
+                    content = scramble((sums[start + windows + WINDOW_WORDS - 1] - sums[start]) * down[start])
                     sizes[-1] = len(start)
                     columns.append((minimiser.view(np.int64), content.view(np.int64), start, windows))
             flat = [np.concatenate(c) for c in zip(*columns, strict=True)] if columns else [np.zeros(0, np.int64)] * 4
@@ -79,15 +95,20 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of each string that must be compared, as hashes."""
     for batch in batches:
-        for key, text, places in zip(*(batch.column(c) for c in ("row_key", "text", "places")), strict=True):
-            mixed = [p for p in places.as_py() if not p["uniform"]]
-            if mixed:
+        for begin in range(0, len(batch), 1000):
+            part = batch.slice(begin, 1000)
+            places = part.column("places")
+            row = np.repeat(np.arange(len(part)), places.value_lengths().to_numpy())
+            minimiser, start, windows, uniform, frequent = (
+                c.to_numpy(zero_copy_only=False) for c in places.flatten().flatten())
+            words, kept = [], np.flatnonzero(~uniform)
+            for text, first, end in zip(part.column("text"), *np.searchsorted(row[kept], [range(len(part)), range(1, len(part) + 1)]), strict=True):
                 hashes = hash_words(text.as_py().split())
-                words = [hashes[p["start"]:p["start"] + p["windows"] + WINDOW_WORDS - 1].tobytes() for p in mixed]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([p["minimiser"] for p in mixed], pa.int64()), pa.array([key.as_py()] * len(mixed), pa.int64()),
-                     pa.array([p["start"] for p in mixed], pa.int32()), pa.array([p["frequent"] for p in mixed], pa.bool_()),
-                     pa.array(words, pa.binary())], ["minimiser", "row_key", "start", "frequent", "words"])
+                words += [hashes[s:e].tobytes() for s, e in zip(
+                    start[kept[first:end]].tolist(), (start + windows + WINDOW_WORDS - 1)[kept[first:end]].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(minimiser[kept]), pa.array(part.column("row_key").to_numpy()[row[kept]]), pa.array(start[kept]),
+                 pa.array(frequent[kept]), pa.array(words, pa.binary())], ["minimiser", "row_key", "start", "frequent", "words"])
 
 
 def _windows(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -129,17 +150,19 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for begin in range(0, len(batch), 1000):
             part = batch.slice(begin, 1000)
+            found = part.column("found")
+            ends = np.append(0, np.cumsum(found.value_lengths().to_numpy()))
+            start, windows = (c.to_numpy() for c in found.flatten().flatten())
             counts, removed, texts = [], [], []
-            for text, found in zip(part.column("text"), part.column("found"), strict=True):
+            for i, text in enumerate(part.column("text")):
                 words = text.as_py().split()
-                change = np.zeros(len(words) + 1, np.int64)
-                for p in found.as_py() or []:
-                    change[p["start"]] += 1
-                    change[p["start"] + p["windows"] + WINDOW_WORDS - 1] -= 1
-                keep = np.flatnonzero(np.cumsum(change[:-1]) == 0)
+                here = slice(ends[i], ends[i + 1])
+                change = np.bincount(start[here], minlength=len(words) + 1)
+                change -= np.bincount(start[here] + windows[here] + WINDOW_WORDS - 1, minlength=len(words) + 1)
+                keep = np.cumsum(change[:-1]) == 0
                 counts.append(len(words))
-                removed.append(len(words) - len(keep))
-                texts.append(b" ".join([words[i] for i in keep]))
+                removed.append(len(words) - int(np.count_nonzero(keep)))
+                texts.append(b" ".join(compress(words, keep.tolist())))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(texts, pa.binary())], ["doc_id", "n_words", "n_removed", "kept"])
@@ -162,9 +185,9 @@ def repeated_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = stored(texts.mapInArrow(_split, "row_key long, doc_id long, n_words long, kept_sha256 string, "
                                    "strings array<struct<minimiser:long,content:long,start:int,windows:int>>"), spark, "strings")
     strings = rows.select("row_key", F.explode("strings").alias("one")).select("row_key", "one.*")
-    buckets = (strings.groupBy("minimiser")
-               .agg(F.count("*").alias("times"), (F.min("content") == F.max("content")).alias("uniform")).where("times > 1")
-               .select("minimiser", "uniform", (F.col("times") > LARGEST_BUCKET).alias("frequent")))
+    buckets = stored(strings.groupBy("minimiser")
+                     .agg(F.count("*").alias("times"), (F.min("content") == F.max("content")).alias("uniform")).where("times > 1")
+                     .select("minimiser", "uniform", (F.col("times") > LARGEST_BUCKET).alias("frequent")), spark, "buckets")
     places = (strings.drop("content").join(buckets, "minimiser").groupBy("row_key")
               .agg(F.collect_list(F.struct("minimiser", "start", "windows", "uniform", "frequent")).alias("places")))
     doubtful = stored(texts.join(places, "row_key"), spark, "doubtful-texts")

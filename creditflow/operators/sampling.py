@@ -7,9 +7,9 @@ is the same on every run and for any partitioning. Different salts make the
 balancing sample, the split and the folds independent of each other.
 
 Finding the n-th lowest hash avoids a global sort: rows are counted per
-3-hex-digit hash prefix (4096 counts, small enough for the driver), whole
-prefixes below the boundary are taken, and only the boundary prefix is
-ordered, as a distributed top-k.
+3-hex-digit hash prefix (4096 counts, small enough for the driver), and the
+prefix that holds the boundary is counted by three more digits, until it has
+at most BOUNDARY_ROWS rows. Only those are ordered.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PREFIX_DIGITS = 3
+HASH_DIGITS = 32
+# Most hashes that are brought to the driver to find the boundary.
+BOUNDARY_ROWS = 10_000
 
 
 def seeded_hash(key, seed: int, salt: str) -> Column:
@@ -25,21 +28,25 @@ def seeded_hash(key, seed: int, salt: str) -> Column:
     return F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(salt), key.cast("string")))
 
 
-def nth_hash(df: DataFrame, hash_col: str, n: int) -> str | None:
-    """The n-th smallest value of `hash_col` (1-based); None when n <= 0."""
-    if n <= 0:
-        return None
-    prefix = F.substring(hash_col, 1, PREFIX_DIGITS)
-    counts = sorted((r[0], r[1]) for r in
-                    df.groupBy(prefix.alias("p")).agg(F.count(F.lit(1))).collect())
-    seen = 0
-    for p, c in counts:
-        if seen + c >= n:
-            k = n - seen
-            rows = (df.where(prefix == p).select(hash_col).orderBy(hash_col).limit(k).collect())
-            return rows[-1][0]
-        seen += c
-    return counts[-1][0] + "g" if counts else None
+def nth_hash(df: DataFrame, hash_col: str, n: int, most: int = BOUNDARY_ROWS) -> str | None:
+    """The n-th smallest value of `hash_col` (1-based); None when n <= 0.
+
+    Above every hash when there are fewer than n rows."""
+    start, left = "", n
+    while left > 0 and len(start) < HASH_DIGITS:
+        inside = df.where(F.col(hash_col).startswith(start))
+        prefix = F.substring(hash_col, 1, len(start) + PREFIX_DIGITS)
+        counts = sorted(tuple(r) for r in inside.groupBy(prefix).agg(F.count(F.lit(1))).collect())
+        for start, size in counts:
+            if size >= left:
+                break
+            left -= size
+        else:
+            return "g" if counts else None
+        if size <= most:
+            rows = df.where(F.col(hash_col).startswith(start)).select(hash_col).orderBy(hash_col).limit(left)
+            return rows.collect()[-1][0]
+    return start or None
 
 
 def lowest(df: DataFrame, n: int, key: str, seed: int, salt: str) -> DataFrame:

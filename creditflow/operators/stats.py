@@ -4,16 +4,16 @@ Profiling many columns one at a time costs one pass (and one shuffle) per
 column. Here the columns are unpivoted into (coluna, value) pairs and every
 statistic is a single grouped aggregate keyed by column name, with map-side
 partial aggregation; the number of jobs does not grow with the number of
-columns. Exact percentiles use Spark's `percentile`, whose partial buffers
-hold counts per distinct value; `approx_quantiles` offers bounded memory for
-high-cardinality continuous columns.
+columns. Exact percentiles count distinct values and find the needed ranks
+through bucket totals, so no task holds all values of a column;
+`approx_quantiles` is the faster choice where a small rank error is fine.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegerType, LongType
 
@@ -57,23 +57,54 @@ def numeric_long(df: DataFrame, columns: list[str], keep=()) -> DataFrame:
     return long.where(F.col("valor").isNotNull())
 
 
+def exact_percentiles(long: DataFrame, points: dict[str, float], by=("coluna",), buckets: int = 1024) -> DataFrame:
+    """Per group: n and the linearly interpolated percentile of each point.
+
+    Equal values are counted first. They fall into equal-width buckets, whose
+    running totals tell which buckets hold a needed rank; values are ordered
+    only within those."""
+    by = list(by)
+    counts = long.groupBy(*by, "valor").agg(F.count(F.lit(1)).alias("vezes"))
+    ends = counts.groupBy(*by).agg(F.sum("vezes").alias("n"), F.min("valor").alias("menor"), F.max("valor").alias("maior"))
+    span = F.col("maior") - F.col("menor")
+    bucket = F.least(F.floor((F.col("valor") - F.col("menor")) / span * buckets), F.lit(buckets - 1))
+    placed = counts.join(ends, by).withColumn("faixa", F.when(span > 0, bucket).otherwise(0))
+
+    def position(p: float) -> Column:
+        return (F.col("n") - 1) * F.lit(float(p))
+
+    def holds(rank: Column, size: str) -> Column:
+        return (rank >= F.col("ate") - F.col(size)) & (rank < F.col("ate"))
+
+    ranks = {(name, side): end(position(p)) for name, p in points.items()
+             for side, end in (("abaixo", F.floor), ("acima", F.ceil))}
+    totals = (placed.groupBy(*by, "faixa", "n").agg(F.sum("vezes").alias("total"))
+              .withColumn("ate", F.sum("total").over(Window.partitionBy(*by).orderBy("faixa"))))
+    needed = F.lit(False)
+    for rank in ranks.values():
+        needed = needed | holds(rank, "total")
+    inside = totals.where(needed).select(*by, "faixa", (F.col("ate") - F.col("total")).alias("antes"))
+    ordered = (placed.join(inside, [*by, "faixa"])
+               .withColumn("ate", F.col("antes") + F.sum("vezes").over(Window.partitionBy(*by, "faixa").orderBy("valor"))))
+    found = ordered.groupBy(*by, "n").agg(*[F.max(F.when(holds(rank, "vezes"), F.col("valor"))).alias(f"{name}_{side}")
+                                            for (name, side), rank in ranks.items()])
+    return found.select(*by, "n", *[
+        (F.col(f"{name}_abaixo") + (F.col(f"{name}_acima") - F.col(f"{name}_abaixo"))
+         * (position(p) - F.floor(position(p)))).alias(name) for name, p in points.items()])
+
+
 def describe(long: DataFrame, by=("coluna",)) -> DataFrame:
     """n, mean, sample deviation, extremes and exact linear percentiles."""
-    pct = F.percentile("valor", F.array(*[F.lit(p) for p in PERCENTILES]))
     agg = (long.groupBy(*by)
-           .agg(F.count("valor").alias("n"), F.avg("valor").alias("media"),
-                F.stddev_samp("valor").alias("desvio"), F.min("valor").alias("minimo"),
-                F.max("valor").alias("maximo"), pct.alias("pct")))
-    return agg.select(*by, "n", "media", "desvio", "minimo",
-                      *[F.col("pct")[i].alias(name) for i, name in enumerate(PCT_NAMES)], "maximo")
+           .agg(F.avg("valor").alias("media"), F.stddev_samp("valor").alias("desvio"),
+                F.min("valor").alias("minimo"), F.max("valor").alias("maximo")))
+    pct = exact_percentiles(long, dict(zip(PCT_NAMES, PERCENTILES)), by)
+    return agg.join(pct, list(by)).select(*by, "n", "media", "desvio", "minimo", *PCT_NAMES, "maximo")
 
 
 def quartiles(long: DataFrame, k: float = 1.5, by=("coluna",)) -> DataFrame:
     """Per group: n, q1, median, q3 and the fences q1 - k*iqr, q3 + k*iqr."""
-    pct = F.percentile("valor", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    q = long.groupBy(*by).agg(F.count("valor").alias("n"), pct.alias("q"))
-    q = q.select(*by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("mediana"),
-                 F.col("q")[2].alias("q3"))
+    q = exact_percentiles(long, {"q1": 0.25, "mediana": 0.5, "q3": 0.75}, by)
     iqr = F.col("q3") - F.col("q1")
     return (q.withColumn("inferior", F.col("q1") - F.lit(k) * iqr)
             .withColumn("superior", F.col("q3") + F.lit(k) * iqr))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditflow.operators.collections import (
@@ -213,6 +213,27 @@ def build_collection_aging_report(t: dict[str, DataFrame], as_of: dt.date = AS_O
         F.sum("valor_total").alias("valor_total"))
 
 
+def build_portfolio_vintage_curve(t: dict[str, DataFrame], as_of: dt.date = AS_OF) -> DataFrame:
+    """Share of each registration month's holders who had fallen overdue after
+    so many months, to compare how fast the months go bad. A holder counts from
+    the first overdue date on or after registration, whatever became of the case."""
+    def month(c) -> F.Column:
+        return F.year(c) * 12 + F.month(c)
+
+    holders = (t["titular"].where(F.col("datacadastro") <= F.lit(as_of))
+               .select(HOLDER, "datacadastro", F.trunc("datacadastro", "month").alias("safra")))
+    late = (t["cobranca"].where(F.col("datainicioatraso") <= F.lit(as_of)).select(HOLDER, "datainicioatraso")
+            .join(holders, HOLDER).where(F.col("datainicioatraso") >= F.col("datacadastro"))
+            .groupBy(HOLDER, "safra").agg(F.min("datainicioatraso").alias("atraso"))
+            .groupBy("safra", (month("atraso") - month("safra")).alias("meses")).agg(F.count(F.lit(1)).alias("novos")))
+    curve = (holders.groupBy("safra").agg(F.count(F.lit(1)).alias("n_titulares"))
+             .withColumn("meses", F.explode(F.sequence(F.lit(0), month(F.lit(as_of)) - month("safra")))))
+    so_far = F.sum("novos").over(Window.partitionBy("safra").orderBy("meses"))
+    return (curve.join(late, ["safra", "meses"], "left").withColumn("n_em_atraso", F.coalesce(so_far, F.lit(0)))
+            .select("safra", "meses", "n_titulares", "n_em_atraso",
+                    (F.col("n_em_atraso") / F.col("n_titulares")).alias("taxa")))
+
+
 def one_row_per_holder(fpd: DataFrame, good: DataFrame) -> DataFrame:
     """Defaulters keep their earliest overdue date then lowest limit; the
     others their lowest limit (nulls last in both)."""
@@ -243,6 +264,11 @@ def build_labelled_base(t: dict[str, DataFrame], proposals: DataFrame) -> DataFr
 
 # ---------------------------------------------------------------- jobs
 
+def portfolio_vintage_curve_job(spark: SparkSession, root: str) -> DataFrame:
+    """Overdue share of each registration month by months since registration."""
+    return build_portfolio_vintage_curve(load_tables(spark, root, ["titular", "cobranca"]))
+
+
 def customer_master_job(spark: SparkSession, root: str) -> DataFrame:
     """Decoded customer master shared by the cohort jobs."""
     return build_customer_master(load_tables(spark, root))
@@ -483,3 +509,17 @@ FROM c LEFT JOIN s ON s.idclientetitularpessoafisica = c.idclientetitularpessoaf
 LEFT JOIN (SELECT DISTINCT id, descricao FROM dominio WHERE tabela = 'LOJA') n ON n.id = s.idlojacadastro
 GROUP BY 1, 2, 3
 """
+
+PORTFOLIO_VINTAGE_CURVE_SQL = """
+WITH h AS (SELECT idclientetitularpessoafisica AS id, datacadastro, CAST(date_trunc('month', datacadastro) AS DATE) AS safra
+           FROM titular WHERE datacadastro <= DATE '2018-11-24'),
+late AS (SELECT h.id, h.safra, min(c.datainicioatraso) AS atraso
+         FROM h JOIN cobranca c ON c.idclientetitularpessoafisica = h.id
+         WHERE c.datainicioatraso BETWEEN h.datacadastro AND DATE '2018-11-24' GROUP BY 1, 2),
+s AS (SELECT safra, count(*) AS n_titulares FROM h GROUP BY 1),
+g AS (SELECT safra, n_titulares, unnest(range(0, datediff('month', safra, DATE '2018-11-24') + 1)) AS meses FROM s)
+SELECT g.safra, CAST(g.meses AS INTEGER) AS meses, g.n_titulares, count(late.id) AS n_em_atraso,
+       count(late.id) / g.n_titulares AS taxa
+FROM g LEFT JOIN late ON late.safra = g.safra AND datediff('month', late.safra, late.atraso) <= g.meses
+GROUP BY 1, 2, 3
+"""

@@ -8,7 +8,7 @@ store code to a store id through the branch crosswalk, counts applicants per
 store and hour, archives the enriched proposals as one delimited file per
 hour, and accumulates the counts in a daily counter upserted by addition.
 
-Shuffles: one on response id (dropping repeated landings), one on operation
+Shuffles: one on operation
 code (first listing per proposal, then the listing/variables join reuses that
 partitioning), one on (hour, applicant) and one on (hour, store). The
 crosswalk and store lookup are fixed-size and broadcast after a size check.
@@ -46,11 +46,11 @@ def load_intake_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 # ---------------------------------------------------------------- builders
 
 def parsed_listing(t) -> DataFrame:
-    return R.parse_body(R.distinct_responses(t["propostas_cabecalho"]), R.LISTING_SCHEMA)
+    return R.parse_body(t["propostas_cabecalho"], R.LISTING_SCHEMA)
 
 
 def parsed_variables(t) -> DataFrame:
-    return R.parse_body(R.distinct_responses(t["propostas_variaveis"]), R.VARIABLES_SCHEMA)
+    return R.parse_body(t["propostas_variaveis"], R.VARIABLES_SCHEMA)
 
 
 def build_listing(t) -> DataFrame:
@@ -171,6 +171,19 @@ def build_intake_policy_mix(t) -> DataFrame:
                     (F.col("n_propostas") / F.col("_total")).alias("participacao")))
 
 
+def build_store_approval_rate(t, policy: str = COUNTED_POLICY) -> DataFrame:
+    """Approved share of the policy's proposals per store and day, at any hour,
+    to spot stores whose applicants are declined more often. Proposals without
+    a decision stay in the total."""
+    rows = build_enriched_proposals(t).where((F.col("nomepolitica") == policy) & F.col("instante").isNotNull())
+    stores = bounded_broadcast(store_map(t).select("codigoloja", "id_loja").distinct())
+    return (rows.join(stores, "codigoloja").groupBy(F.to_date("instante").alias("dia"), "id_loja")
+            .agg(F.count(F.lit(1)).alias("n_propostas"),
+                 F.count(F.when(F.col("resultado") == "APROVADO", 1)).alias("n_aprovadas"),
+                 F.count(F.when(F.col("resultado") == "REPROVADO", 1)).alias("n_reprovadas"))
+            .withColumn("taxa_aprovacao", F.col("n_aprovadas") / F.col("n_propostas")))
+
+
 def build_unmapped_codes(t) -> DataFrame:
     first = first_proposal_per_hour(build_enriched_proposals(t))
     lost = first.join(store_map(t).select("codigoloja"), "codigoloja", "left_anti")
@@ -269,6 +282,11 @@ def intake_policy_mix_job(spark: SparkSession, root: str) -> DataFrame:
     return build_intake_policy_mix(load_intake_tables(spark, root))
 
 
+def store_approval_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approved share of proposals per store and day."""
+    return build_store_approval_rate(load_intake_tables(spark, root))
+
+
 def daily_counter_merge_job(spark: SparkSession, root: str) -> DataFrame:
     return build_daily_counter_merge(load_intake_tables(spark, root))
 
@@ -455,6 +473,16 @@ LEFT JOIN d p ON p.id_loja = d.id_loja AND p.dt_carga = d.dt_carga - INTERVAL 1
 LEFT JOIN (SELECT DISTINCT id, descricao FROM dominio WHERE tabela = 'LOJA') n ON n.id = d.id_loja
 """
 
+STORE_APPROVAL_RATE_SQL = f"""
+SELECT CAST(e.instante AS DATE) AS dia, m.id_loja, count(*) AS n_propostas,
+       count(*) FILTER (WHERE e.resultado = 'APROVADO') AS n_aprovadas,
+       count(*) FILTER (WHERE e.resultado = 'REPROVADO') AS n_reprovadas,
+       count(*) FILTER (WHERE e.resultado = 'APROVADO') / count(*) AS taxa_aprovacao
+FROM {_ENRICHED_SQL} e JOIN (SELECT DISTINCT codigoloja, id_loja FROM {_STORE_MAP_SQL}) m USING (codigoloja)
+WHERE e.nomepolitica = 'CARTAO_P1' AND e.instante IS NOT NULL
+GROUP BY 1, 2
+"""
+
 INTAKE_POLICY_MIX_SQL = f"""
 WITH c AS (SELECT date_trunc('hour', instante) AS hora, nomepolitica, resultado, count(*) AS n_propostas
            FROM {_LISTING_SQL} GROUP BY 1, 2, 3)

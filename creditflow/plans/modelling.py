@@ -14,6 +14,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
                                        LogisticRegression, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
@@ -23,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditflow.functions import boosting as B
 from creditflow.functions import kernels as K
 from creditflow.operators import features as FT
 from creditflow.operators import metrics as M
@@ -41,8 +43,12 @@ SVM_C = 1.0
 # Random Fourier features approximating the Gaussian kernel of the SVM.
 RFF_COMPONENTS = 512
 TEST_SHARE = 0.3
-# Rows per partition of the cached training tables.
-ROWS_PER_PARTITION = 200_000
+# Session setting for the partitions of the training tables, whatever their size,
+# and its default. On a cluster, set it to about the number of cores.
+PARTITIONS_SETTING = "spark.creditflow.trainingPartitions"
+TRAINING_PARTITIONS = "4"
+# Most training rows that the boosting search learns from.
+SEARCH_ROWS = 20_000
 
 
 @dataclass
@@ -103,9 +109,9 @@ def prepared_split(spark: SparkSession, root: str, base: DataFrame, split: DataF
 
 
 def fit_segments(train_raw: DataFrame, k: int = K_SEGMENTS, seed: int = SEED):
-    """K-means on the unscaled training vectors, run to an exact fixed point
-    (tolerance 0), with segments labelled by increasing centroid norm."""
-    km = KMeans(k=k, seed=seed, maxIter=1000, tol=0.0, featuresCol="raw",
+    """K-means on the unscaled training vectors, run until no centroid moves by
+    more than rounding, with segments labelled by increasing centroid norm."""
+    km = KMeans(k=k, seed=seed, maxIter=1000, tol=1e-6, featuresCol="raw",
                 predictionCol="_center").fit(train_raw)
     norms = [float(np.linalg.norm(c)) for c in km.clusterCenters()]
     order = sorted(range(len(norms)), key=lambda i: (norms[i], i))
@@ -188,11 +194,13 @@ def _prob(df: DataFrame) -> DataFrame:
                          F.col("prediction").cast("int")).alias("previsao"))
 
 
-def training_partitions(n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
-    """Partitions for a training table: enough to spread large tables over
-    the cluster, few enough that small ones are not dominated by per-task
-    overhead across the many jobs an iterative fit runs."""
-    return max(1, -(-n_rows // rows_per_partition))
+def spread_training_rows(df: DataFrame) -> DataFrame:
+    """Rows dealt out by key to the set number of partitions, in key order.
+
+    Forest bagging depends on the partitions, so neither their number nor
+    their content may follow from the table's size or earlier steps."""
+    parts = int(df.sparkSession.conf.get(PARTITIONS_SETTING, TRAINING_PARTITIONS))
+    return df.repartition(parts, KEY).sortWithinPartitions(KEY)
 
 
 def fit_forest(train: DataFrame, spec: ModelSpec, features: str = "features"):
@@ -234,7 +242,7 @@ def train_forest_and_select(spark: SparkSession, root: str, spec: ModelSpec | No
     imp = importances(forest, state.names)
     selected = [i for i, (_, v) in enumerate(imp) if v >= IMPORTANCE_THRESHOLD]
     feats = select_features(feats, selected)
-    feats = feats.repartition(training_partitions(feats.count())).cache()
+    feats = spread_training_rows(feats).cache()
     return TrainedModels(feats, state, forest, imp, selected)
 
 
@@ -331,18 +339,30 @@ def importance_selection_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importancia double")
 
 
+def customer_segments(prepared: DataFrame, split: DataFrame) -> DataFrame:
+    """id_linha, conjunto and cluster of the split rows, by the vectors of the
+    feature matrix; the centroids come from the training rows."""
+    onehot = FT.fit_one_hot(prepared, P.CATEGORICAL_INPUTS)
+    raw = (FT.raw_vectors(prepared, onehot, P.NUMERIC_INPUTS, P.CATEGORICAL_INPUTS, out="raw").select(KEY, "raw")
+           .join(split.select(KEY, "conjunto"), KEY))
+    km, label_of = fit_segments(raw.where(F.col("conjunto") == "treino"))
+    return assign_segments(raw, km, label_of).select(KEY, "conjunto", "cluster")
+
+
 def kmeans_segments_job(spark: SparkSession, root: str) -> DataFrame:
-    _, _, seg = build_features(spark, root)
-    return seg.select(KEY, "conjunto", "cluster")
+    _, split = modelling_rows(spark, root)
+    return customer_segments(_prepared(spark, root), split)
 
 
 def box_stats_by_cluster_job(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot numbers of the prepared values in each customer segment."""
     from creditflow.operators.stats import unpivot
     from creditflow.plans.profiling import box_numbers
-    feats, _, _ = build_features(spark, root)
+    _, split = modelling_rows(spark, root)
+    prepared = _prepared(spark, root)
+    rows = prepared.join(customer_segments(prepared, split).select(KEY, "cluster"), KEY)
     cols = ["limite", "score_bv", "tempoempregado", "tempomoradiaanos"]
-    long = unpivot(feats, cols, lambda c: F.col(f"orig_{c}"), keep=("cluster",)) \
-        .where(F.col("valor").isNotNull())
+    long = unpivot(rows, cols, lambda c: F.col(c), keep=("cluster",)).where(F.col("valor").isNotNull())
     return box_numbers(long, by=("cluster", "coluna"))
 
 
@@ -513,17 +533,47 @@ def _fold_accuracy(kind, tm, spec, params, train, held) -> float:
     return float(row[0])
 
 
+def boosting_search(spark: SparkSession, train: DataFrame, grid: list, k: int) -> list[tuple[str, int, float]]:
+    """Fold accuracies (setting, fold, accuracy) of all boosting settings.
+
+    Settings that differ only in the number of trees share one fit, and each
+    fit is one task on at most SEARCH_ROWS rows, the same for all."""
+    sample = SM.stratified_folds(SM.lowest(train, SEARCH_ROWS, KEY, SEED, "search"), LABEL, KEY, k, SEED, "fold")
+    rows = sample.select(KEY, LABEL, "fold", vector_to_array("selected").alias("x")).toPandas().sort_values(KEY)
+    bins, label, fold = B.binned(np.stack(rows["x"])), rows[LABEL].to_numpy(), rows["fold"].to_numpy()
+    rounds = sorted({p["rounds"] for _, p in grid})
+    shared = ["depth", "min_node", "rate", "subsample"]
+    models = sorted({tuple(p[c] for c in shared) for _, p in grid})
+    tasks = spark.createDataFrame([(*m, f) for m in models for f in range(k)],
+                                  "depth int, min_node int, rate double, subsample double, fold int")
+
+    def fit(batches):
+        for batch in batches:
+            for m in batch.itertuples(index=False):
+                found = B.boosted_accuracies(bins, label, fold == m.fold, rounds, m.depth, m.min_node, m.rate,
+                                             m.subsample, SEED)
+                yield pd.DataFrame([(*m, r, a) for r, a in zip(rounds, found)],
+                                   columns=[*batch.columns, "rounds", "accuracy"])
+
+    found = tasks.repartition(len(models) * k).mapInPandas(
+        fit, "depth int, min_node int, rate double, subsample double, fold int, rounds int, accuracy double").collect()
+    names = {(*(p[c] for c in shared), p["rounds"]): name for name, p in grid}
+    return [(names[(*(r[c] for c in shared), r["rounds"])], r["fold"], r["accuracy"]) for r in found]
+
+
 def grid_search(spark: SparkSession, root: str, search: str, parallelism: int = 8,
                 tm: TrainedModels | None = None) -> DataFrame:
     """Stratified k-fold accuracy of every setting on the training rows, then
-    a refit of the best setting on all of them. Fits run concurrently from a
-    thread pool; each is itself a distributed job."""
+    a refit of the best setting on all of them, which is saved. Fits run
+    concurrently from a thread pool, each itself a distributed job; those of
+    boosting are tasks of one job."""
     from concurrent.futures import ThreadPoolExecutor
+    from creditflow.session import work_dir
     kind, grid, k = SEARCHES[search]
     spec = ModelSpec()
     tm = tm or train_forest_and_select(spark, root, spec)
-    train = SM.stratified_folds(tm.feats.where(F.col("conjunto") == "treino"), LABEL, KEY, k,
-                                SEED, "fold").cache()
+    rows = tm.feats.where(F.col("conjunto") == "treino")
+    train = spread_training_rows(SM.stratified_folds(rows, LABEL, KEY, k, SEED, "fold")).cache()
     tasks = [(name, params, f) for name, params in grid for f in range(k)]
 
     def run(task):
@@ -531,15 +581,20 @@ def grid_search(spark: SparkSession, root: str, search: str, parallelism: int =
         return name, f, _fold_accuracy(kind, tm, spec, params, train.where(F.col("fold") != f),
                                        train.where(F.col("fold") == f))
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, tasks))
+    if kind == "gbt":
+        results = boosting_search(spark, rows, grid, k)
+    else:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            results = list(pool.map(run, tasks))
+    train.unpersist()
     rows = []
     for name, _ in grid:
         accs = [a for n, _, a in results if n == name]
         mean = float(np.mean(accs))
         rows.append((name, mean, float(np.std(accs))))
     best = max(range(len(rows)), key=lambda i: (rows[i][1], -i))
-    fit_model(kind, tm, spec, params=grid[best][1])
+    model = fit_model(kind, tm, spec, params=grid[best][1])
+    (model[1] if kind == "svm" else model).save(f"{work_dir(spark, 'grid_search')}/{kind}")
     return spark.createDataFrame([(n, m, s, i == best) for i, (n, m, s) in enumerate(rows)],
                                  "parametros string, media double, desvio double, melhor boolean")
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from creditflow.functions.text import parse_decimal_comma
 from creditflow.operators import stats as S
-from creditflow.sources.tables import read_table
+from creditflow.sources.tables import read_table, table_path
 
 # Free-text, identifier, date-like and number-like text columns left out of
 # the categorical profiles.
@@ -156,10 +156,9 @@ def box_stats_job(spark: SparkSession, root: str) -> DataFrame:
 
 def histogram_job(spark: SparkSession, root: str) -> DataFrame:
     long = outlier_long(_base(spark, root))
-    pct = F.percentile("valor", F.array(F.lit(0.25), F.lit(0.75)))
-    st = long.groupBy("coluna").agg(F.count("valor").alias("n"), F.min("valor").alias("a"),
-                                    F.max("valor").alias("b"), pct.alias("q"))
-    w = F.lit(2.0) * (F.col("q")[1] - F.col("q")[0]) / F.pow(F.col("n").cast("double"), F.lit(1.0 / 3))
+    st = (long.groupBy("coluna").agg(F.min("valor").alias("a"), F.max("valor").alias("b"))
+          .join(S.exact_percentiles(long, {"q1": 0.25, "q3": 0.75}), "coluna"))
+    w = F.lit(2.0) * (F.col("q3") - F.col("q1")) / F.pow(F.col("n").cast("double"), F.lit(1.0 / 3))
     m = (F.when((w <= 0) | (F.col("a") == F.col("b")), F.lit(1))
          .otherwise(F.least(F.lit(MAX_BINS), F.greatest(F.lit(1), F.ceil((F.col("b") - F.col("a")) / w)
                                                          .cast("int")))))
@@ -212,7 +211,8 @@ def label_counts_by_level_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_roles_job(spark: SparkSession, root: str) -> DataFrame:
-    df = _base(spark, root)
+    """Role of every column that the stored extract has, by its stored type."""
+    df = spark.read.parquet(table_path(root, "base_analitica"))
     numeric = set(S.numeric_columns(df))
     rows = [(f.name, f.dataType.simpleString(),
              ROLE_OVERRIDES.get(f.name, "quantitativo" if f.name in numeric else "qualitativo"))

@@ -26,6 +26,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creditflow.sources.tables import read_state
+
 COUNTER_DDL = ("id bigint, loja_id bigint, dt_carga date, qnd_cpf_consultados bigint, "
                "create_date timestamp, update_date timestamp")
 HOURLY_DDL = "hora timestamp, id_loja bigint, qtd_cpf bigint"
@@ -93,11 +95,7 @@ class DailyCounterStore:
         return f"{self.root}/v{version:08d}/{table}"
 
     def live_version(self) -> int:
-        try:
-            log = self.spark.read.schema("version bigint, committed_at timestamp").parquet(
-                self._commits_path())
-        except Exception:
-            return 0
+        log = read_state(self.spark, self._commits_path(), "version bigint, committed_at timestamp")
         row = log.agg(F.max("version")).first()
         return int(row[0]) if row and row[0] is not None else 0
 
@@ -114,10 +112,7 @@ class DailyCounterStore:
         return self._read("hourly", HOURLY_DDL)
 
     def staging(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(STAGING_DDL).parquet(f"{self.root}/staging")
-        except Exception:
-            return self.spark.createDataFrame([], STAGING_DDL)
+        return read_state(self.spark, f"{self.root}/staging", STAGING_DDL)
 
     def seed(self, counter: DataFrame, hourly: DataFrame) -> None:
         """Start the store from an existing counter and its applied hours."""

@@ -3,9 +3,11 @@ hourly proposal archive and of the analysis extract."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 CSV_OPTIONS = {
     "sep": ";",
@@ -35,7 +37,8 @@ def _options(writer_or_reader, extra=None):
 def write_delimited(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write `df` as ';' text with a header line; nulls are written as \\N
     and empty text as "", so the two stay apart on re-read."""
-    writer = _options(df.write.mode("errorifexists"))
+    # A record limit of the session would cut a partition's file in two.
+    writer = _options(df.write.mode("errorifexists"), {"maxRecordsPerFile": "0"} if partition_by else None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -59,8 +62,10 @@ def write_hourly_files(rows: DataFrame, out: str) -> DataFrame:
     part file of each partition folder is then renamed to `out/<arquivo>`.
     The shuffle has an explicit partition count (the session's shuffle
     partitions): left to adaptive execution, the small archive would be
-    coalesced into one task that opens every file in turn.
-    Returns one row per file: hora, arquivo, n_linhas (data lines).
+    coalesced into one task that opens every file in turn. A file in several
+    parts is an error, never left out.
+    Returns one row per file: hora, arquivo, n_linhas (data lines), counted
+    in the written files.
     """
     spark = rows.sparkSession
     staging = f"{out}/_staging"
@@ -74,9 +79,19 @@ def write_hourly_files(rows: DataFrame, out: str) -> DataFrame:
     for status in fs.globStatus(hpath(f"{staging}/arquivo=*/part-*")) or []:
         part = status.getPath()
         by_file.setdefault(part.getParent().getName()[len("arquivo="):], []).append(part)
-    for name, parts in by_file.items():
-        if len(parts) == 1:
-            fs.rename(parts[0], hpath(f"{out}/{name}"))
-    counts = rows.groupBy("arquivo").agg(F.count(F.lit(1)).alias("n_linhas"))
+    if split := sorted(name for name, parts in by_file.items() if len(parts) > 1):
+        raise RuntimeError(f"{len(split)} files were written in several parts, the first is {split[0]}")
+
+    def publish(name: str) -> None:
+        if not fs.rename(by_file[name][0], hpath(f"{out}/{name}")):
+            raise RuntimeError(f"{name} could not be moved to {out}")
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(publish, by_file))
+    text = StructType([StructField(f.name, f.dataType) for f in rows.schema.fields if f.name != "arquivo"])
+    if not by_file:
+        return spark.createDataFrame([], "hora timestamp, arquivo string, n_linhas bigint")
+    counts = (read_delimited(spark, out, text).groupBy(F.col("_metadata.file_name").alias("arquivo"))
+              .agg(F.count(F.lit(1)).alias("n_linhas")))
     hour_text = F.regexp_extract("arquivo", r"(\d{8}_\d{2})", 1)
     return counts.select(F.to_timestamp(hour_text, "yyyyMMdd_HH").alias("hora"), "arquivo", "n_linhas")

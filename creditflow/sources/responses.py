@@ -3,8 +3,9 @@
 The service is polled hourly for the proposals of the previous clock hour
 (the listing) and then, 20 proposals at a time, for each proposal's input
 variables. Each response lands as one row holding its JSON body. These
-readers parse the bodies with declared schemas, drop repeated landings of
-the same response, and split off failed responses for quarantine.
+readers parse the bodies with declared schemas where they lie, so only the few
+needed fields are exchanged, drop repeated landings of the same response, and
+split off failed responses for quarantine.
 """
 
 from __future__ import annotations
@@ -41,15 +42,6 @@ CPF_VARIABLE = "PROP_CPF_TITULAR"
 STORE_VARIABLE = "PROP_COD_LOJA"
 
 
-def distinct_responses(df: DataFrame) -> DataFrame:
-    """One row per response id, with its earliest landing time.
-
-    Rows sharing an id are copies of one landed response."""
-    return (df.groupBy("id_resposta")
-            .agg(F.min("recebido_em").alias("recebido_em"),
-                 F.min_by("corpo", "recebido_em").alias("corpo")))
-
-
 def parse_body(df: DataFrame, schema: StructType) -> DataFrame:
     """Adds `j`, the parsed body, and `ok`: parsed, no error, a proposal list."""
     j = F.from_json("corpo", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
@@ -61,16 +53,21 @@ def parse_body(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def rejects(df: DataFrame, origem: str) -> DataFrame:
-    """Failed responses of one parsed table: unreadable, errors, no list."""
+    """Failed responses of one parsed table: unreadable, errors, no list.
+
+    Rows sharing an id are copies of one response; its earliest landing counts."""
     return (df.where(~F.col("ok"))
-            .select(F.lit(origem).alias("origem"), "id_resposta", "recebido_em",
-                    F.when(F.col("readable"), F.col("j.errorMessage")).alias("errormessage")))
+            .select("id_resposta", "recebido_em",
+                    F.when(F.col("readable"), F.col("j.errorMessage")).alias("errormessage"))
+            .groupBy("id_resposta").agg(F.min("recebido_em").alias("recebido_em"),
+                                        F.min_by("errormessage", "recebido_em").alias("errormessage"))
+            .select(F.lit(origem).alias("origem"), "id_resposta", "recebido_em", "errormessage"))
 
 
 def _first_by_landing(items: DataFrame, value: Column) -> DataFrame:
     """One row per operation code: the item from the earliest-landed
     response, then lowest response id, then first position in its list.
-    A hash aggregate with map-side partial min, so a repeated code never
+    The minimum is taken before rows are exchanged, so a repeated code never
     gathers in one task."""
     order = F.struct("recebido_em", "id_resposta", "pos")
     return (items.where(F.col("codigooperacao").isNotNull())

@@ -6,6 +6,7 @@ file fails loudly instead of silently changing types downstream.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -93,6 +94,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(root, name))
 
 
+def read_state(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """Parquet rows under `path`; none if it does not exist yet. Any other
+    failure is raised, so that it never looks like an empty history."""
+    try:
+        return spark.read.schema(ddl).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ddl)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
     """Broadcast hint for a lookup side, only after checking its row count.
 
@@ -102,11 +114,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFra
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def lookup(spark: SparkSession, root: str, tabela: str) -> DataFrame:
-    """(id, descricao) of one `dominio` lookup, one row per id."""
-    dom = read_table(spark, root, "dominio")
-    return (dom.where(F.col("tabela") == tabela)
-            .select("id", "descricao")
-            .dropDuplicates(["id"]))

@@ -36,7 +36,7 @@ from creditflow.functions.timefmt import parse_service_ts
 from creditflow.plans.intake import enrich, first_proposal_per_hour, hourly_store_counts, store_map
 from creditflow.sources import responses as R
 from creditflow.sources.counter import DailyCounterStore
-from creditflow.sources.tables import read_table, schema_of
+from creditflow.sources.tables import read_state, read_table, schema_of
 
 LISTING_ITEMS_DDL = ("codigooperacao string, codigoproposta string, instante_txt string, "
                      "instantefim_txt string, nomepolitica string, resultado string, "
@@ -64,10 +64,7 @@ class IntakeStream:
 
     # ------------------------------------------------------------ state tables
     def _read(self, name: str, ddl: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(ddl).parquet(f"{self.state}/{name}")
-        except Exception:
-            return self.spark.createDataFrame([], ddl)
+        return read_state(self.spark, f"{self.state}/{name}", ddl)
 
     def listing_items(self) -> DataFrame:
         return self._read("listing_items", LISTING_ITEMS_DDL)
@@ -76,16 +73,16 @@ class IntakeStream:
         return self._read("variable_items", VARIABLE_ITEMS_DDL)
 
     def rejects(self) -> DataFrame:
+        """Failed responses; those of a replayed micro-batch count once."""
         return self._read("rejects", "origem string, id_resposta bigint, recebido_em timestamp, "
-                                     "errormessage string, epoch bigint")
+                                     "errormessage string, epoch bigint").distinct()
 
-    def committed(self) -> set[int]:
-        log = self._read("_epochs", "epoch bigint")
-        return {r[0] for r in log.collect()}
+    def committed(self, epoch: int) -> bool:
+        return not self._read("_epochs", "epoch bigint").where(F.col("epoch") == epoch).isEmpty()
 
     # ------------------------------------------------------------ one micro-batch
     def process(self, batch: DataFrame, epoch: int) -> None:
-        if epoch in self.committed():
+        if self.committed(epoch):
             return
         spark = self.spark
         batch = batch.cache()

@@ -9,7 +9,7 @@ from oracle import check_against_sql
 SQL_CHECKED = ["customer_master", "fpd_cohort", "good_standing_cohort", "never_paid_report",
                "never_paid_holders", "holders_without_collections", "case_entry_totals",
                "limit_duplicates_audit", "holder_payment_profile", "cohort_size_by_month",
-               "collection_aging_report"]
+               "collection_aging_report", "portfolio_vintage_curve"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)

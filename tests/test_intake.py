@@ -13,7 +13,7 @@ from oracle import check_against_sql
 SQL_CHECKED = ["proposal_listing_flatten", "proposal_variables_extract", "proposal_enrichment_join",
                "intake_response_rejects", "first_proposal_per_hour", "store_resolution",
                "hourly_store_applicants", "intake_unmapped_codes", "daily_counter_merge",
-               "store_daily_intake_report", "intake_policy_mix"]
+               "store_daily_intake_report", "intake_policy_mix", "store_approval_rate"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
@@ -122,6 +122,23 @@ def test_hourly_files_round_trip(spark, sf_small):
     assert header == "codigoOperacao;codigoProposta;instante;instanteFim;nomePolitica;resultado;CPFTitular;codigoLoja"
 
 
+def test_no_hour_is_lost_under_a_record_limit(spark, sf_small):
+    out = work_dir(spark, "record_limit_test")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 1)
+    try:
+        listed = {r["arquivo"]: r["n_linhas"] for r in I.hourly_proposal_files_job(spark, sf_small, out).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    enriched = I.build_enriched_proposals(I.load_intake_tables(spark, sf_small)).where("instante is not null")
+    want = {r[0]: r[1] for r in enriched.groupBy(I.file_name_of_hour(F.col("instante"))).count().collect()}
+    assert listed == want and max(want.values()) > 1
+
+
+def test_response_bodies_are_not_exchanged(spark, sf_small):
+    plan = I.hourly_store_applicants_job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "min_by(corpo" not in plan
+
+
 def test_first_proposal_keeps_its_null_store(spark):
     # Made-up proposals: the applicant's first proposal of the hour has no store code.
     ts = dt.datetime

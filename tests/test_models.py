@@ -105,3 +105,35 @@ def test_feature_matrix_width_and_one_hot_agree(spark, sf_small):
     got = [i - len(P.NUMERIC_INPUTS) for i, v in enumerate(row["features"])
            if i >= len(P.NUMERIC_INPUTS) and v == 1.0]
     assert got == ones
+
+
+def test_training_partitions_follow_the_setting_alone(spark):
+    for rows in (10, 5000):
+        df = spark.range(rows).withColumnRenamed("id", MD.KEY)
+        assert MD.spread_training_rows(df).rdd.getNumPartitions() == int(MD.TRAINING_PARTITIONS)
+
+
+def test_boosting_learns_and_shorter_models_are_prefixes():
+    from creditflow.functions import boosting as B
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(600, 4))
+    label = ((x[:, 0] > 0) ^ (x[:, 1] > 0)).astype(int)
+    held = np.arange(600) % 5 == 0
+    long = B.boosted_accuracies(B.binned(x), label, held, [10, 60], 3, 2, 0.1, 0.5, 42)
+    assert B.boosted_accuracies(B.binned(x), label, held, [10], 3, 2, 0.1, 0.5, 42) == long[:1]
+    assert long[1] > 0.85
+
+
+def test_boosting_search_covers_the_grid(spark, trained):
+    rows = MD.grid_search(spark, "", "gbt", tm=trained).collect()
+    assert len({r["parametros"] for r in rows}) == len(rows) == 48
+    assert sum(r["melhor"] for r in rows) == 1
+    assert max(r["media"] for r in rows) == next(r["media"] for r in rows if r["melhor"]) > 0.6
+
+
+def test_segment_boxes_use_prepared_values(spark, sf_small):
+    segments = {r["id_linha"]: r["cluster"] for r in MD.kmeans_segments_job(spark, sf_small).collect()}
+    prepared = {r["id_linha"]: r["score_bv"] for r in P.prepare(spark, sf_small)[0].collect()}
+    for r in MD.box_stats_by_cluster_job(spark, sf_small).where("coluna = 'score_bv'").collect():
+        values = [prepared[i] for i, c in segments.items() if c == r["cluster"]]
+        assert r["n"] == len(values) and r["q1"] == pytest.approx(np.percentile(values, 25))

@@ -112,3 +112,20 @@ def test_correlation_matches_brute_force_with_gaps(spark):
             assert (gr is None) == (r is None)
             if r is not None:
                 assert abs(gr - r) < 1e-12
+
+
+def test_percentiles_match_numpy_with_outliers_and_few_buckets(spark):
+    rng = np.random.default_rng(3)
+    groups = {"a": [*rng.normal(size=200).round(1), 1e9], "b": [5.0] * 7, "c": [1.0, 2.0], "d": [4.0]}
+    df = spark.createDataFrame([(k, float(x)) for k, xs in groups.items() for x in xs], "coluna string, valor double")
+    points = {"p0": 0.0, "p10": 0.1, "p50": 0.5, "p99": 0.99, "p100": 1.0}
+    for row in S.exact_percentiles(df, points, buckets=4).collect():
+        assert row["n"] == len(groups[row["coluna"]])
+        for name, p in points.items():
+            assert row[name] == pytest.approx(np.percentile(groups[row["coluna"]], p * 100))
+
+
+def test_column_roles_follow_the_stored_file(spark, tmp_path):
+    spark.createDataFrame([(1, 2.0)], "id_linha bigint, coluna_nova double").write.parquet(f"{tmp_path}/base_analitica.parquet")
+    roles = [tuple(r) for r in PR.column_roles_job(spark, str(tmp_path)).collect()]
+    assert sorted(roles) == [("coluna_nova", "double", "quantitativo"), ("id_linha", "bigint", "identificador")]

@@ -35,6 +35,14 @@ def test_split_sizes_and_independence_of_partitioning(spark):
     assert a.count() == 103
 
 
+def test_boundary_is_found_through_longer_prefixes(spark):
+    df = _rows(spark, 300, 0).withColumn("h", SM.seeded_hash("id_linha", 1, "x"))
+    ordered = sorted(r["h"] for r in df.collect())
+    for n in (1, 150, 300):
+        assert SM.nth_hash(df, "h", n, most=0) == SM.nth_hash(df, "h", n) == ordered[n - 1]
+    assert SM.nth_hash(df, "h", 301) > ordered[-1] and SM.nth_hash(df, "h", 0) is None
+
+
 def test_stratified_folds(spark):
     df = _rows(spark, 31, 44)
     folds = SM.stratified_folds(df, "flg_naopagou", "id_linha", 5)

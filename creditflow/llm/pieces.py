@@ -24,7 +24,7 @@ SPACE = "▁"
 # Symbols of characters that are no piece themselves start here.
 CHARACTERS = 1 << 21
 NONE = np.iinfo(np.int32).max
-BLOCK_CHARACTERS = 2_000_000
+BLOCK_CHARACTERS = 500_000
 
 
 @dataclass(frozen=True)

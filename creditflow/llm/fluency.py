@@ -42,24 +42,62 @@ def _padded(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
 
 def _keys(codes: np.ndarray, ends: np.ndarray, size: int, level: int) -> np.ndarray:
     """Hash of the `size` characters up to each end; `level` tells tables apart."""
-    key = np.full(len(ends), level, np.uint64)
-    for back in range(size - 1, -1, -1):
-        key = (key + codes[ends - back] + np.uint64(1)) * MIX
-    return scramble(key)
+    first = ends - size + 1
+    few = 4 * len(ends) < len(codes)  # else it is faster to hash all places in order
+    count = len(ends) if few else len(codes) - size + 1
+    key = np.full(count, level, np.uint64)
+    for start in range(size):
+        key += codes[first + start] if few else codes[start:start + count]
+        key += np.uint64(1)
+        key *= MIX
+    return scramble(key if few else key[first])
 
 
 def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
 
 
+def _gram_counts(codes: np.ndarray, ends: np.ndarray) -> Iterator[tuple[list[str], np.ndarray]]:
+    """Different grams up to the given ends, and how often each occurs.
+
+    A gram is one number in the base of the alphabet's size. Where that would
+    not fit 64 bits, each half of the ends is counted with its own alphabet.
+    """
+    if not len(ends):
+        return
+    used = codes[ends[0] - ORDER + 1:ends[-1] + 1].astype(np.int64)
+    seen = np.zeros(int(used.max()) + 1, bool)
+    seen[used] = True
+    alphabet = np.flatnonzero(seen)
+    base = len(alphabet)
+    if base ** ORDER >= 1 << 64:
+        half = len(ends) // 2
+        yield from _gram_counts(codes, ends[:half])
+        yield from _gram_counts(codes, ends[half:])
+        return
+    digits = (np.cumsum(seen) - 1).astype(np.uint64)[used]
+    count = len(digits) - ORDER + 1
+    number = np.zeros(count, np.uint64)
+    for start in range(ORDER):
+        number *= np.uint64(base)
+        number += digits[start:start + count]
+    number = np.sort(number[ends - ends[0]])
+    first = np.flatnonzero(np.concatenate([[True], number[1:] != number[:-1]]))
+    number, letters = number[first], np.empty((len(first), ORDER), np.uint32)
+    for place in range(ORDER - 1, -1, -1):
+        number, digit = np.divmod(number, np.uint64(base))
+        letters[:, place] = alphabet[digit.astype(np.int64)]
+    whole = letters.tobytes().decode("utf-32-le")
+    yield [whole[i:i + ORDER] for i in range(0, len(whole), ORDER)], np.diff(first, append=len(ends))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("text").to_pylist()
         for start, end in blocks(np.array([len(t) for t in texts]), BLOCK_BYTES):
             whole, ends, _ = _padded(texts[start:end])
-            _, first, times = np.unique(_keys(_codes(whole), ends, ORDER, 0), return_index=True, return_counts=True)
-            grams = [whole[e - ORDER + 1:e + 1] for e in ends[first].tolist()]
-            yield pa.RecordBatch.from_arrays([pa.array(grams, pa.string()), pa.array(times, pa.int64())], ["gram", "n"])
+            for grams, times in _gram_counts(_codes(whole), ends):
+                yield pa.RecordBatch.from_arrays([pa.array(grams, pa.string()), pa.array(times, pa.int64())], ["gram", "n"])
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -116,28 +154,30 @@ class Shard:
                 codes = _codes("".join(grams[i] for i in at))
                 keys[at] = _keys(codes, np.arange(1, len(at) + 1) * size - 1, size, int(level) % 64)
             else:
-                keys[at] = _keys(np.zeros(0, np.uint64), at, 0, int(level) % 64)
+                keys[at] = _keys(np.zeros(0, np.uint64), np.full(len(at), -1), 0, int(level) % 64)
         order = np.argsort(keys)
-        self.keys, self.values = keys[order], values[order]
+        self.keys = np.append(keys[order], np.iinfo(np.uint64).max)  # ends every search
+        self.values = np.append(values[order], np.nan)
 
     @cached_property
     def table(self) -> np.ndarray:
         """Row of the first key for each value of the leading bits."""
-        self.bits = max(int(np.log2(len(self.keys) + 1)) + 1, 1)
+        self.bits = int(np.log2(len(self.keys))) + 2
         return np.searchsorted(self.keys >> np.uint64(64 - self.bits), np.arange((1 << self.bits) + 1)).astype(np.int32)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Value of each key, NaN if there is none."""
         row = self.table[(keys >> np.uint64(64 - self.bits)).astype(np.int64)]
-        out = np.full(len(keys), np.nan)
-        open_ = np.arange(len(keys))
+        held = self.keys[row]
+        out = np.where(held == keys, self.values[row], np.nan)
+        open_ = np.flatnonzero(held < keys)
         while len(open_):
+            row[open_] += 1
             at = row[open_]
-            held = self.keys[np.minimum(at, len(self.keys) - 1)]
-            hit = (held == keys[open_]) & (at < len(self.keys))
+            held = self.keys[at]
+            hit = held == keys[open_]
             out[open_[hit]] = self.values[at[hit]]
-            open_ = open_[(held < keys[open_]) & (at < len(self.keys))]
-            row[open_] += 1
+            open_ = open_[held < keys[open_]]
         return out
 
     def sums(self, texts: list[str]) -> np.ndarray:
@@ -168,11 +208,14 @@ def load_shards(model: DataFrame) -> Iterator[Shard]:
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shards = []
-            for level, gram in zip(batch["level"].to_pylist(), batch["gram"].to_pylist(), strict=True):
-                context = gram[:-1] if level > 0 else gram
-                shards.append(int(_keys(_codes(context[-2:]), np.array([1]), 2, 0)[0] % np.uint64(count)) if len(context) > 1 else None)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shards, pa.int32())], [*batch.schema.names, "shard"])
+            pairs = [(gram[:-1] if level > 0 else gram)[-2:]
+                     for level, gram in zip(batch["level"].to_pylist(), batch["gram"].to_pylist(), strict=True)]
+            long = np.array([len(pair) == 2 for pair in pairs], bool)
+            shards = np.zeros(len(pairs), np.int32)
+            codes = _codes("".join(pair for pair in pairs if len(pair) == 2))
+            shards[long] = _keys(codes, np.arange(1, len(codes), 2), 2, 0) % np.uint64(count) if len(codes) else 0
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shards, pa.int32(), mask=~long)],
+                                             [*batch.schema.names, "shard"])
 
     if count > 1:
         model = stored(model.mapInArrow(number, "level int, gram string, value double, shard int"), model.sparkSession, "model-shards")

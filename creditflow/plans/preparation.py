@@ -198,10 +198,12 @@ def column_modes(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
     return {c: found.get(c) for c in columns}
 
 
-def fit(base: DataFrame) -> FittedPreparation:
+def fit(base: DataFrame, with_modes: bool = False) -> FittedPreparation:
+    """Fill values of the kept rows. `apply_preparation` needs no modes, so
+    they are counted only on request."""
     kept, renda_mean = kept_rows(base)
     score_mean = (kept.where(~missing_double("score_bv")).agg(F.avg("score_bv")).first()[0])
-    modes = column_modes(cleaned(kept.select(*MODE_FILLED), MODE_FILLED), MODE_FILLED)
+    modes = column_modes(cleaned(kept.select(*MODE_FILLED), MODE_FILLED), MODE_FILLED) if with_modes else {}
     return FittedPreparation(renda_mean, score_mean, modes)
 
 
@@ -290,16 +292,16 @@ def mode_fill_job(spark: SparkSession, root: str) -> DataFrame:
                                    for c in MODE_FILLED])
 
 
-def prepare(spark: SparkSession, root: str) -> tuple[DataFrame, FittedPreparation]:
+def prepare(spark: SparkSession, root: str, with_modes: bool = False) -> tuple[DataFrame, FittedPreparation]:
     base = _base(spark, root)
-    fitted = fit(base)
+    fitted = fit(base, with_modes)
     return apply_preparation(base, fitted), fitted
 
 
 def prepare_features_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes the prepared table and the fitted fill values beside it."""
     out = out or work_dir(spark, "prepare_features")
-    df, fitted = prepare(spark, root)
+    df, fitted = prepare(spark, root, with_modes=True)
     spark.createDataFrame([(fitted.to_json(),)], "fill_values string") \
         .write.mode("errorifexists").text(f"{out}/fill_values")
     return write_table(df, f"{out}/rows")

@@ -141,20 +141,11 @@ def learn_model(texts: DataFrame) -> DataFrame:
 
 
 class Shard:
-    """A part of the model as a hash table from gram to value."""
+    """A part of the model as a hash table from the key of a gram to its value."""
 
-    def __init__(self, levels: np.ndarray, grams: list[str], values: np.ndarray, number: int, count: int) -> None:
+    def __init__(self, keys: np.ndarray, values: np.ndarray, number: int, count: int) -> None:
         self.number, self.count = number, count
-        self.unknown = float(values[levels == 0][0])
-        keys = np.zeros(len(grams), np.uint64)
-        for level in np.unique(levels):
-            at = np.flatnonzero(levels == level)
-            size = abs(level) - (level < 0)
-            if size:
-                codes = _codes("".join(grams[i] for i in at))
-                keys[at] = _keys(codes, np.arange(1, len(at) + 1) * size - 1, size, int(level) % 64)
-            else:
-                keys[at] = _keys(np.zeros(0, np.uint64), np.full(len(at), -1), 0, int(level) % 64)
+        self.unknown = float(values[keys == _keys(np.zeros(0, np.uint64), np.array([-1]), 0, 0)][0])
         order = np.argsort(keys)
         self.keys = np.append(keys[order], np.iinfo(np.uint64).max)  # ends every search
         self.values = np.append(values[order], np.nan)
@@ -203,25 +194,28 @@ def load_shards(model: DataFrame) -> Iterator[Shard]:
 
     Grams and contexts of two characters or more belong to the shard of the
     last two characters of their context; shorter ones are in every shard.
+    Tasks turn the grams into keys, so that 16 bytes a row reach the driver.
     """
     count = -(-model.count() // SHARD_ROWS)
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [(gram[:-1] if level > 0 else gram)[-2:]
-                     for level, gram in zip(batch["level"].to_pylist(), batch["gram"].to_pylist(), strict=True)]
-            long = np.array([len(pair) == 2 for pair in pairs], bool)
-            shards = np.zeros(len(pairs), np.int32)
-            codes = _codes("".join(pair for pair in pairs if len(pair) == 2))
-            shards[long] = _keys(codes, np.arange(1, len(codes), 2), 2, 0) % np.uint64(count) if len(codes) else 0
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shards, pa.int32(), mask=~long)],
-                                             [*batch.schema.names, "shard"])
-
-    if count > 1:
-        model = stored(model.mapInArrow(number, "level int, gram string, value double, shard int"), model.sparkSession, "model-shards")
+            levels, grams = batch["level"].to_numpy(), batch["gram"].to_pylist()
+            keys, shards = np.zeros(len(grams), np.uint64), np.full(len(grams), -1, np.int32)
+            for level in np.unique(levels).tolist():
+                at = np.flatnonzero(levels == level)
+                size = abs(level) - (level < 0)
+                codes, ends = _codes("".join(grams[i] for i in at)), np.arange(1, len(at) + 1) * size - 1
+                keys[at] = _keys(codes, ends, size, level % 64)
+                if size - (level > 0) >= 2:
+                    shards[at] = _keys(codes, ends - (level > 0), 2, 0) % np.uint64(count)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch["value"], pa.array(shards)],
+                                             ["key", "value", "shard"])
+
+    rows = stored(model.mapInArrow(keyed, "key long, value double, shard int"), model.sparkSession, "model-shards")
     for i in range(count):
-        rows = (model.where(F.col("shard").isNull() | (F.col("shard") == i)) if count > 1 else model).toPandas()
-        yield Shard(rows["level"].to_numpy(), rows["gram"].tolist(), rows["value"].to_numpy(), i, count)
+        part = rows.where(F.col("shard").isin(-1, i)).select("key", "value").toArrow()
+        yield Shard(part["key"].to_numpy().view(np.uint64), part["value"].to_numpy(), i, count)
 
 
 def perplexity(docs: DataFrame, model: DataFrame, text: str = "text") -> DataFrame:

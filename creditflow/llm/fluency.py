@@ -28,6 +28,8 @@ ORDER = 5
 BEGIN = "\x02"
 SHARD_ROWS = 4_000_000
 BLOCK_BYTES = 2_000_000
+# Bits of the map that tells most untrusted documents before their texts are moved: 8 MB.
+ID_BITS = 1 << 26
 # Share of held-out trusted documents of a language that stays below its limit.
 QUANTILE = 0.995
 
@@ -238,6 +240,20 @@ def perplexity(docs: DataFrame, model: DataFrame, text: str = "text") -> DataFra
     return docs.withColumn("perplexity", F.when(size > 0, F.exp(-F.col("log_chance") / size))).drop("log_chance")
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of `docs` whose doc_id is in `ids`.
+
+    A map of ID_BITS bits, of the same size for any number of ids, is broadcast
+    and drops most other rows; the exact join then shuffles few texts in vain.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(ID_BITS))
+    bit = F.bitmap_bit_position(place)
+    maps = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    cell = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = (F.col("bucket") == F.bitmap_bucket_number(place)) & (F.getbit(cell, (bit % 8).cast("int")) == 1)
+    return docs.join(F.broadcast(maps), marked, "left_semi").join(ids, "doc_id", "left_semi")
+
+
 def judge_fluency(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """doc_id, lang, perplexity, threshold and kept of each row of `docs` (doc_id, text, lang).
 
@@ -250,7 +266,7 @@ def judge_fluency(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", "lang")
     known = trusted.select("doc_id").distinct().withColumn("judges", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
-    model = learn_model(docs.join(known.where("not judges"), "doc_id", "left_semi"))
+    model = learn_model(texts_of(docs, known.where("not judges")))
     scored = stored(perplexity(docs, model).drop("text"), spark, "perplexities")
     limit: Column = F.percentile_approx("perplexity", QUANTILE, 10_000)
     judges = scored.join(known.where("judges"), "doc_id", "left_semi")

@@ -49,3 +49,11 @@ def test_junk_is_rejected_by_language(spark):
     assert not any(found[i] for i, _, _, junk in rows if junk)
     # The limit of few judges is their maximum, which one in 25 new documents exceeds.
     assert sum(not found[i] for i, _, _, junk in rows if not junk) <= 30
+
+
+def test_texts_of_ids(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in [*range(5000), 7, None]], "doc_id long, text string")
+    ids = spark.createDataFrame([(i,) for i in [*range(0, 9000, 7), None]], "doc_id long")
+    found = fluency.texts_of(docs, ids)
+    assert sorted(r.doc_id for r in found.collect()) == sorted([*range(0, 5000, 7), 7])
+    assert fluency.texts_of(docs, ids.limit(0)).count() == 0

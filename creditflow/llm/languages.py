@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 LONGEST_PIECE = 8
 # Probability of a letter that is no piece of its own.
 STRANGE = 1e-7
-# At most about so many labelled documents of each language are learned from.
+# At most about so many distinct labelled texts of each language are learned from.
 TRAINING_DOCS = 1000
 TRAINING_ROUNDS = 4
 BLOCK_BYTES = 2_000_000
@@ -149,15 +149,17 @@ class LanguageModel:
 def learn_languages(docs: DataFrame, training: Column, path: str | None = None) -> LanguageModel:
     """Learn piece probabilities from the text and lang of `training` rows.
 
-    Rows without text or lang teach nothing. Of a language with more than
-    TRAINING_DOCS rows a share fixed by a hash of the text is taken, so what
-    reaches the driver has a fixed bound for texts of usual length.
+    Rows without text or lang teach nothing, and copies of a text no more than
+    one of them. Of a language with more than TRAINING_DOCS distinct texts a
+    share fixed by a hash of the text is taken, so what reaches the driver has
+    a fixed bound for texts of usual length.
     """
     labelled = docs.where(training & F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    sizes = labelled.groupBy(F.col("lang").alias("name")).agg(F.count("*").alias("rows"))
-    share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("rows") < F.lit(TRAINING_DOCS * 1_000_000)
+    sizes = labelled.groupBy(F.col("lang").alias("name")).agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("texts") < F.lit(TRAINING_DOCS * 1_000_000)
     counts: dict[str, Counter] = {}
-    chosen = labelled.join(F.broadcast(sizes), F.col("lang") == F.col("name")).where(share).select("lang", "text")
+    chosen = (labelled.join(F.broadcast(sizes), F.col("lang") == F.col("name")).where(share)
+              .select("lang", "text").distinct())
     for row in chosen.toLocalIterator():
         counts.setdefault(row.lang, Counter()).update(WORDS.findall(row.text.lower()))
     names = sorted(counts)

@@ -34,6 +34,15 @@ def test_held_out_accuracy(spark, sf_mid):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_copies_of_a_text_teach_as_much_as_one(spark):
+    texts = [("the house and the garden", "en"), ("the river is wide", "en"), ("das Haus und der Garten", "de")]
+    once = spark.createDataFrame(texts, "text string, lang string")
+    copies = once.crossJoin(spark.range(40_000)).drop("id")
+    few, many = (languages.learn_languages(df, F.lit(True)) for df in (once, copies))
+    assert many.languages == few.languages == ["de", "en"]
+    assert np.allclose(many.chances, few.chances)
+
+
 def test_odd_rows(spark):
     rows = [("the house and the garden", "en"), ("das Haus und der Garten", "de"), (None, "en"), ("x", None)]
     model = languages.learn_languages(spark.createDataFrame(rows * 3, "text string, lang string"), F.lit(True))

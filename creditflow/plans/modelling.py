@@ -11,6 +11,7 @@ weights reach the driver; scoring is a distributed `transform`.
 from __future__ import annotations
 
 import math
+import pickle
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -47,7 +48,7 @@ TEST_SHARE = 0.3
 # and its default. On a cluster, set it to about the number of cores.
 PARTITIONS_SETTING = "spark.creditflow.trainingPartitions"
 TRAINING_PARTITIONS = "4"
-# Most training rows that the boosting search learns from.
+# Most training rows that the boosting search learns from; it is judged on all of them.
 SEARCH_ROWS = 20_000
 
 
@@ -536,29 +537,48 @@ def _fold_accuracy(kind, tm, spec, params, train, held) -> float:
 def boosting_search(spark: SparkSession, train: DataFrame, grid: list, k: int) -> list[tuple[str, int, float]]:
     """Fold accuracies (setting, fold, accuracy) of all boosting settings.
 
-    Settings that differ only in the number of trees share one fit, and each
-    fit is one task on at most SEARCH_ROWS rows, the same for all."""
-    sample = SM.stratified_folds(SM.lowest(train, SEARCH_ROWS, KEY, SEED, "search"), LABEL, KEY, k, SEED, "fold")
-    rows = sample.select(KEY, LABEL, "fold", vector_to_array("selected").alias("x")).toPandas().sort_values(KEY)
-    bins, label, fold = B.binned(np.stack(rows["x"])), rows[LABEL].to_numpy(), rows["fold"].to_numpy()
+    `train` has the fold of every training row. Settings that differ only in
+    the number of trees share one fit. Each fit is one task and learns from the
+    rows of the other folds among the same SEARCH_ROWS; every row of its fold
+    is then scored, wherever it lies."""
+    train = train.select(KEY, LABEL, "fold", vector_to_array("selected").alias("x")).cache()
+    sample = SM.lowest(train, SEARCH_ROWS, KEY, SEED, "search").toPandas().sort_values(KEY)
+    values, label, fold = np.stack(sample["x"]), sample[LABEL].to_numpy(), sample["fold"].to_numpy()
+    cuts = B.bin_cuts(values)
+    bins = B.binned(values, cuts)
     rounds = sorted({p["rounds"] for _, p in grid})
     shared = ["depth", "min_node", "rate", "subsample"]
     models = sorted({tuple(p[c] for c in shared) for _, p in grid})
-    tasks = spark.createDataFrame([(*m, f) for m in models for f in range(k)],
-                                  "depth int, min_node int, rate double, subsample double, fold int")
+    tasks = spark.createDataFrame([(i, f) for i in range(len(models)) for f in range(k)], "model int, fold int")
 
     def fit(batches):
         for batch in batches:
             for m in batch.itertuples(index=False):
-                found = B.boosted_accuracies(bins, label, fold == m.fold, rounds, m.depth, m.min_node, m.rate,
-                                             m.subsample, SEED)
-                yield pd.DataFrame([(*m, r, a) for r, a in zip(rounds, found)],
-                                   columns=[*batch.columns, "rounds", "accuracy"])
+                learn = fold != m.fold
+                trees = B.boosted_trees(bins[learn], label[learn], rounds[-1], *models[m.model], SEED)
+                yield pd.DataFrame({"model": [m.model], "fold": [m.fold], "trees": [pickle.dumps(trees)]})
 
-    found = tasks.repartition(len(models) * k).mapInPandas(
-        fit, "depth int, min_node int, rate double, subsample double, fold int, rounds int, accuracy double").collect()
+    fitted = tasks.repartition(len(models) * k).mapInPandas(fit, "model int, fold int, trees binary").cache()
+    fitted.count()  # all at once, not model by model
     names = {(*(p[c] for c in shared), p["rounds"]): name for name, p in grid}
-    return [(names[(*(r[c] for c in shared), r["rounds"])], r["fold"], r["accuracy"]) for r in found]
+    results = []
+    for i, model in enumerate(models):
+        trees = {r["fold"]: bytes(r["trees"]) for r in fitted.where(F.col("model") == i).collect()}
+
+        def score(batches, trees=trees, depth=model[0]):
+            loaded = {f: pickle.loads(t) for f, t in trees.items()}
+            for batch in batches:
+                for f, held in batch.groupby("fold"):
+                    hits = B.boosted_hits(loaded[f], B.binned(np.stack(held["x"]), cuts), held[LABEL].to_numpy(),
+                                          rounds, depth)
+                    yield pd.DataFrame({"fold": f, "rounds": rounds, "hits": hits, "n": len(held)})
+
+        scored = train.select(LABEL, "fold", "x").mapInPandas(score, "fold int, rounds int, hits long, n long")
+        results += [(names[(*model, r["rounds"])], r["fold"], r["hits"] / r["n"])
+                    for r in scored.groupBy("fold", "rounds").agg(F.sum("hits").alias("hits"), F.sum("n").alias("n")).collect()]
+    fitted.unpersist()
+    train.unpersist()
+    return results
 
 
 def grid_search(spark: SparkSession, root: str, search: str, parallelism: int = 8,
@@ -582,7 +602,7 @@ def grid_search(spark: SparkSession, root: str, search: str, parallelism: int =
                                        train.where(F.col("fold") == f))
 
     if kind == "gbt":
-        results = boosting_search(spark, rows, grid, k)
+        results = boosting_search(spark, train, grid, k)
     else:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             results = list(pool.map(run, tasks))

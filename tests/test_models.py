@@ -119,9 +119,24 @@ def test_boosting_learns_and_shorter_models_are_prefixes():
     x = rng.normal(size=(600, 4))
     label = ((x[:, 0] > 0) ^ (x[:, 1] > 0)).astype(int)
     held = np.arange(600) % 5 == 0
-    long = B.boosted_accuracies(B.binned(x), label, held, [10, 60], 3, 2, 0.1, 0.5, 42)
-    assert B.boosted_accuracies(B.binned(x), label, held, [10], 3, 2, 0.1, 0.5, 42) == long[:1]
-    assert long[1] > 0.85
+    bins = B.binned(x, B.bin_cuts(x))
+    short, long = (B.boosted_trees(bins[~held], label[~held], n, 3, 2, 0.1, 0.5, 42) for n in (10, 60))
+    assert all(np.array_equal(a, b) for a, b in zip(short, long[:10], strict=True))
+    hits = B.boosted_hits(long, bins[held], label[held], [10, 60], 3)
+    assert B.boosted_hits(short, bins[held], label[held], [10], 3) == hits[:1]
+    assert hits[1] / held.sum() > 0.85
+
+
+def test_boosting_search_judges_on_every_training_row(spark, trained, monkeypatch):
+    monkeypatch.setattr(MD, "SEARCH_ROWS", 150)
+    rows = trained.feats.where("conjunto = 'treino'")
+    train = MD.SM.stratified_folds(rows, MD.LABEL, MD.KEY, 5, MD.SEED, "fold")
+    sizes = {r["fold"]: r["count"] for r in train.groupBy("fold").count().collect()}
+    grid = [(name, params) for name, params in MD.GBT_GRID if params["rounds"] == 10 and params["depth"] == 3]
+    found = MD.boosting_search(spark, train, grid, 5)
+    assert len(found) == 5 * len(grid) and min(sizes.values()) > 150 / 5
+    hits = [accuracy * sizes[fold] for _, fold, accuracy in found]
+    assert np.allclose(hits, np.round(hits), atol=1e-6)
 
 
 def test_boosting_search_covers_the_grid(spark, trained):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.llm import (decontamination, fluency, languages, near_duplicates, pieces, quality_rules,
-                            repeated_passages, secrets, sharding, warc)
+                            repeated_bytes, repeated_passages, secrets, sharding, warc)
 from creditflow.llm.grouped import stored
 from creditflow.sources.tables import table_path
 
@@ -93,6 +93,12 @@ def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
             .union(whole.select("doc_id", "n_words", F.lit(0).cast("long"), "kept_sha256")))
 
 
+def repeated_bytes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document that repeat a string found elsewhere, and a digest of the rest."""
+    return repeated_bytes.repeated_bytes(read_documents(spark, root)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.coalesce(F.sha2("kept", 256), F.col("digest")).alias("kept_sha256"))
+
+
 def archive_round_trip_job(spark: SparkSession, root: str, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
     """Write every page to web archives and report what the archives hold."""
     archive = warc.write_archive(spark.read.parquet(table_path(root, "pages")), date)

@@ -18,6 +18,7 @@ windows are repeated, and one of them stands for all in the bucket.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from hashlib import sha256
 
 import numpy as np
@@ -37,7 +38,7 @@ REACH = WINDOW - ANCHOR + 1
 LARGEST_BUCKET = 20_000
 BLOCK_BYTES = 1_000_000
 SECOND = np.uint64(0xA0761D6478BD642F)
-STRING = [("anchor", pa.int64()), ("content", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()), ("behind", pa.int32())]
+STRING = [("anchor", pa.int64()), ("content", pa.int64()), ("place", pa.int64())]
 RUN = [("start", pa.int32()), ("windows", pa.int32())]
 
 
@@ -98,13 +99,22 @@ def _in_sections(data: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
     return {k: np.concatenate([p[k] for p in parts]) for k in parts[0]}
 
 
+def pack(start: np.ndarray, windows: np.ndarray, behind: np.ndarray) -> np.ndarray:
+    """Start, windows (at most REACH) and way to the anchor of a string in one number."""
+    return start << 16 | windows << 8 | behind
+
+
+def unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return place >> 16, place >> 8 & 255, place & 255
+
+
 def _lists(columns: list[np.ndarray], kinds: list, per_row: np.ndarray) -> pa.ListArray:
     structs = pa.StructArray.from_arrays([pa.array(c).cast(k) for c, (_, k) in zip(columns, kinds, strict=True)], names=[n for n, _ in kinds])
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(per_row)).astype(np.int32)), structs)
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size and digest of each text, its different strings, and runs of windows that it repeats itself."""
+    """Digest of each text, its different strings, and runs of windows that it repeats itself."""
     for batch in batches:
         lengths = batch["text"].to_pandas().str.len().to_numpy()
         for begin, end in blocks(lengths, BLOCK_BYTES):
@@ -122,26 +132,29 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             opens = np.append(True, (text[1:] != text[:-1]) | (start[1:] > start[:-1] + windows[:-1]))[:len(text)]
             head = np.flatnonzero(opens)
             last = np.append(head[1:], len(text))[:len(head)] - 1
+            found["place"] = pack(found["start"], found["windows"], found["behind"])
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array(sizes, pa.int64()), pa.array([sha256(t).hexdigest() for t in texts]),
+                [part["doc_id"], pa.array([sha256(t).hexdigest() for t in texts]),
                  _lists([found[n][first] for n, _ in STRING], STRING, np.bincount(found["text"][first], minlength=len(part))),
                  _lists([start[head], start[last] + windows[last] - start[head]], RUN, np.bincount(text[head], minlength=len(part)))],
-                ["doc_id", "n_bytes", "digest", "strings", "own"])
+                ["doc_id", "digest", "strings", "own"])
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each string that must be compared."""
+def _cut_out(batches: Iterator[pa.RecordBatch], frequent: bool) -> Iterator[pa.RecordBatch]:
+    """The bytes of each string that must be compared, in frequent buckets or in all others."""
     for batch in batches:
         for begin in range(0, len(batch), 500):
             part = batch.slice(begin, 500)
-            sizes = part["places"].value_lengths().to_numpy()
-            row = np.repeat(np.arange(len(part)), sizes)
+            row = np.repeat(np.arange(len(part)), part["places"].value_lengths().to_numpy())
             places = part["places"].flatten()
-            start, windows = (places.field(k).to_numpy() for k in ("start", "windows"))
+            kept = np.flatnonzero(places.field("frequent").to_numpy(zero_copy_only=False) == frequent)
+            row, place = row[kept], places.field("place").to_numpy()[kept]
+            start, windows, _ = unpack(place)
             texts = part["text"].to_pylist()
-            data = [texts[r][s:s + w + WINDOW - 1] for r, s, w in zip(row.tolist(), start.tolist(), windows.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([part["digest"].take(pa.array(row)), *places.flatten(), pa.array(data, pa.binary())],
-                                             ["digest", *(f.name for f in places.type), "data"])
+            data = [texts[r][s:e] for r, s, e in zip(row.tolist(), start.tolist(), (start + windows + WINDOW - 1).tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [part["number"].take(pa.array(row)), places.field("anchor").take(pa.array(kept)), pa.array(place), pa.array(data, pa.binary())],
+                ["number", "anchor", "place", "data"])
 
 
 def repeated_windows(data: list[bytes], behind: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -175,14 +188,14 @@ def repeated_windows(data: list[bytes], behind: np.ndarray, windows: np.ndarray)
 def _sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of repeated windows in the strings of whole buckets."""
     for table in whole_groups(batches, ["anchor"], LARGEST_BUCKET):
-        start, windows, behind = (table[k].to_numpy() for k in ("start", "windows", "behind"))
+        start, windows, behind = unpack(table["place"].to_numpy())
         found = repeated_windows(table["data"].to_pylist(), behind, windows).T
         edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         string, begin = np.nonzero(edge == 1)
         end = np.nonzero(edge == -1)[1]
         yield pa.RecordBatch.from_arrays(
-            [table["digest"].combine_chunks().take(pa.array(string)), pa.array((start + behind)[string] + begin - REACH + 1, pa.int32()),
-             pa.array(end - begin, pa.int32())], ["digest", "start", "windows"])
+            [pa.array(table["number"].to_numpy()[string]), pa.array((start + behind)[string] + begin - REACH + 1, pa.int32()),
+             pa.array(end - begin, pa.int32())], ["number", "start", "windows"])
 
 
 def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,15 +203,15 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for begin in range(0, len(batch), 2000):
             part = batch.slice(begin, 2000)
-            start, windows = part["start"].to_numpy(), part["windows"].to_numpy()
+            start, windows, _ = unpack(part["place"].to_numpy())
             runs = run_hashes(np.frombuffer(b"".join(part["data"].to_pylist()), np.uint8))
             sizes = windows + WINDOW - 1
             at = spans(np.cumsum(sizes) - sizes, windows)
             row = np.repeat(np.arange(len(part)), windows)
             keys = [Sums(values).stretch(at, at + REACH).view(np.int64) for values in (runs, scramble(runs + SECOND))]
             yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, keys), part["digest"].take(pa.array(row)), pa.array(spans(start, windows), pa.int32())],
-                ["one", "two", "digest", "start"])
+                [*map(pa.array, keys), part["number"].take(pa.array(row)), pa.array(spans(start, windows), pa.int32())],
+                ["one", "two", "number", "start"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,45 +248,54 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     Repeated rows repeat each other. Other columns are ignored.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    string = "anchor:long,content:long,start:int,windows:int,behind:int"
-    rows = stored(texts.mapInArrow(_split, f"doc_id long, n_bytes long, digest string, strings array<struct<{string}>>, "
-                                           "own array<struct<start:int,windows:int>>"), spark, "byte-strings")
-    different = stored(rows.where("n_bytes >= 200").groupBy("digest").agg(
-        F.count("*").alias("copies"), F.first("doc_id").alias("doc_id"), F.first("strings").alias("strings"), F.first("own").alias("own")),
-        spark, "different-texts")
-
-    strings = different.select("digest", F.explode("strings").alias("one")).select("digest", "one.*")
-    contents = stored(strings.groupBy("anchor", "content", "windows", "behind").agg(
-        F.count("*").alias("times"), F.min(F.struct("digest", "start")).alias("place")), spark, "contents")
-    buckets = contents.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > LARGEST_BUCKET).alias("frequent"))
-    compared = (contents.join(buckets, "anchor").groupBy("place.digest")
-                .agg(F.collect_list(F.struct("anchor", "place.start", "windows", "behind", "frequent")).alias("places")))
-    equal = (strings.join(contents.where("times > 1").select("anchor", "content", "windows", "behind"), ["anchor", "content", "windows", "behind"])
-             .groupBy("digest").agg(F.collect_list(F.struct("start", "windows")).alias("equal")))
-    wanted = (different.select("digest", "doc_id", "copies", "own").join(compared, "digest", "left").join(equal, "digest", "left")
-              .where("places is not null or copies = 1 and (equal is not null or size(own) > 0)")
-              .withColumn("known", F.concat("own", F.coalesce("equal", F.array().cast("array<struct<start:int,windows:int>>"))))
-              .select("digest", F.col("doc_id").alias("doc"), "copies", "places", "known"))
-    keyed = texts.withColumn("digest", F.sha2("text", 256)).where(F.length("text") >= WINDOW)
-    doubtful = stored(keyed.join(wanted, (keyed["digest"] == wanted["digest"]) & F.col("doc_id").eqNullSafe(F.col("doc")))
-                      .select("doc_id", keyed["digest"], "text", "copies", "places", "known"), spark, "doubtful-texts")
-
-    packed = stored(doubtful.where("places is not null").select("digest", "text", "places").mapInArrow(
-        _cut_out, "digest string, anchor long, start int, windows int, behind int, frequent boolean, data binary"), spark, "compared-strings")
-    sorted_buckets = (packed.where("not frequent").drop("frequent").repartition("anchor").sortWithinPartitions("anchor")
-                      .mapInArrow(_sort_buckets, "digest string, start int, windows int"))
-    single = packed.where("frequent").mapInArrow(_single_windows, "one long, two long, digest string, start int")
+    texts = (docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+             .withColumn("n_bytes", F.length("text").cast("long")))
+    runs = "array<struct<start:int,windows:int>>"
+    different = (texts.where(F.col("n_bytes") >= WINDOW).select("doc_id", "text")
+                 .mapInArrow(_split, f"doc_id long, digest string, strings array<struct<anchor:long,content:long,place:long>>, own {runs}")
+                 .groupBy("digest").agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("doc_id", "strings", "own"))))
+    different = stored(different.withColumn("number", F.monotonically_increasing_id()), spark, "different-texts")
+
+    # Only strings whose anchor occurs more than once can hold a repeated window.
+    strings = different.select("number", F.explode("strings").alias("one")).select("number", "one.*")
+    shared = strings.groupBy("anchor").agg(F.count("*").alias("times"), (F.min("content") != F.max("content")).alias("mixed")).where("times > 1")
+    strings = stored(strings.join(shared.drop("times"), "anchor"), spark, "shared-strings")
+    contents = stored(strings.where("mixed").groupBy("anchor", "content").agg(
+        F.count("*").alias("times"), F.min(F.struct("number", "place")).alias("first")), spark, "contents")
+    frequent = contents.groupBy("anchor").agg((F.count("*") > LARGEST_BUCKET).alias("frequent"))
+    compared = (contents.join(frequent, "anchor").groupBy("first.number")
+                .agg(F.collect_list(F.struct("anchor", "first.place", "frequent")).alias("places")))
+    equal = (strings.where("not mixed").select("number", "place")
+             .union(strings.join(contents.where("times > 1"), ["anchor", "content"]).select("number", "place"))
+             .groupBy("number").agg(F.collect_list(F.struct(F.shiftright("place", 16).cast("int").alias("start"),
+                                                            (F.shiftright("place", 8) % 256).cast("int").alias("windows"))).alias("equal")))
+    wanted = (different.select("number", "digest", F.col("doc_id").alias("doc"), "copies", "own")
+              .join(compared, "number", "left").join(equal, "number", "left")
+              .withColumn("known", F.concat("own", F.coalesce("equal", F.array().cast(runs))))
+              .where("places is not null or copies = 1 and size(known) > 0").drop("own", "equal"))
+    keyed = texts.where(F.col("n_bytes") >= WINDOW).withColumn("sha", F.sha2("text", 256))
+    doubtful = stored(keyed.join(wanted, (F.col("sha") == F.col("digest")) & F.col("doc_id").eqNullSafe(F.col("doc"))).drop("sha", "doc"),
+                      spark, "doubtful-texts")
+
+    def cut_out(frequent: bool) -> DataFrame:
+        return (doubtful.where(F.exists("places", lambda p: p["frequent"] == frequent)).select("number", "text", "places")
+                .mapInArrow(partial(_cut_out, frequent=frequent), "number long, anchor long, place long, data binary"))
+
+    sorted_buckets = (cut_out(False).repartition("anchor").sortWithinPartitions("anchor")
+                      .mapInArrow(_sort_buckets, "number long, start int, windows int"))
+    single = cut_out(True).mapInArrow(_single_windows, "one long, two long, number long, start int")
     often = single.groupBy("one", "two").count().where("count > 1").drop("count")
-    found = (sorted_buckets.union(single.join(often, ["one", "two"]).select("digest", "start", F.lit(1)))
-             .groupBy("digest").agg(F.collect_set(F.struct("start", "windows")).alias("compared")))
-    runs = F.concat("known", F.coalesce("compared", F.array().cast("array<struct<start:int,windows:int>>")))
-    cut = stored(doubtful.where("copies = 1").join(found, "digest", "left").withColumn("found", runs).where("size(found) > 0")
-                 .select("doc_id", "digest", "text", "found")
-                 .mapInArrow(_remove, "doc_id long, digest string, n_bytes long, n_removed long, n_spans long, kept binary"), spark, "cut-texts")
-
-    copied = different.where("copies > 1").select("digest", F.lit(True).alias("copied"))
-    whole = rows.select("doc_id", "digest", "n_bytes").join(cut.select("digest"), "digest", "left_anti").join(copied, "digest", "left")
-    return cut.unionByName(whole.select(
+    found = (sorted_buckets.union(single.join(often, ["one", "two"]).select("number", "start", F.lit(1)))
+             .groupBy("number").agg(F.collect_set(F.struct("start", "windows")).alias("compared")))
+    found = stored(doubtful.where("copies = 1").select("number", "digest", "known").join(found, "number", "left")
+                   .select("number", "digest", F.concat("known", F.coalesce("compared", F.array().cast(runs))).alias("found"))
+                   .where("size(found) > 0"), spark, "repeated-runs")
+    cut = (doubtful.where("copies = 1").select("number", "doc_id", "digest", "text").join(found.select("number", "found"), "number")
+           .mapInArrow(_remove, "doc_id long, digest string, n_bytes long, n_removed long, n_spans long, kept binary"))
+
+    changed = different.where("copies > 1").select("digest", F.lit(True).alias("copied")).union(found.select("digest", F.lit(False)))
+    others = (texts.select("doc_id", F.sha2("text", 256).alias("digest"), "n_bytes").join(changed, "digest", "left")
+              .where(F.coalesce("copied", F.lit(True))))
+    return cut.unionByName(others.select(
         "doc_id", "digest", "n_bytes", F.when(F.col("copied"), F.col("n_bytes")).otherwise(0).alias("n_removed"),
         F.when(F.col("copied"), 1).otherwise(0).cast("long").alias("n_spans"), F.when(F.col("copied"), F.lit(b"")).alias("kept")))

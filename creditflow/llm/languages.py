@@ -10,6 +10,7 @@ weighted by their probability, use it.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,14 +25,17 @@ from pyspark.sql.types import StructType
 from creditflow.llm.pieces import SPACE, PieceModel, blocks
 
 UNDETERMINED = "und"
-LONGEST_PIECE = 8
 # Probability of a letter that is no piece of its own.
 STRANGE = 1e-7
 # At most about so many distinct labelled texts of each language are learned from.
 TRAINING_DOCS = 1000
 TRAINING_ROUNDS = 4
+# Longer words are learned from in parts of so many letters.
+LEARNED_LETTERS = 31
 BLOCK_BYTES = 2_000_000
-WORDS = re.compile(r"[^\W\d_]+")
+# Signs such as ² or ½ count as word characters but are no letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORDS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,54 +55,59 @@ class Words:
     pieces: np.ndarray  # [position, length - 1]; number of pieces: no piece
 
 
-def cut_words(words: list[str], keys: np.ndarray) -> tuple[Words, np.ndarray]:
-    """Look up all substrings; also returns the order into which words were brought."""
+def cut_words(words: list[str], keys: np.ndarray, longest: int) -> tuple[Words, np.ndarray]:
+    """Look up all substrings of up to `longest` letters; also returns the order into which words were brought."""
     sizes = np.array([len(w) + 1 for w in words])
     order = np.argsort(-sizes, kind="stable")
     sizes = sizes[order]
     flat = np.frombuffer("".join(SPACE + words[i] for i in order).encode("utf-32-le"), np.uint32).astype(np.uint64)
     starts = np.cumsum(sizes) - sizes
     left = np.repeat(starts + sizes, sizes) - np.arange(len(flat))
-    pieces = np.full((len(flat), LONGEST_PIECE), len(keys), np.int32)
-    value = np.zeros(len(flat), np.uint64)
-    padded = np.append(flat, np.zeros(LONGEST_PIECE, np.uint64)) + np.uint64(1)
-    for length in range(1, LONGEST_PIECE + 1):
-        value = (value + padded[length - 1:length - 1 + len(flat)]) * FACTOR
+    pieces = np.full((len(flat), longest), len(keys), np.int32)
+    at, value = np.arange(len(flat)), np.zeros(len(flat), np.uint64)
+    for length in range(1, longest + 1):
+        fits = left[at] >= length
+        at = at[fits]
+        value = (value[fits] + flat[at + length - 1] + np.uint64(1)) * FACTOR
         place = np.minimum(np.searchsorted(keys, value), len(keys) - 1)
-        found = (keys[place] == value) & (left >= length)
-        pieces[found, length - 1] = place[found]
+        found = keys[place] == value
+        pieces[at[found], length - 1] = place[found]
     return Words(starts, sizes, pieces), order
 
 
 def forward(words: Words, chances: np.ndarray) -> np.ndarray:
     """Log-probability of each word in each language: chances[piece, language]."""
-    count, languages = len(words.sizes), chances.shape[1]
-    recent = np.zeros((LONGEST_PIECE, count, languages))
+    count, languages, longest = len(words.sizes), chances.shape[1], words.pieces.shape[1]
+    recent = np.zeros((longest, count, languages))
     recent[0] = 1
     scale = np.zeros((count, languages))
     result = np.zeros((count, languages))
     for end in range(1, int(words.sizes.max(initial=0)) + 1):
         live = int(np.searchsorted(-words.sizes, -end, side="right"))
         now = np.zeros((live, languages))
-        for length in range(1, min(LONGEST_PIECE, end) + 1):
+        for length in range(1, min(longest, end) + 1):
             piece = words.pieces[words.starts[:live] + end - length, length - 1]
-            now += recent[(end - length) % LONGEST_PIECE, :live] * chances[piece]
+            now += recent[(end - length) % longest, :live] * chances[piece]
             if length == 1:
-                now += (piece == len(chances) - 1)[:, None] * recent[(end - 1) % LONGEST_PIECE, :live] * STRANGE
-        recent[end % LONGEST_PIECE, :live] = now
+                now += (piece == len(chances) - 1)[:, None] * recent[(end - 1) % longest, :live] * STRANGE
+        recent[end % longest, :live] = now
         if end % 16 == 0:  # keeps long words from vanishing
             most = recent[:, :live].max(axis=0)
             recent[:, :live] /= most
             scale[:live] += np.log(most)
         over = slice(int(np.searchsorted(-words.sizes, -end)), live)
-        result[over] = np.log(recent[end % LONGEST_PIECE, over]) + scale[over]
+        result[over] = np.log(recent[end % longest, over]) + scale[over]
     return result
 
 
-def learn_chances(counts: Counter, keys: np.ndarray) -> np.ndarray:
+def learn_chances(counts: Counter, keys: np.ndarray, longest_piece: int) -> np.ndarray:
     """Piece probabilities of one language from its word counts."""
-    counts = {w: n for w, n in counts.items() if len(w) < 32}
-    words, order = cut_words(list(counts), keys)
+    parts: Counter = Counter()
+    for word, times in counts.items():
+        for start in range(0, len(word), LEARNED_LETTERS):
+            parts[word[start:start + LEARNED_LETTERS]] += times
+    counts = parts
+    words, order = cut_words(list(counts), keys, longest_piece)
     weight = np.array(list(counts.values()), float)[order]
     count, longest = len(weight), int(words.sizes.max(initial=0))
     chances = np.append(np.full(len(keys), 1 / len(keys)), 0)
@@ -109,7 +118,7 @@ def learn_chances(counts: Counter, keys: np.ndarray) -> np.ndarray:
         steps = []
         for end in range(1, longest + 1):
             live = int(np.searchsorted(-words.sizes, -end, side="right"))
-            for length in range(1, min(LONGEST_PIECE, end) + 1):
+            for length in range(1, min(longest_piece, end) + 1):
                 piece = words.pieces[words.starts[:live] + end - length, length - 1]
                 chance = chances[piece] + (STRANGE if length == 1 else 0) * (piece == len(keys))
                 steps.append((end, length, piece, chance))
@@ -130,6 +139,7 @@ def learn_chances(counts: Counter, keys: np.ndarray) -> np.ndarray:
 class LanguageModel:
     languages: list[str]
     keys: np.ndarray
+    longest_piece: int
     chances: np.ndarray
 
     def scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +149,7 @@ class LanguageModel:
         number, distinct = pd.factorize(pd.Series([w for f in found for w in f], dtype=object))
         if not len(number):
             return np.zeros((len(texts), len(self.languages))), counts
-        words, order = cut_words(list(distinct), self.keys)
+        words, order = cut_words(list(distinct), self.keys, self.longest_piece)
         each = np.empty((len(order), len(self.languages)))
         each[order] = forward(words, self.chances)
         owner = np.repeat(np.arange(len(texts)), counts)
@@ -149,7 +159,7 @@ class LanguageModel:
 def learn_languages(docs: DataFrame, training: Column, path: str | None = None) -> LanguageModel:
     """Learn piece probabilities from the text and lang of `training` rows.
 
-    Rows without text or lang teach nothing, and copies of a text no more than
+    Rows without letters or lang teach nothing, and copies of a text no more than
     one of them. Of a language with more than TRAINING_DOCS distinct texts a
     share fixed by a hash of the text is taken, so what reaches the driver has
     a fixed bound for texts of usual length.
@@ -162,12 +172,13 @@ def learn_languages(docs: DataFrame, training: Column, path: str | None = None)
               .select("lang", "text").distinct())
     for row in chosen.toLocalIterator():
         counts.setdefault(row.lang, Counter()).update(WORDS.findall(row.text.lower()))
-    names = sorted(counts)
+    names = sorted(name for name, words in counts.items() if words)
     pieces = {p for p in PieceModel.load(path).ids
-              if len(p) <= LONGEST_PIECE and p == p.lower() and (p.removeprefix(SPACE) or "a").isalpha()}
+              if p == p.lower() and (p.removeprefix(SPACE) or "a").isalpha()}
     keys = np.unique(np.array([_key(p) for p in pieces], np.uint64))
-    chances = [learn_chances(counts[name], keys) for name in names]
-    return LanguageModel(names, keys, np.stack(chances, 1) if names else np.zeros((len(keys) + 1, 0)))
+    longest = max(map(len, pieces))
+    chances = [learn_chances(counts[name], keys, longest) for name in names]
+    return LanguageModel(names, keys, longest, np.stack(chances, 1) if names else np.zeros((len(keys) + 1, 0)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -293,9 +293,11 @@ def blocks(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
-def encode(df: DataFrame, text: str = "text", ids: str = "ids", path: str | None = None) -> DataFrame:
+def encode(df: DataFrame, text: str = "text", ids: str = "ids", path: str | None = None, decoded: str | None = None) -> DataFrame:
     """Add the column `ids` (array<int>): the pieces of each text.
 
+    With `decoded`, a column of this name gets the text that the ids stand for.
+
     Equal to SentencePiece's own encoding without begin and end ids. Null and
     empty texts have no ids. A column called `ids` is replaced; all others stay.
     """
@@ -320,10 +322,15 @@ def encode(df: DataFrame, text: str = "text", ids: str = "ids", path: str | None
                     np.add.at(counts, owner[low:high], each)
                 offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(flat or [np.zeros(0)]), pa.int32()))
-                yield pa.RecordBatch.from_arrays([*batch.slice(start, end - start).columns, lists], [*batch.schema.names, ids])
-
-    df = df.drop(ids)
-    return df.mapInArrow(run, StructType([*df.schema.fields]).add(ids, ArrayType(IntegerType())))
+                again = [pa.array(decode_ids(model, lists.values.to_numpy(), counts), pa.string())] if decoded else []
+                yield pa.RecordBatch.from_arrays([*batch.slice(start, end - start).columns, lists, *again],
+                                                 [*batch.schema.names, *added.names])
+
+    df = df.drop(ids, decoded or ids)
+    added = StructType().add(ids, ArrayType(IntegerType()))
+    if decoded:
+        added = added.add(decoded, "string")
+    return df.mapInArrow(run, StructType([*df.schema.fields, *added.fields]))
 
 
 def decode(df: DataFrame, ids: str = "ids", text: str = "decoded", path: str | None = None) -> DataFrame:

@@ -43,15 +43,15 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
-# A private key from its first line to its last. If the last line is missing, the
-# key ends with its base64 lines: long runs, or short ones that fill their line.
-# Lines may be indented, quoted, or parted by a written-out \n.
+# A private key: its first line, header lines, base64 lines, and its last line if
+# nothing else stands before it. Base64 comes in long runs, or in short ones that
+# fill their line. Lines may be indented, quoted, or parted by a written-out \n.
 PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
-    r"(?:(?:[^-]++|-(?!----))*+-{5,}END [A-Z ]*PRIVATE KEY-----"
-    r"|(?:\s*+(?:\\[nr])*+[A-Z][A-Za-z]*-[A-Z][A-Za-z]*:[^\n\\]*+)*+"
-    r"""(?:(?:\\[nrt]|[\s"'>|#*,-])*+"""
-    r"""(?:[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/=]++(?=["',]*(?:\\[nr]|[\x20\t]*(?:[\r\n]|\Z)))))*+)"""
+    r"(?:\s*+(?:\\[nr])*+[A-Z][A-Za-z]*-[A-Z][A-Za-z]*:[^\n\\]*+)*+"
+    r"""(?:(?:\\[nrt]|[\s"'>|#*,-])*?"""
+    r"""(?:[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/=]++(?=["',]*(?:\\[nr]|[\x20\t]*(?:[\r\n]|\Z)|-----END))))*+"""
+    r"""(?:(?:\\[nrt]|[\s"'>|#*,-])*?-----END [A-Z ]*PRIVATE KEY-----)?"""
 )
 # Public formats of keys that announce themselves.
 KEY_RULES = (

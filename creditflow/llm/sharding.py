@@ -14,7 +14,10 @@ SLOTS = 4096
 
 
 def hashed(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """doc_id, size (UTF-8 bytes of the text plus 1), text_crc32 and virtual_slot of each row."""
+    """doc_id, size (UTF-8 bytes of the text plus 1), text_crc32 and virtual_slot of each row.
+
+    A null text has size 1 and the checksum of an empty one; a null doc_id is a value like any other.
+    """
     return (docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
                         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
             .withColumn("virtual_slot", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(slots)).cast("int")))
@@ -39,9 +42,16 @@ def _placed(slots: DataFrame, loads: Column, version: int) -> DataFrame:
             .select("one.slots.virtual_slot", "one.shard", "one.slots.bytes", "one.slots.rows", F.lit(version).alias("version")))
 
 
-def slot_map(records: DataFrame, shards: int) -> DataFrame:
-    """First version of the map: virtual_slot, shard, bytes, rows, version. At most SLOTS rows."""
-    slots = records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+def _filled(records: DataFrame, slots: int) -> DataFrame:
+    """Bytes and rows of every virtual slot, also of empty ones."""
+    held = records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+    every = records.sparkSession.range(slots).select(F.col("id").cast("int").alias("virtual_slot"))
+    return every.join(F.broadcast(held), "virtual_slot", "left").fillna(0, ["bytes", "rows"])
+
+
+def slot_map(records: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
+    """First version of the map: virtual_slot, shard, bytes, rows, version. One row for each slot."""
+    slots = _filled(records, slots)
     return _placed(slots, F.array_repeat(F.lit(0).cast("long"), shards), 1)
 
 
@@ -52,7 +62,8 @@ def rebalanced(current: DataFrame, records: DataFrame, shards: int) -> DataFrame
     only the rest, and slots of shards that no longer exist, are placed anew.
     """
     now = records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-    known = now.join(F.broadcast(current.select("virtual_slot", "shard", "version")), "virtual_slot", "left")
+    known = (current.select("virtual_slot", "shard", "version").join(F.broadcast(now), "virtual_slot", "left")
+             .fillna(0, ["bytes", "rows"]))
     share = F.sum("bytes").over(Window.partitionBy()) / F.lit(shards)
     held = F.sum("bytes").over(Window.partitionBy("shard").orderBy("bytes", "virtual_slot")
                                .rowsBetween(Window.unboundedPreceding, 0))
@@ -71,11 +82,14 @@ def rebalanced(current: DataFrame, records: DataFrame, shards: int) -> DataFrame
 def in_shards(records: DataFrame, mapped: DataFrame) -> DataFrame:
     """Add to each record its shard and its place in the shard: 0, 1, ... without gaps.
 
-    Rows of a slot are ordered by doc_id, so only the rows of one slot are
-    sorted together. Equal rows get places of their own.
+    The map may be older than the records. Rows of a slot are ordered by
+    doc_id, so only the rows of one slot are sorted together. Equal rows get
+    places of their own.
     """
     before = F.sum("rows").over(Window.partitionBy("shard").orderBy("virtual_slot")) - F.col("rows")
-    mapped = F.broadcast(mapped.select("virtual_slot", "shard", before.alias("before")))
+    held = records.groupBy("virtual_slot").agg(F.count("*").alias("rows"))
+    mapped = F.broadcast(held.join(F.broadcast(mapped.select("virtual_slot", "shard")), "virtual_slot")
+                         .select("virtual_slot", "shard", before.alias("before")))
     place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size"))
     return (records.withColumn("place", place).join(mapped, "virtual_slot")
             .withColumn("slot", (F.col("before") + F.col("place") - 1).cast("long")).drop("before", "place"))

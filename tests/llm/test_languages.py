@@ -21,7 +21,7 @@ def test_forward_pass_sums_all_segmentations():
                                       for n in range(1, len(text) + 1) if text[:n] in chance)
 
     words = ["ab", "abba", "a" * 14, "b", "bab" * 7]
-    cut, order = languages.cut_words(words, keys)
+    cut, order = languages.cut_words(words, keys, 2)
     table = np.append(np.arange(1, 7) / 21, 0)[:, None]
     found = np.exp(languages.forward(cut, table))[:, 0]
     assert found == pytest.approx([total(SPACE + words[i]) for i in order])
@@ -54,3 +54,11 @@ def test_odd_rows(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     nothing = languages.learn_languages(empty, F.lit(True))
     assert {r.lang_pred for r in languages.identify_languages(df, nothing).collect()} == {"und"}
+
+
+def test_languages_with_no_or_only_long_words(spark):
+    rows = [("the house and the garden", "en"), ("12 34 !?", "xx"), ("² ½", "yy"), ("donaudampfschifffahrtsgesellschaftskapitän" * 2, "de")]
+    model = languages.learn_languages(spark.createDataFrame(rows, "text string, lang string"), F.lit(True))
+    assert model.languages == ["de", "en"]
+    odd = spark.createDataFrame([(0, "5² ½"), (1, "Ⅷ ①"), (2, "dampfschifffahrt"), (3, "the garden")], "n int, text string")
+    assert [r.lang_pred for r in languages.identify_languages(odd, model).orderBy("n").collect()] == ["und", "und", "de", "en"]

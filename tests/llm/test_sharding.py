@@ -35,6 +35,15 @@ def test_rebalancing_moves_few_slots(spark):
         assert changed.count() <= moved * first.count()
 
 
+def test_later_records_get_places_of_their_own(spark):
+    mapped = slot_map(made_up_records(spark, 500), 8).cache()
+    found = in_shards(made_up_records(spark, 5000), mapped).collect()
+    assert len(found) == 5000
+    for shard in range(8):
+        places = sorted(r.slot for r in found if r.shard == shard)
+        assert places == list(range(len(places)))
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (1, None), (2, ""), (None, "x"), (None, None), (3, "x" * 100_000)]
     records = hashed(spark.createDataFrame(rows, "doc_id long, text string").withColumn("shard", F.lit("clash")))

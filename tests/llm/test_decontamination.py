@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from creditflow.llm import decontamination
@@ -59,12 +60,28 @@ def test_edited_passages_are_found_and_measured(spark):
     assert not any(found[n] for n in found if n >= 1000)
 
 
+@pytest.mark.parametrize("size", [8, 12, 20, 40, 80, 160, 320])
+def test_items_of_any_length_are_found_at_the_limit(size):
+    rng = random.Random(size)
+    words = [f"w{i}" for i in range(3000)] + ["the", "of", "and"] * 200
+    items = [rng.choices(words, k=size) for _ in range(60)]
+    texts = []
+    for item in items:
+        copy = list(item)
+        for _ in range(size * 15 // 100):
+            place = rng.randrange(len(copy))
+            copy[place:place + 1] = rng.choice([[], [rng.choice(words)], [copy[place], rng.choice(words)]])
+        texts.append(" ".join(rng.choices(words, k=50) + copy + rng.choices(words, k=50)))
+    found = decontamination.ItemIndex.build([(n, " ".join(item)) for n, item in enumerate(items)]).find(texts)
+    assert sum(n in hits for n, hits in enumerate(found)) >= 0.9 * len(items)
+
+
 def test_odd_rows_and_several_passes(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 2)
     text = "one two three four five six seven eight nine ten"
     items = [(1, text.split()), (1, text.split()), (2, text.upper().split()), (3, ["short"]), (None, text.split())]
     found = leaks(spark, items, [(1, text), (2, None), (3, ""), (4, f"{text} {text}"), (5, "short")])
-    assert found == {1: {1: (0, 0), 2: (0, 0)}, 2: {}, 3: {}, 4: {1: (0, 0), 2: (0, 0)}, 5: {}}
+    assert found == {1: {1: (0, 0), 2: (0, 0)}, 2: {}, 3: {}, 4: {1: (0, 0), 2: (0, 0)}, 5: {3: (0, 0)}}
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string").withColumn("leaks", F.lit("clash"))
     empty = mark_leaks(docs, spark.createDataFrame([], "item_id long, text string")).collect()
     assert [r.leaks for r in empty] == [[]]

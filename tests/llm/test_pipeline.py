@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from creditflow.llm import pieces
@@ -40,3 +41,17 @@ def test_empty_corpus(spark, root):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, root)
     assert docs.collect() == []
+
+
+def test_repeated_rows_null_ids_and_clashing_names(spark, root):
+    docs = spark.read.parquet(f"{root}/documents.parquet").where("doc_id < 40")
+    odd = docs.where("doc_id = 5").union(docs.where("doc_id in (6, 7)").withColumn("doc_id", F.lit(None).cast("long")))
+    nameless = docs.where("doc_id = 8").withColumns({"doc_id": F.lit(None).cast("long"), "text": F.lit("das wasser und der garten hat kein kennzeichen")})
+    docs = docs.union(odd).union(nameless).union(nameless)
+    names = ["secrets", "score", "leaks", "lang_pred", "digest", "ids"]
+    docs = docs.select("*", *(F.lit("own").alias(n) for n in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, root)
+        assert docs.columns[-6:] == names and docs.select(names).distinct().collect() == [("own",) * 6], name
+    assert sorted(r.doc_id if r.doc_id is not None else -1 for r in docs.collect()) == [-1, *range(40)]
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, root).where("restored").count() == 41

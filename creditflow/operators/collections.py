@@ -97,6 +97,15 @@ def entry_totals(lancamento_cobranca: DataFrame) -> DataFrame:
                  F.max("datalancamento").alias("ultimo_lancamento")))
 
 
+def unsettled_cases(cobranca: DataFrame, as_of: dt.date | None = None, min_days: int | None = None) -> DataFrame:
+    """Cases with a non-null status other than exactly 'I'; with `min_days`,
+    only those more than `min_days` days overdue at `as_of`."""
+    cases = cobranca.where(F.col("status").isNotNull() & (F.col("status") != "I"))
+    if min_days is not None:
+        cases = cases.where(F.col("datainicioatraso") < F.date_sub(F.lit(as_of), min_days))
+    return cases
+
+
 def open_cases(cobranca: DataFrame, entries: DataFrame, as_of: dt.date | None = None,
                min_days: int | None = None) -> DataFrame:
     """Cases with a non-null status other than exactly 'I' and at least one
@@ -107,9 +116,7 @@ def open_cases(cobranca: DataFrame, entries: DataFrame, as_of: dt.date | None =
     entries are first cut to the qualifying cases (a semi-join, broadcast
     when the cases are few) so only their entries are deduplicated and
     summed."""
-    cases = cobranca.where(F.col("status").isNotNull() & (F.col("status") != "I"))
-    if min_days is not None:
-        cases = cases.where(F.col("datainicioatraso") < F.date_sub(F.lit(as_of), min_days))
+    cases = unsettled_cases(cobranca, as_of, min_days)
     relevant = entries.join(cases.select("idclientecobranca"), "idclientecobranca", "left_semi")
     totals = entry_totals(relevant).select("idclientecobranca", "valor_total")
     return cases.join(totals, "idclientecobranca", "inner")

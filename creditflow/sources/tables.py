@@ -79,6 +79,8 @@ SCHEMA_DDL = {
 # Lookup tables whose size does not grow with the business; they may be
 # broadcast once their row count has been checked against this bound.
 LOOKUP_MAX_ROWS = 100_000
+# Longest list of keys that is sent to the file scan as a filter.
+KEY_LIST_MAX = 1_000
 
 
 def schema_of(name: str) -> StructType:
@@ -89,9 +91,33 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Parquet table `name` under `root`, read with its declared schema."""
-    return spark.read.schema(schema_of(name)).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None,
+               keys: DataFrame | None = None) -> DataFrame:
+    """Parquet table `name` under `root`, read with its declared schema.
+
+    `columns` lists the columns to read. `keys` is a table with one column:
+    only rows whose value in the column of that name is listed are returned.
+    """
+    df = spark.read.schema(schema_of(name)).parquet(table_path(root, name))
+    if keys is not None:
+        df = with_listed_keys(df, keys)
+    return df.select(*columns) if columns else df
+
+
+def with_listed_keys(df: DataFrame, keys: DataFrame, max_keys: int = KEY_LIST_MAX) -> DataFrame:
+    """Rows of `df` whose key is listed; null keys never are.
+
+    A short list becomes a filter that the file scan itself applies. A list of
+    more than `max_keys` is joined, after the scan has left out what lies
+    outside its range.
+    """
+    key = keys.columns[0]
+    keys = keys.where(F.col(key).isNotNull()).distinct()
+    short = [row[0] for row in keys.limit(max_keys + 1).collect()]
+    if len(short) <= max_keys:
+        return df.where(F.col(key).isin(short))
+    least, most = keys.agg(F.min(key), F.max(key)).first()
+    return df.where(F.col(key).between(least, most)).join(keys, key, "left_semi")
 
 
 def read_state(spark: SparkSession, path: str, ddl: str) -> DataFrame:

@@ -234,22 +234,23 @@ def build_portfolio_vintage_curve(t: dict[str, DataFrame], as_of: dt.date = AS_O
                     (F.col("n_em_atraso") / F.col("n_titulares")).alias("taxa")))
 
 
-def one_row_per_holder(fpd: DataFrame, good: DataFrame) -> DataFrame:
+def one_row_per_holder(fpd: DataFrame, good: DataFrame, columns: tuple[str, ...] = ("cpf",)) -> DataFrame:
     """Defaulters keep their earliest overdue date then lowest limit; the
     others their lowest limit (nulls last in both)."""
     def pick(df: DataFrame, keys: list[str], label: int) -> DataFrame:
         order = F.struct(*[x for k in keys for x in (F.col(k).isNull(), F.col(k))])
-        return (df.groupBy(HOLDER).agg(F.min_by("cpf", order).alias("cpf"))
-                .withColumn("flg_naopagou", F.lit(label)))
+        return (df.groupBy(HOLDER).agg(F.min_by(F.struct(*columns), order).alias("row"))
+                .select(HOLDER, "row.*", F.lit(label).alias("flg_naopagou")))
     return pick(fpd, ["datainicioatraso", "limite"], 1).unionByName(pick(good, ["limite"], 0))
 
 
-def build_labelled_base(t: dict[str, DataFrame], proposals: DataFrame) -> DataFrame:
+def build_labelled_base(t: dict[str, DataFrame], proposals: DataFrame, profile: tuple[str, ...] = ()) -> DataFrame:
     """Cohort holders with the first proposal made with their tax id.
 
     `proposals` are the enriched intake proposals (operation code, time,
-    policy, result, tax id, store code)."""
-    holders = one_row_per_holder(build_fpd_cohort(t), build_good_standing_cohort(t))
+    policy, result, tax id, store code). `profile` names further cohort
+    columns to keep."""
+    holders = one_row_per_holder(build_fpd_cohort(t), build_good_standing_cohort(t), ("cpf", *profile))
     holders = (holders.withColumn("cpf", normalise_tax_id("cpf")).where(F.col("cpf").isNotNull()))
     order = F.struct(F.col("instante").isNull(), F.col("instante"), F.col("codigooperacao"))
     first = (proposals.withColumn("cpf", normalise_tax_id("cpftitular"))
@@ -259,7 +260,7 @@ def build_labelled_base(t: dict[str, DataFrame], proposals: DataFrame) -> DataFr
                                     "codigoloja"), order).alias("p")))
     return (holders.join(first, "cpf", "inner")
             .select(HOLDER, "cpf", "flg_naopagou", "p.codigooperacao", "p.instante",
-                    "p.nomepolitica", "p.resultado", "p.codigoloja"))
+                    "p.nomepolitica", "p.resultado", "p.codigoloja", *profile))
 
 
 # ---------------------------------------------------------------- jobs

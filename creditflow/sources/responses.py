@@ -101,13 +101,18 @@ def last_variable(entries: Column, name: str) -> Column:
     return F.try_element_at(F.try_element_at(holding, F.lit(-1)), F.lit(name))
 
 
-def variable_items(parsed: DataFrame) -> DataFrame:
-    """Applicant tax id and store code per operation code."""
+def named_variables(parsed: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Any number of variables per operation code, as text, in one pass.
+
+    `names` maps each output column to the name of its variable."""
     items = (parsed.where("ok")
              .select("id_resposta", "recebido_em", F.posexplode("j.propostas").alias("pos", "it"))
              .withColumn("codigooperacao", F.col("it.codigoOperacao")))
     entries = F.col("it.proposta.entradas")
-    value = F.struct(last_variable(entries, CPF_VARIABLE).alias("cpftitular"),
-                     last_variable(entries, STORE_VARIABLE).alias("codigoloja"))
-    first = _first_by_landing(items, value)
-    return first.select("codigooperacao", "v.cpftitular", "v.codigoloja")
+    value = F.struct(*(last_variable(entries, name).alias(column) for column, name in names.items()))
+    return _first_by_landing(items, value).select("codigooperacao", *(f"v.{column}" for column in names))
+
+
+def variable_items(parsed: DataFrame) -> DataFrame:
+    """Applicant tax id and store code per operation code."""
+    return named_variables(parsed, {"cpftitular": CPF_VARIABLE, "codigoloja": STORE_VARIABLE})

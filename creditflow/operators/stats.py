@@ -57,18 +57,19 @@ def numeric_long(df: DataFrame, columns: list[str], keep=()) -> DataFrame:
     return long.where(F.col("valor").isNotNull())
 
 
-def exact_percentiles(long: DataFrame, points: dict[str, float], by=("coluna",), buckets: int = 1024) -> DataFrame:
+def exact_percentiles(long: DataFrame, points: dict[str, float], by=("coluna",), buckets: int = 64) -> DataFrame:
     """Per group: n and the linearly interpolated percentile of each point.
 
-    Equal values are counted first. They fall into equal-width buckets, whose
-    running totals tell which buckets hold a needed rank; values are ordered
-    only within those."""
+    Equal values are counted first. A quantile sketch of the different values
+    deals them into buckets of about equal size, whatever their spread. The
+    buckets' running totals tell which of them hold a needed rank; values are
+    ordered only within those."""
     by = list(by)
     counts = long.groupBy(*by, "valor").agg(F.count(F.lit(1)).alias("vezes"))
-    ends = counts.groupBy(*by).agg(F.sum("vezes").alias("n"), F.min("valor").alias("menor"), F.max("valor").alias("maior"))
-    span = F.col("maior") - F.col("menor")
-    bucket = F.least(F.floor((F.col("valor") - F.col("menor")) / span * buckets), F.lit(buckets - 1))
-    placed = counts.join(ends, by).withColumn("faixa", F.when(span > 0, bucket).otherwise(0))
+    limits = F.percentile_approx("valor", [i / buckets for i in range(1, buckets)], 20 * buckets)
+    ends = counts.groupBy(*by).agg(F.sum("vezes").alias("n"), limits.alias("limites"))
+    below = F.size(F.filter("limites", lambda limit: limit < F.col("valor")))
+    placed = counts.join(ends, by).withColumn("faixa", below).drop("limites")
 
     def position(p: float) -> Column:
         return (F.col("n") - 1) * F.lit(float(p))

@@ -176,11 +176,13 @@ def featurize(prepared: DataFrame, state: FittedFeatures) -> DataFrame:
                         *[f"orig_{c}" for c in P.NUMERIC_INPUTS])
 
 
-def build_features(spark: SparkSession, root: str, spec: ModelSpec | None = None):
-    """Split rows with scaled feature vectors and the fitted state."""
-    base, split = modelling_rows(spark, root)
+def build_features(spark: SparkSession, root: str, spec: ModelSpec | None = None,
+                   rows: tuple[DataFrame, DataFrame] | None = None):
+    """Split rows with scaled feature vectors and the fitted state. `rows` are
+    those of `modelling_rows`, unless another base table and split are given."""
+    base, split = rows or modelling_rows(spark, root)
     prepared, fitted_prep = prepared_split(spark, root, base, split)
-    prepared = prepared.cache()
+    prepared = spread_training_rows(prepared).cache()
     state = fit_feature_state(prepared.where(F.col("conjunto") == "treino"), fitted_prep)
     feats = featurize(prepared, state).cache()
     return feats, state, feats.select(KEY, "conjunto", "cluster", "raw")
@@ -235,9 +237,10 @@ class TrainedModels:
     models: dict = field(default_factory=dict)
 
 
-def train_forest_and_select(spark: SparkSession, root: str, spec: ModelSpec | None = None):
+def train_forest_and_select(spark: SparkSession, root: str, spec: ModelSpec | None = None,
+                            rows: tuple[DataFrame, DataFrame] | None = None):
     spec = spec or ModelSpec()
-    feats, state, _ = build_features(spark, root, spec)
+    feats, state, _ = build_features(spark, root, spec, rows)
     train = feats.where(F.col("conjunto") == "treino")
     forest = fit_forest(train, spec)
     imp = importances(forest, state.names)
@@ -488,9 +491,17 @@ def load_state(spark: SparkSession, path: str) -> tuple[FittedFeatures, list[int
     return state, meta["selected"]
 
 
+def saved_network_scores(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """id_linha, flg_naopagou, prob and previsao of analysis rows under the network saved at `path`."""
+    from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+    state, selected = load_state(spark, path)
+    model = MultilayerPerceptronClassificationModel.load(f"{path}/mlp")
+    prepared = P.apply_preparation(rows, state.prep, filter_rows=False)
+    return _prob(model.transform(select_features(featurize(prepared, state), selected)))
+
+
 def score_base_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Fit the chosen network, save it, load it back and score every prepared row."""
-    from pyspark.ml.classification import MultilayerPerceptronClassificationModel
     from creditflow.session import work_dir
     from creditflow.sources.sinks import write_table
     out = out or work_dir(spark, "score_base")
@@ -498,13 +509,9 @@ def score_base_job(spark: SparkSession, root: str, out: str | None = None) -> Da
     tm = train_forest_and_select(spark, root, spec)
     mlp = fit_model("mlp", tm, spec)
     save_models(spark, f"{out}/model", tm, {"mlp": mlp})
-    state, selected = load_state(spark, f"{out}/model")
-    model = MultilayerPerceptronClassificationModel.load(f"{out}/model/mlp")
     base = read_table(spark, root, "base_analitica")
     rows = base.join(_prepared(spark, root).select(KEY), KEY, "left_semi")
-    prepared = P.apply_preparation(rows, state.prep, filter_rows=False)
-    feats = select_features(featurize(prepared, state), selected)
-    scored = _prob(model.transform(feats)).select(KEY, "prob", "previsao")
+    scored = saved_network_scores(spark, f"{out}/model", rows).select(KEY, "prob", "previsao")
     return write_table(scored, f"{out}/scores")
 
 

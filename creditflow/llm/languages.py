@@ -33,12 +33,18 @@ TRAINING_ROUNDS = 4
 # Longer words are learned from in parts of so many letters.
 LEARNED_LETTERS = 31
 BLOCK_BYTES = 2_000_000
+WORDS = re.compile(r"[^\W\d_]+")
 # Signs such as ² or ½ count as word characters but are no letters.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORDS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+NUMBER_SIGNS = {n: " " for n in range(sys.maxunicode + 1) if (c := chr(n)).isalnum() and not c.isalpha() and not c.isdecimal()}
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def words_of(text: str) -> list[str]:
+    """Lower-cased runs of letters."""
+    words = WORDS.findall(text.lower())
+    return words if all(map(str.isalpha, words)) else WORDS.findall(text.lower().translate(NUMBER_SIGNS))
+
+
 def _key(text: str) -> int:
     value = 0
     for letter in text:
@@ -65,13 +71,16 @@ def cut_words(words: list[str], keys: np.ndarray, longest: int) -> tuple[Words,
     left = np.repeat(starts + sizes, sizes) - np.arange(len(flat))
     pieces = np.full((len(flat), longest), len(keys), np.int32)
     at, value = np.arange(len(flat)), np.zeros(len(flat), np.uint64)
+    heads = np.zeros(1 << 20, bool)  # which first 20 bits of a key occur
+    heads[keys >> np.uint64(44)] = True
     for length in range(1, longest + 1):
         fits = left[at] >= length
         at = at[fits]
         value = (value[fits] + flat[at + length - 1] + np.uint64(1)) * FACTOR
-        place = np.minimum(np.searchsorted(keys, value), len(keys) - 1)
-        found = keys[place] == value
-        pieces[at[found], length - 1] = place[found]
+        likely = np.flatnonzero(heads[value >> np.uint64(44)])
+        place = np.minimum(np.searchsorted(keys, value[likely]), len(keys) - 1)
+        found = keys[place] == value[likely]
+        pieces[at[likely[found]], length - 1] = place[found]
     return Words(starts, sizes, pieces), order
 
 
@@ -87,9 +96,11 @@ def forward(words: Words, chances: np.ndarray) -> np.ndarray:
         now = np.zeros((live, languages))
         for length in range(1, min(longest, end) + 1):
             piece = words.pieces[words.starts[:live] + end - length, length - 1]
-            now += recent[(end - length) % longest, :live] * chances[piece]
             if length == 1:
-                now += (piece == len(chances) - 1)[:, None] * recent[(end - 1) % longest, :live] * STRANGE
+                now += recent[(end - 1) % longest, :live] * (chances[piece] + STRANGE * (piece == len(chances) - 1)[:, None])
+            else:  # few longer substrings are pieces
+                known = np.flatnonzero(piece < len(chances) - 1)
+                now[known] += recent[(end - length) % longest, known] * chances[piece[known]]
         recent[end % longest, :live] = now
         if end % 16 == 0:  # keeps long words from vanishing
             most = recent[:, :live].max(axis=0)
@@ -144,7 +155,7 @@ class LanguageModel:
 
     def scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Log-probability of each text in each language, and its number of words."""
-        found = [WORDS.findall(t.lower()) for t in texts]
+        found = [words_of(t) for t in texts]
         counts = np.array([len(f) for f in found])
         number, distinct = pd.factorize(pd.Series([w for f in found for w in f], dtype=object))
         if not len(number):
@@ -171,7 +182,7 @@ def learn_languages(docs: DataFrame, training: Column, path: str | None = None)
     chosen = (labelled.join(F.broadcast(sizes), F.col("lang") == F.col("name")).where(share)
               .select("lang", "text").distinct())
     for row in chosen.toLocalIterator():
-        counts.setdefault(row.lang, Counter()).update(WORDS.findall(row.text.lower()))
+        counts.setdefault(row.lang, Counter()).update(words_of(row.text))
     names = sorted(name for name, words in counts.items() if words)
     pieces = {p for p in PieceModel.load(path).ids
               if p == p.lower() and (p.removeprefix(SPACE) or "a").isalpha()}

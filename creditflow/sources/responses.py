@@ -52,13 +52,18 @@ def parse_body(df: DataFrame, schema: StructType) -> DataFrame:
             .withColumn("ok", F.coalesce(ok, F.lit(False))))
 
 
+def failed_responses(df: DataFrame, origem: str) -> DataFrame:
+    """Every landing of a failed response of one parsed table: unreadable, errors, no list."""
+    return (df.where(~F.col("ok"))
+            .select(F.lit(origem).alias("origem"), "id_resposta", "recebido_em",
+                    F.when(F.col("readable"), F.col("j.errorMessage")).alias("errormessage")))
+
+
 def rejects(df: DataFrame, origem: str) -> DataFrame:
-    """Failed responses of one parsed table: unreadable, errors, no list.
+    """Failed responses of one parsed table.
 
     Rows sharing an id are copies of one response; its earliest landing counts."""
-    return (df.where(~F.col("ok"))
-            .select("id_resposta", "recebido_em",
-                    F.when(F.col("readable"), F.col("j.errorMessage")).alias("errormessage"))
+    return (failed_responses(df, origem)
             .groupBy("id_resposta").agg(F.min("recebido_em").alias("recebido_em"),
                                         F.min_by("errormessage", "recebido_em").alias("errormessage"))
             .select(F.lit(origem).alias("origem"), "id_resposta", "recebido_em", "errormessage"))

@@ -1,55 +1,82 @@
 """Streaming twin of the intake job.
 
-Both landed-response folders are read as file streams (oldest files first)
-and unioned into one query whose micro-batches are handled by `foreachBatch`:
-
-1. Failed responses go to the quarantine table.
-2. Listing items and variable items of the batch are parsed and appended to
-   two state tables. Listing items are partitioned by the event day of
-   their `instante`, so later steps read only the days they need.
-3. The event days touched by the batch are found: the days of every listed
-   copy of each operation code seen in the batch, whether it arrived as a
-   listing or as variables. Late rows therefore count in their own hour.
-4. For those days only, the first listing per proposal, the join with its
-   variables, the first proposal per (hour, applicant) and the counts per
-   (hour, store) are recomputed from state.
-5. The recomputed days are applied to the daily counter by difference
-   (`DailyCounterStore.apply`), so a replayed micro-batch or a restart from
-   the checkpoint changes nothing, and an hour corrected by a late row
-   changes its day by exactly the correction.
-6. The batch id is committed last; a batch already committed is skipped.
-
-Aggregated state (counter, hourly counts) is small; the parsed item tables
-grow with the input and are only read through day partitions or semi-joins
-on the batch's operation codes.
+Both landed-response folders are read as file streams (oldest files first).
+Listing items and variable items are keyed by operation code; Spark's state
+store holds the earliest landing of both for every code. Whenever that changes
+what is known of a proposal, one change row goes on, and the one it replaces is
+withdrawn. Each micro-batch then
+
+1. appends its changes to the table of proposals, partitioned by event day,
+2. counts the event days it touched anew, from those days' partitions alone,
+3. applies them to the daily counter by difference (`DailyCounterStore.apply`),
+   so a replayed micro-batch or a restart changes nothing, and a late row
+   corrects its own hour by exactly the correction,
+4. commits its number last; a batch already committed is skipped.
+
+The work of a batch therefore follows its own keys and days, not all history.
+Failed responses are quarantined by a second query over the same folders.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from creditflow.functions.timefmt import parse_service_ts
-from creditflow.plans.intake import enrich, first_proposal_per_hour, hourly_store_counts, store_map
+from creditflow.plans.intake import first_proposal_per_hour, hourly_store_counts, store_map
 from creditflow.sources import responses as R
 from creditflow.sources.counter import DailyCounterStore
 from creditflow.sources.tables import read_state, read_table, schema_of
 
-LISTING_ITEMS_DDL = ("codigooperacao string, codigoproposta string, instante_txt string, "
-                     "instantefim_txt string, nomepolitica string, resultado string, "
-                     "id_resposta bigint, recebido_em timestamp, pos int, dia date")
-VARIABLE_ITEMS_DDL = ("codigooperacao string, cpftitular string, codigoloja string, "
-                      "id_resposta bigint, recebido_em timestamp, pos int")
+LISTED = ["codigoProposta", "instante", "instanteFim", "nomePolitica", "resultado"]
+CHANGE_DDL = ("codigooperacao string, codigoproposta string, instante_txt string, instantefim_txt string, "
+              "nomepolitica string, resultado string, cpftitular string, codigoloja string, ativa boolean")
+CHANGE_COLUMNS = [c.split()[0] for c in CHANGE_DDL.split(", ")]
 
 
 def _stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    df = (spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
-          .option("latestFirst", "false").parquet(folder))
-    origem = "cabecalho" if table == "propostas_cabecalho" else "variaveis"
-    return df.select(F.lit(origem).alias("origem"), "id_resposta", "recebido_em", "corpo")
+    return (spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
+            .option("latestFirst", "false").parquet(folder).select("id_resposta", "recebido_em", "corpo"))
+
+
+def response_items(listing: DataFrame, variables: DataFrame) -> DataFrame:
+    """Every item of the readable responses: operation code, kind, landing order and fields as text."""
+    entries = F.col("it.proposta.entradas")
+    fields = {"cabecalho": (R.parse_body(listing, R.LISTING_SCHEMA), [F.col(f"it.{f}") for f in LISTED]),
+              "variaveis": (R.parse_body(variables, R.VARIABLES_SCHEMA),
+                            [R.last_variable(entries, name) for name in (R.CPF_VARIABLE, R.STORE_VARIABLE)])}
+    kinds = [parsed.where("ok").select("id_resposta", "recebido_em", F.posexplode("j.propostas").alias("pos", "it"))
+             .select(F.col("it.codigoOperacao").alias("codigooperacao"), F.lit(kind).alias("tipo"),
+                     F.array(F.unix_micros("recebido_em"), "id_resposta", F.col("pos").cast("bigint")).alias("ordem"),
+                     F.array(*columns).alias("campos"))
+             .where(F.col("codigooperacao").isNotNull()) for kind, (parsed, columns) in fields.items()]
+    return kinds[0].unionByName(kinds[1])
+
+
+def proposal_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the first landing of a proposal's two items; tell what that changes of the joined proposal."""
+    first = json.loads(state.get[0]) if state.exists else {}
+
+    def joined() -> list | None:
+        return [*key, *first["cabecalho"][1], *first["variaveis"][1]] if len(first) == 2 else None
+
+    before = joined()
+    for frame in frames:
+        for kind, order, fields in zip(frame["tipo"], frame["ordem"], frame["campos"], strict=True):
+            item = [[int(n) for n in order], list(fields)]
+            if kind not in first or item[0] < first[kind][0]:
+                first[kind] = item
+    state.update((json.dumps(first),))
+    after = joined()
+    rows = [[*row, active] for row, active in ((before, False), (after, True)) if row and before != after]
+    yield pd.DataFrame(rows, columns=CHANGE_COLUMNS)
 
 
 class IntakeStream:
@@ -63,113 +90,68 @@ class IntakeStream:
         self.stores = store_map(crosswalk)
 
     # ------------------------------------------------------------ state tables
-    def _read(self, name: str, ddl: str) -> DataFrame:
-        return read_state(self.spark, f"{self.state}/{name}", ddl)
-
-    def listing_items(self) -> DataFrame:
-        return self._read("listing_items", LISTING_ITEMS_DDL)
-
-    def variable_items(self) -> DataFrame:
-        return self._read("variable_items", VARIABLE_ITEMS_DDL)
-
     def rejects(self) -> DataFrame:
-        """Failed responses; those of a replayed micro-batch count once."""
-        return self._read("rejects", "origem string, id_resposta bigint, recebido_em timestamp, "
-                                     "errormessage string, epoch bigint").distinct()
+        """Failed responses, each once, at its earliest landing."""
+        landed = read_state(self.spark, f"{self.state}/rejects", "origem string, id_resposta bigint, recebido_em timestamp, errormessage string")
+        return (landed.groupBy("origem", "id_resposta").agg(F.min_by("errormessage", "recebido_em").alias("errormessage"),
+                                                            F.min("recebido_em").alias("recebido_em"))
+                .select("origem", "id_resposta", "recebido_em", "errormessage"))
 
     def committed(self, epoch: int) -> bool:
-        return not self._read("_epochs", "epoch bigint").where(F.col("epoch") == epoch).isEmpty()
+        return not read_state(self.spark, f"{self.state}/_epochs", "epoch bigint").where(F.col("epoch") == epoch).isEmpty()
+
+    def proposals(self, days: list[dt.date]) -> DataFrame:
+        """Joined proposals of some event days, as last known; only their partitions are read."""
+        changes = read_state(self.spark, f"{self.state}/proposals", f"{CHANGE_DDL}, epoch bigint, dia date")
+        known = F.struct(*(c for c in CHANGE_COLUMNS if c != "codigooperacao"))
+        last = (changes.where(F.col("dia").isin(days)).groupBy("dia", "codigooperacao")
+                .agg(F.max_by(known, F.struct("epoch", "ativa")).alias("p")).where("p.ativa"))
+        return last.select("codigooperacao", "p.codigoproposta", parse_service_ts("p.instante_txt").alias("instante"),
+                           parse_service_ts("p.instantefim_txt").alias("instantefim"), "p.nomepolitica", "p.resultado",
+                           "p.cpftitular", "p.codigoloja")
 
     # ------------------------------------------------------------ one micro-batch
-    def process(self, batch: DataFrame, epoch: int) -> None:
+    def process(self, changes: DataFrame, epoch: int) -> None:
+        """Count the days anew that the changed proposals of a micro-batch touch."""
         if self.committed(epoch):
+            changes.write.format("noop").mode("overwrite").save()  # the state store needs every batch to run
             return
-        spark = self.spark
-        batch = batch.cache()
-        cab = R.parse_body(batch.where(F.col("origem") == "cabecalho"), R.LISTING_SCHEMA)
-        var = R.parse_body(batch.where(F.col("origem") == "variaveis"), R.VARIABLES_SCHEMA)
-        (R.rejects(cab, "cabecalho").unionByName(R.rejects(var, "variaveis"))
-         .withColumn("epoch", F.lit(epoch).cast("bigint"))
-         .write.mode("append").parquet(f"{self.state}/rejects"))
-
-        items = (cab.where("ok").select("id_resposta", "recebido_em",
-                                        F.posexplode("j.propostas").alias("pos", "it"))
-                 .select(F.col("it.codigoOperacao").alias("codigooperacao"),
-                         F.col("it.codigoProposta").alias("codigoproposta"),
-                         F.col("it.instante").alias("instante_txt"),
-                         F.col("it.instanteFim").alias("instantefim_txt"),
-                         F.col("it.nomePolitica").alias("nomepolitica"),
-                         F.col("it.resultado").alias("resultado"),
-                         "id_resposta", "recebido_em", "pos")
-                 .where(F.col("codigooperacao").isNotNull())
-                 .withColumn("dia", F.to_date(parse_service_ts("instante_txt"))))
-        items.write.mode("append").partitionBy("dia").parquet(f"{self.state}/listing_items")
-        entries = F.col("it.proposta.entradas")
-        vitems = (var.where("ok").select("id_resposta", "recebido_em",
-                                         F.posexplode("j.propostas").alias("pos", "it"))
-                  .select(F.col("it.codigoOperacao").alias("codigooperacao"),
-                          R.last_variable(entries, R.CPF_VARIABLE).alias("cpftitular"),
-                          R.last_variable(entries, R.STORE_VARIABLE).alias("codigoloja"),
-                          "id_resposta", "recebido_em", "pos")
-                  .where(F.col("codigooperacao").isNotNull()))
-        vitems.write.mode("append").parquet(f"{self.state}/variable_items")
-
-        codes = (items.select("codigooperacao").unionByName(vitems.select("codigooperacao"))
-                 .distinct())
-        listing = self.listing_items()
-        days = (listing.join(codes, "codigooperacao", "left_semi").select("dia")
-                .where(F.col("dia").isNotNull()).distinct().cache())
-        if days.count() > 0:
-            # The recomputed counts feed both the staged increments and the new
-            # hourly table; cached, the state is scanned once per batch.
-            counts = self.recompute(days).cache()
-            self.counter.apply(counts, days=days,
-                               now=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        batch = f"{self.state}/batches/{epoch}"
+        (changes.withColumn("epoch", F.lit(epoch).cast("bigint")).withColumn("dia", F.to_date(parse_service_ts("instante_txt")))
+         .where(F.col("dia").isNotNull()).write.mode("overwrite").parquet(batch))
+        rows = self.spark.read.schema(f"{CHANGE_DDL}, epoch bigint, dia date").parquet(batch)
+        rows.repartition("dia").write.mode("append").partitionBy("dia").parquet(f"{self.state}/proposals")
+        touched = rows.select("dia").distinct()
+        days = [r.dia for r in touched.collect()]
+        if days:
+            # The recomputed counts feed both the staged increments and the new hourly table.
+            counts = hourly_store_counts(first_proposal_per_hour(self.proposals(days)), self.stores).cache()
+            self.counter.apply(counts, days=touched, now=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
             counts.unpersist()
-        days.unpersist()
-        batch.unpersist()
-        spark.createDataFrame([(epoch,)], "epoch bigint").write.mode("append") \
-            .parquet(f"{self.state}/_epochs")
-
-    def recompute(self, days: DataFrame) -> DataFrame:
-        """Hourly counts of the given event days, from the accumulated state."""
-        listing = self.listing_items()
-        in_days = listing.join(F.broadcast(days), "dia", "left_semi").select("codigooperacao")
-        copies = listing.join(in_days.distinct(), "codigooperacao", "left_semi")
-        order = F.struct("recebido_em", "id_resposta", "pos")
-        first = (copies.groupBy("codigooperacao")
-                 .agg(F.min_by(F.struct("codigoproposta", "instante_txt", "instantefim_txt",
-                                        "nomepolitica", "resultado"), order).alias("v"))
-                 .select("codigooperacao", "v.codigoproposta",
-                         parse_service_ts("v.instante_txt").alias("instante"),
-                         parse_service_ts("v.instantefim_txt").alias("instantefim"),
-                         "v.nomepolitica", "v.resultado"))
-        first = first.withColumn("dia", F.to_date("instante")).join(F.broadcast(days), "dia",
-                                                                    "left_semi").drop("dia")
-        variables = (self.variable_items().join(first.select("codigooperacao"), "codigooperacao",
-                                                "left_semi")
-                     .groupBy("codigooperacao")
-                     .agg(F.min_by(F.struct("cpftitular", "codigoloja"), order).alias("v"))
-                     .select("codigooperacao", "v.cpftitular", "v.codigoloja"))
-        return hourly_store_counts(first_proposal_per_hour(enrich(first, variables)), self.stores)
-
-    # ------------------------------------------------------------ the query
+        self.spark.createDataFrame([(epoch,)], "epoch bigint").write.mode("append").parquet(f"{self.state}/_epochs")
+
+    # ------------------------------------------------------------ the queries
     def start(self, listing_folder: str, variables_folder: str, checkpoint: str,
-              files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-        stream = _stream(self.spark, listing_folder, "propostas_cabecalho", files_per_batch) \
-            .unionByName(_stream(self.spark, variables_folder, "propostas_variaveis", files_per_batch))
-        writer = (stream.writeStream.foreachBatch(self.process)
-                  .option("checkpointLocation", checkpoint))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-            processingTime="1 minute")
-        return writer.start()
+              files_per_batch: int = 1, available_now: bool = True) -> list[StreamingQuery]:
+        """Start the counting query and the quarantine of failed responses."""
+        listing = _stream(self.spark, listing_folder, "propostas_cabecalho", files_per_batch)
+        variables = _stream(self.spark, variables_folder, "propostas_variaveis", files_per_batch)
+        changes = (response_items(listing, variables).groupBy("codigooperacao")
+                   .applyInPandasWithState(proposal_changes, CHANGE_DDL, "primeiros string", "append", GroupStateTimeout.NoTimeout))
+        failed = R.failed_responses(R.parse_body(listing, R.LISTING_SCHEMA), "cabecalho").unionByName(
+            R.failed_responses(R.parse_body(variables, R.VARIABLES_SCHEMA), "variaveis"))
+        writers = [changes.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{checkpoint}/counts"),
+                   failed.writeStream.format("parquet").option("path", f"{self.state}/rejects")
+                   .option("checkpointLocation", f"{checkpoint}/rejects")]
+        trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+        return [writer.trigger(**trigger).start() for writer in writers]
 
     def run_to_end(self, listing_folder: str, variables_folder: str, checkpoint: str,
                    files_per_batch: int = 1) -> None:
-        q = self.start(listing_folder, variables_folder, checkpoint, files_per_batch)
-        q.awaitTermination()
-        if q.exception():
-            raise q.exception()
+        for query in self.start(listing_folder, variables_folder, checkpoint, files_per_batch):
+            query.awaitTermination()
+            if query.exception():
+                raise query.exception()
 
 
 def daily_counter(stream: IntakeStream) -> DataFrame:

@@ -1,11 +1,13 @@
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from creditflow.plans import intake as I
 from creditflow.session import work_dir
 from creditflow.sources.tables import read_table
-from creditflow.streaming.intake_stream import IntakeStream, daily_counter, hourly_applicants
+from creditflow.streaming.intake_stream import (
+    CHANGE_DDL, IntakeStream, daily_counter, hourly_applicants, proposal_changes)
 
 
 def _land(spark, root, table, out, cut=None, after=False):
@@ -39,11 +41,49 @@ def test_stream_equals_batch_across_restart_and_replay(spark, sf_small):
     daily = daily_counter(restarted)
     assert daily.exceptAll(batch_daily).count() == 0 and batch_daily.exceptAll(daily).count() == 0
 
-    # a micro-batch delivered again changes nothing
-    before = sorted(daily.collect())
-    replay = spark.read.schema("id_resposta bigint, periodo_inicio string, periodo_fim string, "
-                               "recebido_em timestamp, corpo string").parquet(cab) \
-        .select(F.lit("cabecalho").alias("origem"), "id_resposta", "recebido_em", "corpo")
-    restarted.process(replay, epoch=10_000)
-    restarted.process(replay, epoch=10_000)
+    rejects = I.build_rejects(I.load_intake_tables(spark, sf_small))
+    assert sorted(restarted.rejects().collect(), key=str) == sorted(rejects.select(restarted.rejects().columns).collect(), key=str)
+
+    # responses that land again, and a micro-batch delivered again, change nothing
+    before = sorted(daily_counter(restarted).collect())
+    _land(spark, sf_small, "propostas_cabecalho", cab)
+    restarted.run_to_end(cab, var, f"{state}/ckpt", files_per_batch=50)
+    assert sorted(daily_counter(restarted).collect()) == before
+    changes = spark.read.parquet(f"{restarted.state}/batches/0").drop("epoch", "dia")
+    assert changes.count() > 0
+    restarted.process(changes, epoch=0)
     assert sorted(daily_counter(restarted).collect()) == before
+
+
+def test_late_batch_reads_only_its_own_days(spark, sf_small):
+    state = work_dir(spark, "stream_days")
+    stream = IntakeStream(spark, sf_small, f"{state}/state")
+    # Made-up proposals on two days, then a late one on the first.
+    rows = [(str(i), "p", f"0{1 + i % 2}/09/2018 10:00:00.000", None, "CARTAO_P1", "APROVADO", f"{i:011d}", "001", True) for i in range(20)]
+    stream.process(spark.createDataFrame(rows, CHANGE_DDL), 0)
+    late = [("99", "p", "01/09/2018 10:30:00.000", None, "CARTAO_P1", "APROVADO", "00000000099", "001", True)]
+    stream.process(spark.createDataFrame(late, CHANGE_DDL), 1)
+    day = stream.proposals([dt.date(2018, 9, 1)])
+    assert day.count() == 11
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "dia#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_earlier_landing_replaces_what_was_known(spark):
+    class State:
+        """Stands in for the state of one key."""
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def changes(state, *items):
+        frame = pd.DataFrame(items, columns=["tipo", "ordem", "campos"])
+        return [list(r) for f in proposal_changes(("7",), iter([frame]), state) for r in f.itertuples(index=False)]
+
+    state, listed, variables = State(), ["p", "t1", None, "CARTAO_P1", "x"], ["cpf", "001"]
+    assert changes(state, ("cabecalho", [5, 1, 0], listed)) == []
+    assert changes(state, ("variaveis", [6, 1, 0], variables)) == [["7", *listed, *variables, True]]
+    assert changes(state, ("cabecalho", [9, 1, 0], ["p", "t2", None, "CARTAO_P1", "x"])) == []
+    earlier = ["p", "t0", None, "CARTAO_P1", "x"]
+    assert changes(state, ("cabecalho", [4, 1, 0], earlier)) == [["7", *listed, *variables, False], ["7", *earlier, *variables, True]]

@@ -7,7 +7,8 @@ a sparse directory with the first key of every block. A look-up searches the
 directory by halving, reads one block, and then only the records it names.
 
 Files are reached through pyarrow's file systems, from the task that writes or
-reads them. A repeated task writes new files; only files named by a finished
+reads them: local folders, hdfs://, gs:// and s3://, also written s3a:// as in
+Spark. Credentials come from the environment, not from Spark's settings. A repeated task writes new files; only files named by a finished
 task are listed in the index.
 """
 
@@ -16,6 +17,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -33,11 +35,18 @@ from creditflow.session import work_dir
 
 LINES_PER_BLOCK = 3000
 FILE_BYTES = 1 << 30
+# Compressed bytes of records that one task reads.
+READ_BYTES = 1 << 24
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = "key string, page_id long, file string, offset long, length long"
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
+def reach(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system of a folder, and the folder's path there."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+
+
 def url_key(url: str | None) -> str:
     """Sort key of a URL: reversed host, then path and query; a null URL has an empty key."""
     if not url:
@@ -111,7 +120,8 @@ def write_archive(pages: DataFrame, date: str, folder: str | None = None) -> Arc
     """
     spark = pages.sparkSession
     folder = folder or work_dir(spark, "archives")
-    fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1])
+    store, path = reach(folder)
+    store.create_dir(path)
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     pages = pages.withColumn("digest", F.sha1("payload"))
     equal = (pages.groupBy("digest").agg(F.max("page_id").alias("response"), F.count("*").alias("times"))
@@ -120,7 +130,7 @@ def write_archive(pages: DataFrame, date: str, folder: str | None = None) -> Arc
         "page_id", "url", "payload", F.when(~F.col("response").eqNullSafe(F.col("page_id")), F.col("response")).alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = reach(folder)
         file = name = None
         for batch in batches:
             rows = []
@@ -141,7 +151,7 @@ def write_archive(pages: DataFrame, date: str, folder: str | None = None) -> Arc
     captures = stored(pages.mapInArrow(write, CAPTURE), spark, "captures")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = reach(folder)
         name, first, held, offset = uuid.uuid4().hex, None, [], 0
         with (store.open_output_stream(f"{path}/{name}.cdx.gz", compression=None) as lines,
               store.open_output_stream(f"{path}/{name}.idx", compression=None) as directory):
@@ -191,7 +201,7 @@ def look_up(archive: Archive, url: str) -> list[dict]:
     """All records of a URL, read by their byte ranges."""
     key, out = url_key(url), []
     parts = sorted(tuple(r) for r in archive.parts.collect())
-    store, path = fs.FileSystem.from_uri(archive.folder)
+    store, path = reach(archive.folder)
     for first, name in parts[max(bisect_left(parts, (key, "")) - 1, 0):]:
         if first > key:
             break
@@ -217,7 +227,7 @@ def read_archive(spark: SparkSession, archive: Archive) -> DataFrame:
     folder = archive.folder
 
     def captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = reach(folder)
         for batch in batches:
             for name in batch.column("name").to_pylist():
                 with BufferedReader(store.open_input_file(f"{path}/{name}.idx")) as directory, store.open_input_file(f"{path}/{name}.cdx.gz") as lines:
@@ -228,7 +238,7 @@ def read_archive(spark: SparkSession, archive: Archive) -> DataFrame:
                             {"file": f, "offset": int(at), "length": int(n)} for _, _, f, at, n in (x.split("\t") for x in block)])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = reach(folder)
         opened, file = None, None
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                             ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
@@ -245,5 +255,9 @@ def read_archive(spark: SparkSession, archive: Archive) -> DataFrame:
                     rows = []
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    places = archive.parts.select("name").repartition("name").mapInArrow(captures, "file string, offset long, length long")
-    return (places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, RECORD))
+    # Places are small and records are not, so the records' bytes decide how many tasks read them.
+    blocks, size = archive.parts.count(), archive.captures.agg(F.sum("length")).first()[0] or 0
+    places = (archive.parts.select("name").repartition(max(blocks, 1), "name")
+              .mapInArrow(captures, "file string, offset long, length long"))
+    return (places.repartitionByRange(size // READ_BYTES + 1, "file", "offset").sortWithinPartitions("file", "offset")
+            .mapInArrow(read, RECORD))

@@ -37,6 +37,22 @@ def test_look_up_by_url(spark, monkeypatch):
     assert warc.url_key("http://WWW.Example.com:80/a?b#c") == "com,example,www)/a?b"
 
 
+def test_records_are_read_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "READ_BYTES", 5000)
+    df = spark.range(200).select(F.col("id").alias("page_id"), F.lit("http://a.b/").alias("url"), F.sha2(F.col("id").cast("string"), 512).alias("html"))
+    found = warc.read_archive(spark, warc.write_archive(df, DATE)).withColumn("task", F.spark_partition_id())
+    assert found.select("page_id").distinct().count() == found.count() == 200
+    assert found.select("task").distinct().count() > 4
+
+
+def test_object_storage_is_reached_by_either_name(monkeypatch):
+    asked = []
+    monkeypatch.setattr(warc, "fs", type("Files", (), {"FileSystem": type("Store", (), {"from_uri": staticmethod(asked.append)})}))
+    for folder in ("s3a://bucket/x", "s3://bucket/x", "file:///s3a://x"):
+        warc.reach(folder)
+    assert asked == ["s3://bucket/x", "s3://bucket/x", "file:///s3a://x"]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     archive = warc.write_archive(empty, DATE)

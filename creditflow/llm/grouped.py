@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from creditflow.session import work_dir
 
 
+# Parts to which the rows of a very frequent key are dealt.
+SPREAD = 64
+
+
 def stored(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """The rows of `df`, written once to the shared work folder and read back.
 
@@ -22,6 +26,22 @@ def stored(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_spread(rows: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Join `rows` with `counts` (one row for each of `keys`, with its `count` of `rows`), no key's rows in one task.
+
+    A key that holds over a thousandth of the counted rows is dealt to SPREAD
+    parts. There are fewer than a thousand such keys, so they can be broadcast
+    whatever the input's size. `counts` is read several times.
+    """
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    heavy = F.col("count") * 1000 > total
+    marked = rows.join(F.broadcast(counts.where(heavy).select(*keys, F.lit(True).alias("heavy"))), keys, "left")
+    part = F.when(F.col("heavy"), F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD))).otherwise(0)
+    parts = F.when(heavy, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    return (marked.withColumn("part", part.cast("int")).drop("heavy")
+            .join(counts.withColumn("part", F.explode(parts)), [*keys, "part"]).drop("part"))
+
+
 def pair_blocks(df: DataFrame, group: str, member: str, blocks: Column) -> DataFrame:
     """Deal each group into blocks so that every two members meet in some block pair.
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.llm.grouped import stored, whole_groups
+from creditflow.llm.grouped import join_spread, stored, whole_groups
 from creditflow.llm.pieces import spans
 from creditflow.llm.shingles import MIX, hash_words, rolling, scramble
 
@@ -198,10 +198,10 @@ def repeated_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                       .select("minimiser", "row_key", "start", "words")
                       .mapInArrow(_count_sorted, "row_key long, start int, windows int"))
     single = packed.where("frequent").mapInArrow(_single_windows, "first long, second long, row_key long, start int")
-    often = single.groupBy("first", "second").count().where("count > 1").drop("count")
+    often = stored(single.groupBy("first", "second").count().where("count > 1"), spark, "frequent-windows")
     whole = (doubtful.select("row_key", F.explode("places").alias("one")).where("one.uniform")
              .select("row_key", "one.start", "one.windows"))
-    found = (sorted_buckets.union(single.join(often, ["first", "second"]).select("row_key", "start", F.lit(1)))
+    found = (sorted_buckets.union(join_spread(single, often, ["first", "second"]).select("row_key", "start", F.lit(1)))
              .union(whole).groupBy("row_key").agg(F.collect_set(F.struct("start", "windows")).alias("found")))
     found = stored(found, spark, "repeated-windows")
     cut = (doubtful.drop("places").join(found, "row_key").select("doc_id", "text", "found")

@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from creditflow.llm import repeated_passages as module
+from creditflow.llm.grouped import join_spread
 
 
 def plain(rows):
@@ -61,3 +62,12 @@ def test_odd_rows(spark):
     text = " ".join(f"v{i}" for i in range(40))
     check(spark, [(1, text), (1, text), (2, None), (3, ""), (None, text + " end"), (None, None), (4, "short")])
     assert found(spark, []) == ([], set())
+
+
+def test_rows_of_a_heavy_key_are_spread(spark):
+    rows = spark.range(5000).select((F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1500)).alias("key"), "id")
+    counts = rows.groupBy("key").count().where("count > 1")
+    joined = join_spread(rows, counts, ["key"])
+    assert joined.columns == ["key", "id", "count"]
+    assert sorted(joined.collect()) == sorted(rows.join(counts, "key").collect())
+    assert join_spread(rows.limit(0), counts.limit(0), ["key"]).count() == 0

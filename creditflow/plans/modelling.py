@@ -374,18 +374,22 @@ MODEL_KINDS = ["random_forest_all", "random_forest_selected", "logistic", "decis
                "svm", "gbt"]
 
 
-def compare_models(tm: TrainedModels, spec: ModelSpec, fitted: dict) -> DataFrame:
+def hold_out_scores(tm: TrainedModels, fitted: dict) -> DataFrame:
+    """modelo, id_linha, real, score (probability or margin) and previsto of every hold-out row under every model."""
     test = _hold_out(tm)
     scored = None
     for kind in MODEL_KINDS:
         model = tm.forest_all if kind == "random_forest_all" else fitted[kind]
         s = score(kind, model, test, tm)
         sc = "margem" if kind == "svm" else "prob"
-        s = s.select(F.lit(kind).alias("modelo"), F.col(LABEL).alias("real"),
+        s = s.select(F.lit(kind).alias("modelo"), KEY, F.col(LABEL).alias("real"),
                      F.col(sc).alias("score"), F.col("previsao").alias("previsto"))
         scored = s if scored is None else scored.unionByName(s)
-    board = M.leaderboard(scored)
-    return board.withColumnRenamed("n", "n_teste")
+    return scored
+
+
+def compare_models(tm: TrainedModels, fitted: dict) -> DataFrame:
+    return M.leaderboard(hold_out_scores(tm, fitted).drop(KEY)).withColumnRenamed("n", "n_teste")
 
 
 def train_default_model_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -397,7 +401,7 @@ def train_default_model_job(spark: SparkSession, root: str, out: str | None = No
     tm = train_forest_and_select(spark, root, spec)
     fitted = {k: fit_model(k, tm, spec) for k in MODEL_KINDS if k != "random_forest_all"}
     save_models(spark, out, tm, fitted)
-    board = compare_models(tm, spec, fitted)
+    board = compare_models(tm, fitted)
     return write_table(board, f"{out}/leaderboard")
 
 

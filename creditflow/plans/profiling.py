@@ -24,6 +24,8 @@ DECIMAL_COMMA_TEXT = ["prop_valor_renda_bruta", "prop_ns_lim_cp", "prop_ns_lim_l
 FENCE_K = 1.5
 MAX_BINS = 50
 LOW_INFO_MAX_SHARE = 0.995
+# Values that the search for a column's frequent value keeps in memory.
+TRACKED_VALUES = 64
 ROLE_OVERRIDES = {"id_linha": "identificador", "cpf": "identificador",
                   "prop_cpf_titular": "identificador", "flg_naopagou": "qualitativo",
                   "nome_igual_receita": "qualitativo", "nome_igual_boavista": "qualitativo"}
@@ -182,23 +184,25 @@ def correlation_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     return S.pair_correlations(df, described_numeric(df))
 
 
-def low_information_columns_job(spark: SparkSession, root: str) -> DataFrame:
-    df = _base(spark, root)
-    cols = [c for c in df.columns if c != "id_linha"]
+def near_constant_columns(df: DataFrame, columns: list[str], max_share: float = LOW_INFO_MAX_SHARE) -> DataFrame:
+    """Columns in which one value fills at least `max_share` (over a half) of the filled rows, or all rows are empty.
+
+    A sketch of frequent values finds the only value of each column that can
+    reach such a share; a second scan counts it exactly. No values are shuffled."""
     doubles = {f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
+    texts = df.select(*[(F.when(~F.isnan(c), F.col(c)) if c in doubles else F.col(c)).cast("string").alias(c) for c in columns])
+    found = texts.agg(*[F.expr(f"approx_top_k(`{c}`, 1, {TRACKED_VALUES})").alias(c) for c in columns]).first()
+    top = {c: found[c][0]["item"] if found[c] else None for c in columns}
+    counts = texts.agg(*[F.struct(F.lit(c).alias("coluna"), F.count(c).alias("n"), F.lit(top[c]).cast("string").alias("topo"),
+                                  F.count_if(F.col(c) == F.lit(top[c])).alias("vezes")).alias(c) for c in columns])
+    share = F.col("vezes") / F.nullif("n", F.lit(0))
+    return (counts.select(F.inline(F.array(*columns))).where((F.col("n") == 0) | (share >= max_share))
+            .select("coluna", "n", "topo", share.alias("share")))
 
-    def as_text(c):
-        v = F.col(c)
-        if c in doubles:
-            v = F.when(~F.isnan(v), v)
-        return v.cast("string")
-
-    long = S.unpivot(df, cols, as_text).where(F.col("valor").isNotNull())
-    top = S.top_value(long.groupBy("coluna", "valor").count().withColumnRenamed("count", "n"))
-    res = S.column_names(df, cols).join(top, "coluna", "left")
-    share = F.col("freq") / F.col("n")
-    return (res.where(F.col("n").isNull() | (share >= LOW_INFO_MAX_SHARE))
-            .select("coluna", F.coalesce("n", F.lit(0)).alias("n"), "topo", share.alias("share")))
+
+def low_information_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    df = _base(spark, root)
+    return near_constant_columns(df, [c for c in df.columns if c != "id_linha"])
 
 
 def label_counts_by_level_job(spark: SparkSession, root: str) -> DataFrame:

@@ -44,10 +44,23 @@ def write_delimited(df: DataFrame, path: str, partition_by: list[str] | None = N
     writer.csv(path)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some value under `path` holds a line break: it leaves an odd number of quotes on its line."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_delimited(spark: SparkSession, path: str, schema: StructType | str | None = None,
+                   multiline: bool | None = None) -> DataFrame:
     """Read ';' text with a header, with a declared schema (or inferred over
-    the whole input when none is given)."""
-    reader = _options(spark.read, {"mode": "FAILFAST", "multiLine": "true"})
+    the whole input when none is given).
+
+    With `multiline` each file is one task, which values with line breaks
+    need; without, large files are read in parts. Unless given, a scan of the
+    quotes decides."""
+    if multiline is None:
+        multiline = has_line_breaks(spark, path)
+    reader = _options(spark.read, {"mode": "FAILFAST", "multiLine": str(multiline).lower()})
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
@@ -91,7 +104,7 @@ def write_hourly_files(rows: DataFrame, out: str) -> DataFrame:
     text = StructType([StructField(f.name, f.dataType) for f in rows.schema.fields if f.name != "arquivo"])
     if not by_file:
         return spark.createDataFrame([], "hora timestamp, arquivo string, n_linhas bigint")
-    counts = (read_delimited(spark, out, text).groupBy(F.col("_metadata.file_name").alias("arquivo"))
+    counts = (read_delimited(spark, out, text, multiline=True).groupBy(F.col("_metadata.file_name").alias("arquivo"))
               .agg(F.count(F.lit(1)).alias("n_linhas")))
     hour_text = F.regexp_extract("arquivo", r"(\d{8}_\d{2})", 1)
     return counts.select(F.to_timestamp(hour_text, "yyyyMMdd_HH").alias("hora"), "arquivo", "n_linhas")

@@ -1,9 +1,12 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from creditflow.operators import stats as S
 from creditflow.plans import profiling as PR
+from creditflow.sources.tables import read_table
 from oracle import check_against_sql
 
 SQL_CHECKED = ["missing_value_report", "frequency_table", "describe_numeric", "describe_categorical",
@@ -76,9 +79,25 @@ def test_integer_downcast(spark, sf_small):
     assert plan["prop_valor_renda_bruta"]["tipo"] == "double"
 
 
-def test_low_information_columns_are_nearly_constant(spark, sf_mid):
-    for r in PR.low_information_columns_job(spark, sf_mid).collect():
-        assert r["n"] == 0 or r["share"] >= PR.LOW_INFO_MAX_SHARE
+def test_near_constant_columns(spark):
+    # Made-up columns: one value in 995 or 994 of 1,000 rows, gaps, NaN, no value at all, all different.
+    nan = float("nan")
+    rows = [(i, "a" if i >= 5 else f"b{i}", "a" if i >= 6 else None if i > 3 else "b", 1.5 if i % 2 else nan, None, " x" if i < 994 else "y")
+            for i in range(1000)]
+    df = spark.createDataFrame(rows, "each int, most string, gaps string, half double, none string, less string").repartition(5)
+    found = {r.coluna: tuple(r)[1:] for r in PR.near_constant_columns(df, df.columns).collect()}
+    assert found == {"most": (1000, "a", 0.995), "gaps": (998, "a", 994 / 998), "half": (500, "1.5", 1.0), "none": (0, None, None)}
+    assert {r.coluna for r in PR.near_constant_columns(df.limit(0), df.columns).collect()} == set(df.columns)
+
+
+def test_low_information_columns_match_a_full_count(spark, odd_root):
+    df = read_table(spark, odd_root, "base_analitica").drop("id_linha")
+    expected = {}
+    for column in zip(*df.select(*[F.when(~F.isnan(c) if t == "double" else F.lit(True), F.col(c)).cast("string") for c, t in df.dtypes]).collect()):
+        values = Counter(v for v in column if v is not None)
+        expected[df.columns[len(expected)]] = (values.total(), *(values.most_common(1) or [(None, 0)])[0])
+    expected = {c: (n, top, times / n if n else None) for c, (n, top, times) in expected.items() if times >= 0.995 * n}
+    assert {r.coluna: tuple(r)[1:] for r in PR.low_information_columns_job(spark, odd_root).collect()} == expected
 
 
 def test_correlation_matches_brute_force_with_gaps(spark):

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import pickle
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -166,12 +167,12 @@ def _one_hot_index(col: str, size: int):
                                        lambda i: F.when(i == F.col(col).cast("int"), 1.0).otherwise(0.0)))
 
 
-def featurize(prepared: DataFrame, state: FittedFeatures) -> DataFrame:
-    """Scaled feature vectors of any prepared rows under a fitted state."""
+def featurize(prepared: DataFrame, state: FittedFeatures, also: tuple[str, ...] = ()) -> DataFrame:
+    """Scaled feature vectors of any prepared rows under a fitted state; columns listed in `also` stay."""
     prepared = prepared.select("*", *[F.col(c).alias(f"orig_{c}") for c in P.NUMERIC_INPUTS])
     enc = _indicators(prepared, state)
     feats = state.scaling.transform(enc, "_ind", "features")
-    keep = [c for c in (KEY, LABEL, "conjunto") if c in prepared.columns]
+    keep = [c for c in (KEY, LABEL, "conjunto", *also) if c in prepared.columns]
     return feats.select(*keep, "cluster", "features", "raw",
                         *[f"orig_{c}" for c in P.NUMERIC_INPUTS])
 
@@ -495,13 +496,24 @@ def load_state(spark: SparkSession, path: str) -> tuple[FittedFeatures, list[int
     return state, meta["selected"]
 
 
-def saved_network_scores(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
-    """id_linha, flg_naopagou, prob and previsao of analysis rows under the network saved at `path`."""
+def saved_network(spark: SparkSession, path: str) -> tuple[P.FittedPreparation, Callable[..., DataFrame]]:
+    """Fill values and scoring function of the network saved at `path`.
+
+    The function takes prepared rows and the names of other columns to keep."""
     from pyspark.ml.classification import MultilayerPerceptronClassificationModel
     state, selected = load_state(spark, path)
     model = MultilayerPerceptronClassificationModel.load(f"{path}/mlp")
-    prepared = P.apply_preparation(rows, state.prep, filter_rows=False)
-    return _prob(model.transform(select_features(featurize(prepared, state), selected)))
+
+    def scored(prepared: DataFrame, *also: str) -> DataFrame:
+        return model.transform(select_features(featurize(prepared, state, also), selected))
+
+    return state.prep, scored
+
+
+def saved_network_scores(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """id_linha, flg_naopagou, prob and previsao of analysis rows under the network saved at `path`."""
+    fills, scored = saved_network(spark, path)
+    return _prob(scored(P.apply_preparation(rows, fills, filter_rows=False)))
 
 
 def score_base_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -41,17 +41,19 @@ CHANGE_DDL = ("codigooperacao string, codigoproposta string, instante_txt string
 CHANGE_COLUMNS = [c.split()[0] for c in CHANGE_DDL.split(", ")]
 
 
-def _stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
+def landed_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     return (spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", "false").parquet(folder).select("id_resposta", "recebido_em", "corpo"))
 
 
-def response_items(listing: DataFrame, variables: DataFrame) -> DataFrame:
-    """Every item of the readable responses: operation code, kind, landing order and fields as text."""
+def response_items(listing: DataFrame, variables: DataFrame, names: tuple[str, ...] = (R.CPF_VARIABLE, R.STORE_VARIABLE)) -> DataFrame:
+    """Every item of the readable responses: operation code, kind, landing order and fields as text.
+
+    `names` lists the variables to take from each proposal."""
     entries = F.col("it.proposta.entradas")
     fields = {"cabecalho": (R.parse_body(listing, R.LISTING_SCHEMA), [F.col(f"it.{f}") for f in LISTED]),
               "variaveis": (R.parse_body(variables, R.VARIABLES_SCHEMA),
-                            [R.last_variable(entries, name) for name in (R.CPF_VARIABLE, R.STORE_VARIABLE)])}
+                            [R.last_variable(entries, name) for name in names])}
     kinds = [parsed.where("ok").select("id_resposta", "recebido_em", F.posexplode("j.propostas").alias("pos", "it"))
              .select(F.col("it.codigoOperacao").alias("codigooperacao"), F.lit(kind).alias("tipo"),
                      F.array(F.unix_micros("recebido_em"), "id_resposta", F.col("pos").cast("bigint")).alias("ordem"),
@@ -60,7 +62,22 @@ def response_items(listing: DataFrame, variables: DataFrame) -> DataFrame:
     return kinds[0].unionByName(kinds[1])
 
 
-def proposal_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def failed_items(listing: DataFrame, variables: DataFrame) -> DataFrame:
+    """Every landing of a failed response of either kind."""
+    return R.failed_responses(R.parse_body(listing, R.LISTING_SCHEMA), "cabecalho").unionByName(
+        R.failed_responses(R.parse_body(variables, R.VARIABLES_SCHEMA), "variaveis"))
+
+
+def finish(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have processed their input; raise what stopped one."""
+    for query in queries:
+        query.awaitTermination()
+        if query.exception():
+            raise query.exception()
+
+
+def proposal_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState,
+                     columns: list[str] = CHANGE_COLUMNS) -> Iterator[pd.DataFrame]:
     """Keep the first landing of a proposal's two items; tell what that changes of the joined proposal."""
     first = json.loads(state.get[0]) if state.exists else {}
 
@@ -76,7 +93,7 @@ def proposal_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupSta
     state.update((json.dumps(first),))
     after = joined()
     rows = [[*row, active] for row, active in ((before, False), (after, True)) if row and before != after]
-    yield pd.DataFrame(rows, columns=CHANGE_COLUMNS)
+    yield pd.DataFrame(rows, columns=columns)
 
 
 class IntakeStream:
@@ -134,24 +151,19 @@ class IntakeStream:
     def start(self, listing_folder: str, variables_folder: str, checkpoint: str,
               files_per_batch: int = 1, available_now: bool = True) -> list[StreamingQuery]:
         """Start the counting query and the quarantine of failed responses."""
-        listing = _stream(self.spark, listing_folder, "propostas_cabecalho", files_per_batch)
-        variables = _stream(self.spark, variables_folder, "propostas_variaveis", files_per_batch)
+        listing = landed_stream(self.spark, listing_folder, "propostas_cabecalho", files_per_batch)
+        variables = landed_stream(self.spark, variables_folder, "propostas_variaveis", files_per_batch)
         changes = (response_items(listing, variables).groupBy("codigooperacao")
                    .applyInPandasWithState(proposal_changes, CHANGE_DDL, "primeiros string", "append", GroupStateTimeout.NoTimeout))
-        failed = R.failed_responses(R.parse_body(listing, R.LISTING_SCHEMA), "cabecalho").unionByName(
-            R.failed_responses(R.parse_body(variables, R.VARIABLES_SCHEMA), "variaveis"))
         writers = [changes.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{checkpoint}/counts"),
-                   failed.writeStream.format("parquet").option("path", f"{self.state}/rejects")
+                   failed_items(listing, variables).writeStream.format("parquet").option("path", f"{self.state}/rejects")
                    .option("checkpointLocation", f"{checkpoint}/rejects")]
         trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
         return [writer.trigger(**trigger).start() for writer in writers]
 
     def run_to_end(self, listing_folder: str, variables_folder: str, checkpoint: str,
                    files_per_batch: int = 1) -> None:
-        for query in self.start(listing_folder, variables_folder, checkpoint, files_per_batch):
-            query.awaitTermination()
-            if query.exception():
-                raise query.exception()
+        finish(self.start(listing_folder, variables_folder, checkpoint, files_per_batch))
 
 
 def daily_counter(stream: IntakeStream) -> DataFrame:

@@ -5,17 +5,19 @@ The model is an interpolated n-gram model with modified Kneser-Ney discounts
 grouped sums and joins build from all trusted text. For scoring, the finished
 model is cut into shards of bounded size by the characters that end a context,
 so that one shard knows all orders of the places it is responsible for; each
-shard is joined with the documents in a pass of its own, and the passes' sums
-make the perplexity.
+shard is joined with the documents on its own, and the shards' sums make the
+perplexity.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.dataset import dataset, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
@@ -23,11 +25,15 @@ from pyspark.sql.types import DoubleType, StructType
 from creditflow.llm.grouped import stored
 from creditflow.llm.pieces import blocks
 from creditflow.llm.shingles import MIX, scramble
+from creditflow.llm.warc import reach
+from creditflow.session import work_dir
 
 ORDER = 5
 BEGIN = "\x02"
 SHARD_ROWS = 4_000_000
 BLOCK_BYTES = 2_000_000
+# Bytes of documents that a task holds while it goes through the shards.
+WINDOW_BYTES = 1 << 25
 # Bits of the map that tells most untrusted documents before their texts are moved: 8 MB.
 ID_BITS = 1 << 26
 # Share of held-out trusted documents of a language that stays below its limit.
@@ -191,12 +197,19 @@ class Shard:
         return np.bincount(owner, total, len(texts)).astype(float)
 
 
-def load_shards(model: DataFrame) -> Iterator[Shard]:
-    """Parts of the model of about SHARD_ROWS rows.
+@dataclass(frozen=True)
+class Shards:
+    """Parts of a model in a folder that all tasks can read."""
+    folder: str
+    count: int
+
+
+def write_shards(model: DataFrame) -> Shards:
+    """Cut a model into parts of about SHARD_ROWS rows.
 
     Grams and contexts of two characters or more belong to the shard of the
     last two characters of their context; shorter ones are in every shard.
-    Tasks turn the grams into keys, so that 16 bytes a row reach the driver.
+    Of each row only the gram's key and the value are written.
     """
     count = -(-model.count() // SHARD_ROWS)
 
@@ -214,30 +227,59 @@ def load_shards(model: DataFrame) -> Iterator[Shard]:
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch["value"], pa.array(shards)],
                                              ["key", "value", "shard"])
 
-    rows = stored(model.mapInArrow(keyed, "key long, value double, shard int"), model.sparkSession, "model-shards")
-    for i in range(count):
-        part = rows.where(F.col("shard").isin(-1, i)).select("key", "value").toArrow()
-        yield Shard(part["key"].to_numpy().view(np.uint64), part["value"].to_numpy(), i, count)
+    folder = work_dir(model.sparkSession, "model-shards")
+    model.mapInArrow(keyed, "key long, value double, shard int").repartition("shard").write.partitionBy("shard").parquet(folder)
+    return Shards(folder, count)
+
+
+@lru_cache(maxsize=1)
+def read_shard(shards: Shards, number: int) -> Shard:
+    """One part of the model; a process holds no more than one."""
+    system, folder = reach(shards.folder)
+    rows = dataset(folder, filesystem=system, format="parquet", partitioning="hive")
+    part = rows.to_table(["key", "value"], filter=field("shard").isin([-1, number]))
+    return Shard(part["key"].to_numpy().view(np.uint64), part["value"].to_numpy(), number, shards.count)
+
+
+def _windows(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[list[pa.RecordBatch]]:
+    """Batches in groups of about `most` bytes."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= most:
+            yield held
+            held = []
+    if held:
+        yield held
 
 
 def perplexity(docs: DataFrame, model: DataFrame, text: str = "text") -> DataFrame:
-    """Add `perplexity` per character; null for null and empty texts. All other columns stay."""
+    """Add `perplexity` per character; null for null and empty texts. All other columns stay.
+
+    Tasks read the model's shards one after the other for every WINDOW_BYTES
+    of documents, so neither they nor the driver ever hold the whole model.
+    """
     docs = docs.drop("perplexity", "log_chance")
     names, at = docs.columns, docs.columns.index(text)
     schema = StructType([*docs.schema.fields]).add("log_chance", DoubleType())
-    for shard in load_shards(model):
-        def run(batches: Iterator[pa.RecordBatch], shard: Shard = shard) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sizes = batch.column(at).cast(pa.binary()).fill_null(b"").to_pandas().str.len().to_numpy()
-                for start, end in blocks(sizes, BLOCK_BYTES):
-                    part = batch.slice(start, end - start)
-                    sums = shard.sums([t or "" for t in part.column(at).to_pylist()])
-                    if len(part.columns) > len(names):
-                        sums += part.column(len(names)).to_numpy()
-                    yield pa.RecordBatch.from_arrays([*part.columns[:len(names)], pa.array(sums)], [*names, "log_chance"])
-        docs = docs.mapInArrow(run, schema)
+    shards = write_shards(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for window in _windows(batches, WINDOW_BYTES):
+            sums = [np.zeros(len(batch)) for batch in window]
+            for number in range(shards.count):
+                shard = read_shard(shards, number)
+                for batch, total in zip(window, sums, strict=True):
+                    texts = batch.column(at)
+                    sizes = texts.cast(pa.binary()).fill_null(b"").to_pandas().str.len().to_numpy()
+                    for start, end in blocks(sizes, BLOCK_BYTES):
+                        total[start:end] += shard.sums([t or "" for t in texts[start:end].to_pylist()])
+            for batch, total in zip(window, sums, strict=True):
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(total)], [*names, "log_chance"])
+
     size = F.length(text)
-    return docs.withColumn("perplexity", F.when(size > 0, F.exp(-F.col("log_chance") / size))).drop("log_chance")
+    return (docs.mapInArrow(run, schema)
+            .withColumn("perplexity", F.when(size > 0, F.exp(-F.col("log_chance") / size))).drop("log_chance"))
 
 
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:

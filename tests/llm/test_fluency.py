@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -18,7 +19,9 @@ def model(spark):
 
 
 def test_probabilities_add_up_to_one(model):
-    shard, = fluency.load_shards(model)
+    shards = fluency.write_shards(model)
+    assert shards.count == 1
+    shard = fluency.read_shard(shards, 0)
     letters = sorted({c for t in TEXTS for c in t or ""})
     for context in ("", "th", "the ", "a cat", "zz", "xthe"):
         before = shard.sums([context])[0]
@@ -30,12 +33,52 @@ def test_shards_give_the_same_perplexity(spark, model, monkeypatch):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*TEXTS, "qqq ÿ", "x" * 9000])], "n int, text string")
     whole = {r.n: r.perplexity for r in fluency.perplexity(docs, model).collect()}
     monkeypatch.setattr(fluency, "SHARD_ROWS", 60)
+    monkeypatch.setattr(fluency, "WINDOW_BYTES", 100)
     parts = {r.n: r.perplexity for r in fluency.perplexity(docs.withColumn("level", F.lit(1)), model).collect()}
     assert whole[3] is None and whole[4] is None
     assert {n: p and pytest.approx(p) for n, p in whole.items()} == parts
     assert whole[0] < 6 < whole[6] and all(p is None or math.isfinite(p) for p in whole.values())
 
 
+def plain_perplexity(learned, text):
+    """Perplexity by the definition: interpolated orders 5 to 1, three discounts each."""
+    def grams(t):
+        padded = fluency.BEGIN * 4 + t
+        return [padded[i:i + 5] for i in range(len(t))]
+
+    counts = {5: Counter(g for t in learned for g in grams(t or ""))}
+    for size in range(4, 0, -1):
+        counts[size] = Counter(g[1:] for g in counts[size + 1])
+    discounts = {}
+    for size, table in counts.items():
+        n = [sum(v == i for v in table.values()) for i in range(5)]
+        y = n[1] / (n[1] + 2 * n[2]) if n[1] else 0.5
+        # Where no gram is seen so often or once more, half of its count is taken.
+        discounts[size] = [0, *(min(max(i - (i + 1) * y * n[i + 1] / n[i], 0.1), i - 0.1) if n[i] * n[i + 1] else i / 2 for i in (1, 2, 3))]
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(counts[1]) + 1)
+        size = len(gram)
+        after = {g: n for g, n in counts[size].items() if g[:-1] == gram[:-1]}
+        if not after:
+            return chance(gram[1:])
+        taken = {g: discounts[size][min(n, 3)] for g, n in after.items()}
+        own = after[gram] - taken[gram] if gram in after else 0
+        return (own + sum(taken.values()) * chance(gram[1:])) / sum(after.values())
+
+    return math.exp(-sum(math.log(chance(g)) for g in grams(text)) / len(text))
+
+
+def test_perplexity_matches_the_definition(spark):
+    rng = random.Random(2)
+    learned = [*TEXTS, *("".join(rng.choices("abcdefgh é😀", [30, 20, 9, 5, 3, 2, 1, 1, 9, 1, 1], k=rng.randrange(60))) for _ in range(60))]
+    model = fluency.learn_model(spark.createDataFrame([(t,) for t in learned], "text string").repartition(3))
+    asked = [*filter(None, learned[:20]), "zzz", "a", "bad cab 😀€", "the cat sat " * 5]
+    found = fluency.perplexity(spark.createDataFrame([(t,) for t in asked], "text string"), model).collect()
+    assert {r.text: r.perplexity for r in found} == pytest.approx({t: plain_perplexity(learned, t) for t in asked})
+
+
 def test_junk_is_rejected_by_language(spark):
     rng = random.Random(1)
     rows = []

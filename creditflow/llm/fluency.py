@@ -31,6 +31,7 @@ from creditflow.session import work_dir
 ORDER = 5
 BEGIN = "\x02"
 SHARD_ROWS = 4_000_000
+FILES = 16  # of a shard, each written by one task
 BLOCK_BYTES = 2_000_000
 # Bytes of documents that a task holds while it goes through the shards.
 WINDOW_BYTES = 1 << 25
@@ -228,7 +229,8 @@ def write_shards(model: DataFrame) -> Shards:
                                              ["key", "value", "shard"])
 
     folder = work_dir(model.sparkSession, "model-shards")
-    model.mapInArrow(keyed, "key long, value double, shard int").repartition("shard").write.partitionBy("shard").parquet(folder)
+    rows = model.mapInArrow(keyed, "key long, value double, shard int")
+    rows.repartition("shard", F.pmod("key", F.lit(FILES))).write.partitionBy("shard").parquet(folder)
     return Shards(folder, count)
 
 

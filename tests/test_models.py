@@ -113,6 +113,13 @@ def test_training_partitions_follow_the_setting_alone(spark):
         assert MD.spread_training_rows(df).rdd.getNumPartitions() == int(MD.TRAINING_PARTITIONS)
 
 
+def test_segments_vectorise_only_rows_of_the_split_and_keep_them_in_memory(spark, sf_small):
+    _, split = MD.modelling_rows(spark, sf_small)
+    segments = MD.customer_segments(P.prepare(spark, sf_small)[0], split)
+    assert segments.count() == split.count()
+    assert "InMemoryRelation" in segments._jdf.queryExecution().withCachedData().toString()
+
+
 def test_boosting_learns_and_shorter_models_are_prefixes():
     from creditflow.functions import boosting as B
     rng = np.random.default_rng(0)

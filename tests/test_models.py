@@ -113,6 +113,13 @@ def test_training_partitions_follow_the_setting_alone(spark):
         assert MD.spread_training_rows(df).rdd.getNumPartitions() == int(MD.TRAINING_PARTITIONS)
 
 
+def test_partitions_of_large_training_tables_stay_bounded(spark, monkeypatch):
+    monkeypatch.setattr(MD, "PARTITION_ROWS", 100)
+    spread = MD.spread_training_rows(spark.range(5000).withColumnRenamed("id", MD.KEY))
+    sizes = spread.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 50 and max(r["count"] for r in sizes) < 200 and sum(r["count"] for r in sizes) == 5000
+
+
 def test_segments_vectorise_only_rows_of_the_split_and_keep_them_in_memory(spark, sf_small):
     _, split = MD.modelling_rows(spark, sf_small)
     segments = MD.customer_segments(P.prepare(spark, sf_small)[0], split)

@@ -120,6 +120,12 @@ def test_partitions_of_large_training_tables_stay_bounded(spark, monkeypatch):
     assert len(sizes) == 50 and max(r["count"] for r in sizes) < 200 and sum(r["count"] for r in sizes) == 5000
 
 
+def test_fits_read_stored_rows_instead_of_the_plan_that_made_them(trained):
+    plan = trained.feats._jdf.queryExecution().analyzed().toString()
+    assert "UDF" not in plan and "Join" not in plan
+    assert not any(f.metadata for f in trained.feats.schema)
+
+
 def test_segments_vectorise_only_rows_of_the_split_and_keep_them_in_memory(spark, sf_small):
     _, split = MD.modelling_rows(spark, sf_small)
     segments = MD.customer_segments(P.prepare(spark, sf_small)[0], split)

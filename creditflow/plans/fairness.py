@@ -139,5 +139,4 @@ def model_lead_test_job(spark: SparkSession, root: str) -> DataFrame:
     """Whether the lead of one default model over another on the hold-out rows is more than chance."""
     spec = MD.ModelSpec()
     trained = MD.train_forest_and_select(spark, root, spec)
-    fitted = {kind: MD.fit_model(kind, trained, spec) for kind in MD.MODEL_KINDS if kind != "random_forest_all"}
-    return model_leads(write_table(MD.hold_out_scores(trained, fitted), work_dir(spark, "hold_out_scores")))
+    return model_leads(write_table(MD.hold_out_scores(trained, MD.fit_models(trained, spec)), work_dir(spark, "hold_out_scores")))

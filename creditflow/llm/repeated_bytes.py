@@ -23,6 +23,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,8 @@ ANCHOR = 16
 REACH = WINDOW - ANCHOR + 1
 # A bucket with more different strings than this is not sorted in one task.
 LARGEST_BUCKET = 20_000
-BLOCK_BYTES = 1_000_000
+# A task needs about a hundred times as much memory for its arrays.
+BLOCK_BYTES = 250_000
 SECOND = np.uint64(0xA0761D6478BD642F)
 STRING = [("anchor", pa.int64()), ("content", pa.int64()), ("place", pa.int64())]
 RUN = [("start", pa.int32()), ("windows", pa.int32())]
@@ -116,7 +118,7 @@ def _lists(columns: list[np.ndarray], kinds: list, per_row: np.ndarray) -> pa.Li
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digest of each text, its different strings, and runs of windows that it repeats itself."""
     for batch in batches:
-        lengths = batch["text"].to_pandas().str.len().to_numpy()
+        lengths = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
         for begin, end in blocks(lengths, BLOCK_BYTES):
             part, sizes = batch.slice(begin, end - begin), lengths[begin:end]
             texts = part["text"].to_pylist()

@@ -1,9 +1,11 @@
 """Removed bytes against a count of all windows."""
 
 import random
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from creditflow.llm import repeated_bytes as module
@@ -71,3 +73,17 @@ def test_very_long_texts_are_read_in_sections(spark):
     rows = [(1, long[:999_500] + passage + long[999_500:]), (2, "y" * 2_500_000), (3, "start " + passage)]
     found = {r.doc_id: (r.n_removed, r.n_spans) for r in module.repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: (900, 1), 2: (2_500_000, 1), 3: (900, 1)}
+
+
+def test_splitting_texts_needs_little_memory():
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefghij", k=2000)).encode() for _ in range(1500)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts, pa.binary())], ["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        rows = sum(len(part) for part in module._split(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts)
+    assert peak < 50_000_000, peak

@@ -10,10 +10,8 @@ and every micro-batch adds the scores of its proposals to a table.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from functools import cached_property
 
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -21,7 +19,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from creditflow.functions.text import clean_category, postal_prefix
 from creditflow.functions.timefmt import parse_service_ts
@@ -89,11 +86,6 @@ def fit_network(extract: DataFrame) -> PipelineModel | None:
     return PipelineModel(stages=[encoders, network])
 
 
-def arrivals(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of one proposal, with all its variables."""
-    return proposal_changes(key, frames, state, CHANGES)
-
-
 class ProposalScores:
     """Model, scores and quarantine of one deployment under `state_root`."""
 
@@ -147,9 +139,8 @@ class ProposalScores:
         listing = landed_stream(self.spark, listing_folder, "propostas_cabecalho", files_per_batch)
         variables = landed_stream(self.spark, variables_folder, "propostas_variaveis", files_per_batch)
         names = (R.STORE_VARIABLE, *(column.upper() for column in EXTRACT_VARIABLES))
-        changes = (response_items(listing, variables, names).groupBy("codigooperacao")
-                   .applyInPandasWithState(arrivals, CHANGES_DDL, "primeiros string", "append", GroupStateTimeout.NoTimeout))
-        writers = [changes.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{checkpoint}/scores"),
+        changes = proposal_changes(response_items(listing, variables, names), CHANGES)
+        writers = [changes.writeStream.outputMode("update").foreachBatch(self.process).option("checkpointLocation", f"{checkpoint}/scores"),
                    failed_items(listing, variables).writeStream.format("parquet").option("path", f"{self.state}/rejects")
                    .option("checkpointLocation", f"{checkpoint}/rejects")]
         trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}

@@ -1,6 +1,5 @@
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from creditflow.plans import intake as I
@@ -70,20 +69,23 @@ def test_late_batch_reads_only_its_own_days(spark, sf_small):
 
 
 def test_earlier_landing_replaces_what_was_known(spark):
-    class State:
-        """Stands in for the state of one key."""
-        exists, get = False, None
-
-        def update(self, value):
-            self.exists, self.get = True, value
-
-    def changes(state, *items):
-        frame = pd.DataFrame(items, columns=["tipo", "ordem", "campos"])
-        return [list(r) for f in proposal_changes(("7",), iter([frame]), state) for r in f.itertuples(index=False)]
-
-    state, listed, variables = State(), ["p", "t1", None, "CARTAO_P1", "x"], ["cpf", "001"]
-    assert changes(state, ("cabecalho", [5, 1, 0], listed)) == []
-    assert changes(state, ("variaveis", [6, 1, 0], variables)) == [["7", *listed, *variables, True]]
-    assert changes(state, ("cabecalho", [9, 1, 0], ["p", "t2", None, "CARTAO_P1", "x"])) == []
-    earlier = ["p", "t0", None, "CARTAO_P1", "x"]
-    assert changes(state, ("cabecalho", [4, 1, 0], earlier)) == [["7", *listed, *variables, False], ["7", *earlier, *variables, True]]
+    state = work_dir(spark, "stream_landings")
+    ddl = "codigooperacao string, tipo string, ordem array<bigint>, campos array<string>"
+    seen = []
+
+    def changes(*items):
+        """What a micro-batch of made-up items changes, after all earlier ones."""
+        spark.createDataFrame([("7", *item) for item in items], ddl).coalesce(1).write.mode("append").parquet(f"{state}/items")
+        stream = proposal_changes(spark.readStream.schema(ddl).parquet(f"{state}/items"))
+        seen.clear()
+        (stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: seen.extend(map(list, batch.collect())))
+         .option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+        return sorted(seen, key=str)
+
+    listed, variables = ["p", "t1", None, "CARTAO_P1", "x"], ["cpf", "001"]
+    earlier, later = (["p", time, None, "CARTAO_P1", "x"] for time in ("t0", "t2"))
+    assert changes(("cabecalho", [5, 1, 0], listed)) == []
+    assert changes(("variaveis", [6, 1, 0], variables)) == [["7", *listed, *variables, True]]
+    assert changes(("cabecalho", [9, 1, 0], later)) == [["7", *listed, *variables, True], ["7", *later, *variables, False]]
+    assert changes(("cabecalho", [4, 1, 0], earlier)) == [
+        ["7", *earlier, *variables, True], ["7", *listed, *variables, False], ["7", *later, *variables, False]]

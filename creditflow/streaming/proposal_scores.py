@@ -29,7 +29,8 @@ from creditflow.plans import modelling as MD
 from creditflow.plans.applicants import EXTRACT_VARIABLES
 from creditflow.sources import responses as R
 from creditflow.sources.tables import read_state
-from creditflow.streaming.intake_stream import LISTED, failed_items, finish, landed_stream, proposal_changes, response_items
+from creditflow.streaming.intake_stream import (
+    LISTED, failed_items, finish, landed_stream, proposal_changes, response_items, start_all)
 
 KEY, LABEL = MD.KEY, MD.LABEL
 CHANGES = ["codigooperacao", *(f"listado_{field.lower()}" for field in LISTED), "codigoloja", *EXTRACT_VARIABLES, "ativa"]
@@ -143,8 +144,7 @@ class ProposalScores:
         writers = [changes.writeStream.outputMode("update").foreachBatch(self.process).option("checkpointLocation", f"{checkpoint}/scores"),
                    failed_items(listing, variables).writeStream.format("parquet").option("path", f"{self.state}/rejects")
                    .option("checkpointLocation", f"{checkpoint}/rejects")]
-        trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-        return [writer.trigger(**trigger).start() for writer in writers]
+        return start_all(self.spark, writers, available_now)
 
     def run_to_end(self, listing_folder: str, variables_folder: str, checkpoint: str, files_per_batch: int = 1) -> None:
         finish(self.start(listing_folder, variables_folder, checkpoint, files_per_batch))

@@ -6,7 +6,8 @@ from creditflow.plans import intake as I
 from creditflow.session import work_dir
 from creditflow.sources.tables import read_table
 from creditflow.streaming.intake_stream import (
-    CHANGE_DDL, IntakeStream, daily_counter, hourly_applicants, proposal_changes)
+    CHANGE_DDL, STATE_STORE, IntakeStream, daily_counter, failed_items, finish, hourly_applicants, proposal_changes,
+    response_items, start_all)
 
 
 def _land(spark, root, table, out, cut=None, after=False):
@@ -89,3 +90,21 @@ def test_earlier_landing_replaces_what_was_known(spark):
     assert changes(("cabecalho", [9, 1, 0], later)) == [["7", *listed, *variables, True], ["7", *later, *variables, False]]
     assert changes(("cabecalho", [4, 1, 0], earlier)) == [
         ["7", *earlier, *variables, True], ["7", *listed, *variables, False], ["7", *later, *variables, False]]
+
+
+def test_each_body_is_parsed_once(spark, sf_small):
+    landed = [read_table(spark, sf_small, name) for name in ("propostas_cabecalho", "propostas_variaveis")]
+    for rows in (response_items(*landed), failed_items(*landed)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") == len(landed)
+
+
+def test_stream_state_lies_on_disk_and_settings_are_put_back(spark):
+    state = work_dir(spark, "stream_store")
+    spark.range(10).write.parquet(f"{state}/in")
+    counts = spark.readStream.schema("id bigint").parquet(f"{state}/in").groupBy("id").count()
+    writer = counts.writeStream.outputMode("update").format("noop").option("checkpointLocation", f"{state}/checkpoint")
+    queries = start_all(spark, [writer], available_now=True)
+    finish(queries)
+    store = queries[0].recentProgress[0]["stateOperators"][0]
+    assert store["numRowsTotal"] == 10 and any(name.startswith("rocksdb") for name in store["customMetrics"])
+    assert all(spark.conf.get(key, None) is None for key in STATE_STORE)

@@ -178,3 +178,8 @@ def test_daily_report_change_counts_a_missing_day_as_zero(spark):
         assert r["variacao"] == n - totals.get((s, d - 1), 0)
     assert got[(1, 1)]["codigos"] == "001,101" and got[(1, 1)]["loja"] == "LOJA UM"
     assert got[(2, 2)]["loja"] is None and got[(2, 2)]["codigos"] == "002"
+
+
+def test_batch_queries_parse_each_body_once(spark, sf_small):
+    plan = I.build_enriched_proposals(I.load_intake_tables(spark, sf_small))._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("from_json") == 2
